@@ -31,7 +31,7 @@ def _col(c: str | Column) -> Column:
 def day_first_date(c: str | Column) -> Column:
     """Text ``dd/MM/yyyy`` to a date; other forms and impossible days give NULL."""
     text = _col(c)
-    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(text, F.lit("dd/MM/yyyy")))
+    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(text, "dd/MM/yyyy"))
 
 
 def iso_instant(c: str | Column) -> Column:
