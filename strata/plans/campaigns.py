@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import iso_instant, whole_number
 from strata.functions.time import utc_date, utc_hour
+from strata.operators import sinks
 from strata.operators.ordered import previous_in_key, running_count
 from strata.sources.files import read_json_arrays, with_lineage
 
@@ -211,3 +212,39 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                  F.count(F.lit(1)).alias("events"),
                  F.countDistinct("campaign_id").alias("campaigns"))
             .drop("__session"))
+
+
+# --------------------------------------------------------------------------- full run
+
+
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def run_campaign_job(spark: SparkSession, events_path: str, profiles_path: str,
+                     stores_path: str, root: str, load_time: dt.datetime,
+                     fmt: str = "parquet") -> dict[str, str]:
+    """Reload the three JSON deliveries into bronze, rewrite silver, store the counts.
+
+    Tables go below ``root``: ``ad_campaign_bz``, ``user_profile_bz``, ``store_bz``, the
+    silver tables ``ad_campaign_sv``, ``user_profile_sv``, ``store_sv`` and the three
+    hourly counts. Returns the path of every written table by name.
+    """
+    stages = (("ad_campaign", events_path, ad_events_silver),
+              ("user_profile", profiles_path, profiles_silver),
+              ("store", stores_path, stores_silver))
+    paths: dict[str, str] = {}
+    for name, path, silver in stages:
+        bz, sv = table_path(root, f"{name}_bz"), table_path(root, f"{name}_sv")
+        sinks.overwrite(load_bronze(spark, path, load_time), bz, fmt)
+        sinks.overwrite(silver(sinks.read_table(spark, bz, fmt)), sv, fmt)
+        paths[f"{name}_bz"], paths[f"{name}_sv"] = bz, sv
+    events = sinks.read_table(spark, paths["ad_campaign_sv"], fmt)
+    profiles = sinks.read_table(spark, paths["user_profile_sv"], fmt)
+    stores = sinks.read_table(spark, paths["store_sv"], fmt)
+    for name, df in (("events_by_os", events_by_os(events)),
+                     ("events_by_store", events_by_store(events, stores)),
+                     ("events_by_gender", events_by_gender(events, profiles))):
+        paths[name] = table_path(root, name)
+        sinks.overwrite(df, paths[name], fmt)
+    return paths

@@ -343,3 +343,57 @@ def write_silver(spark: SparkSession, bronze_path: str, silver_path: str, kind:
     """Rewrite one silver table from its bronze table."""
     transform = {"movies": movies_silver, "ratings": ratings_silver, "tags": tags_silver}[kind]
     sinks.overwrite(transform(sinks.read_table(spark, bronze_path, fmt)), silver_path, fmt)
+
+
+# --------------------------------------------------------------------------- full run
+
+ANALYSES = (
+    "ratings_per_year", "rating_distribution", "movies_tagged_not_rated", "top_rated_untagged",
+    "avg_tags_per_movie", "avg_tags_per_user", "users_tagged_unrated", "genre_rating_counts",
+    "genre_tag_counts", "most_tagged_genres", "popular_movies", "top_rated_movies",
+)
+
+
+def analyses(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> dict[str, DataFrame]:
+    """The twelve movie analyses over silver frames, by name."""
+    return {
+        "ratings_per_year": ratings_per_year(ratings),
+        "rating_distribution": rating_distribution(ratings),
+        "movies_tagged_not_rated": movies_tagged_not_rated(movies, ratings, tags),
+        "top_rated_untagged": top_rated_untagged(ratings, tags),
+        "avg_tags_per_movie": avg_tags_per_movie(tags),
+        "avg_tags_per_user": avg_tags_per_user(tags),
+        "users_tagged_unrated": users_tagged_unrated(tags, ratings),
+        "genre_rating_counts": genre_rating_counts(ratings, movies),
+        "genre_tag_counts": genre_tag_counts(tags, movies),
+        "most_tagged_genres": most_tagged_genres(tags, movies),
+        "popular_movies": popular_movies(ratings, movies),
+        "top_rated_movies": top_rated_movies(ratings, movies),
+    }
+
+
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def run_movie_job(spark: SparkSession, movies_path: str, ratings_path: str, tags_path: str,
+                  root: str, load_time: dt.datetime, fmt: str = "parquet") -> dict[str, str]:
+    """Reload the three CSV deliveries into bronze, rewrite silver, store every analysis.
+
+    Tables are written below ``root`` (``movies_bz``, ``movies_sv``, ..., and one table
+    per analysis); a second run with the same input rewrites the same tables. Returns
+    the path of every written table by name.
+    """
+    paths: dict[str, str] = {}
+    for kind, path, loader in (("movies", movies_path, movies_bronze),
+                               ("ratings", ratings_path, ratings_bronze),
+                               ("tags", tags_path, tags_bronze)):
+        bz, sv = table_path(root, f"{kind}_bz"), table_path(root, f"{kind}_sv")
+        sinks.overwrite(loader(spark, path, load_time), bz, fmt)
+        write_silver(spark, bz, sv, kind, fmt)
+        paths[f"{kind}_bz"], paths[f"{kind}_sv"] = bz, sv
+    silver = {k: sinks.read_table(spark, paths[f"{k}_sv"], fmt) for k in ("movies", "ratings", "tags")}
+    for name, df in analyses(silver["movies"], silver["ratings"], silver["tags"]).items():
+        paths[name] = table_path(root, name)
+        sinks.overwrite(df, paths[name], fmt)
+    return paths
