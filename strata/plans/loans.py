@@ -191,9 +191,17 @@ def _aware(t: dt.datetime) -> dt.datetime:
 
 def start_point(spark: SparkSession, tables: LoanTables, source: str, target: str) -> dt.datetime:
     """Where a batch load starts: the source's watermark, moved up to the newest batch
-    already in the target (a run that wrote but did not advance the watermark)."""
+    already in the target.
+
+    A newer batch in the target means an earlier run wrote its rows but stopped before
+    advancing the watermark; the ledger is repaired to that batch time first, so the
+    files of that batch are not read again whatever this run finds.
+    """
     mark = watermark.lookup(spark, tables.ledger, source, tables.fmt)
-    return _later(mark, newest_batch(spark, target, tables.fmt))
+    start = _later(mark, newest_batch(spark, target, tables.fmt))
+    if start is not None and (mark is None or _aware(start) > _aware(mark)):
+        watermark.advance(spark, tables.ledger, source, start, tables.fmt)
+    return start
 
 
 # --------------------------------------------------------------------------- bronze

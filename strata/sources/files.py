@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV dialect of the deliveries: a header row, RFC 4180 quoting ("" inside quotes),
-# values kept exactly as written (no trimming), UTF-8 text.
+# values kept exactly as written (no trimming), UTF-8 text. An unquoted empty field
+# is NULL and a quoted empty field ("") is the empty string; Spark's default would
+# read both as NULL, so the NULL marker is set to a character no delivery contains.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -17,6 +19,7 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
     "encoding": "UTF-8",
 }
 
