@@ -69,6 +69,7 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
 def start_movie_rating_stats(spark: SparkSession, source: str, checkpoint: str, output: str,
                              source_format: str = "parquet", trigger: dict | None = None,
                              max_files_per_trigger: int | None = None,
+                             source_options: dict | None = None,
                              wait: bool = True) -> StreamingQuery:
     """Maintain per-movie rating statistics while rating files arrive.
 
@@ -76,7 +77,7 @@ def start_movie_rating_stats(spark: SparkSession, source: str, checkpoint: str,
     result table with the complete, current statistics (idempotent on replay).
     """
     stats = movie_rating_stats(_source(spark, source_format, source, RATING_SCHEMA,
-                                       max_files_per_trigger))
+                                       max_files_per_trigger, source_options))
     query = (stats.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(_overwrite_each_batch(output))
@@ -96,6 +97,7 @@ def typed_events(events: DataFrame) -> DataFrame:
 def start_hourly_event_counts(spark: SparkSession, source: str, checkpoint: str, output: str,
                               source_format: str = "parquet", trigger: dict | None = None,
                               max_files_per_trigger: int | None = None,
+                              source_options: dict | None = None,
                               wait: bool = True) -> StreamingQuery:
     """Running counts per (campaign, UTC date, UTC hour, os_type); nothing is dropped.
 
@@ -103,7 +105,7 @@ def start_hourly_event_counts(spark: SparkSession, source: str, checkpoint: str,
     counts; the state holds one counter per group.
     """
     events = typed_events(_source(spark, source_format, source, AD_EVENT_SCHEMA,
-                                  max_files_per_trigger))
+                                  max_files_per_trigger, source_options))
     counts = with_hour(events).groupBy(*HOURLY_KEYS, "os_type").count()
     query = (counts.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
@@ -116,6 +118,7 @@ def start_hourly_event_counts(spark: SparkSession, source: str, checkpoint: str,
 def start_event_dedup(spark: SparkSession, source: str, checkpoint: str, output: str,
                       source_format: str = "parquet", trigger: dict | None = None,
                       max_files_per_trigger: int | None = None,
+                      source_options: dict | None = None,
                       wait: bool = True) -> StreamingQuery:
     """Append each distinct event once; a resent copy (all fields equal) is dropped.
 
@@ -124,7 +127,8 @@ def start_event_dedup(spark: SparkSession, source: str, checkpoint: str, output:
     distinct event (use RocksDB state for large streams). The file sink commits each
     micro-batch exactly once, so a restart never appends an event twice.
     """
-    events = _source(spark, source_format, source, AD_EVENT_SCHEMA, max_files_per_trigger)
+    events = _source(spark, source_format, source, AD_EVENT_SCHEMA, max_files_per_trigger,
+                     source_options)
     distinct = events.select(*AD_EVENT_FIELDS).dropDuplicates(list(AD_EVENT_FIELDS))
     query = (distinct.writeStream.outputMode("append").format("parquet")
              .option("checkpointLocation", checkpoint)
@@ -139,6 +143,7 @@ def start_late_dropping_hourly_counts(spark: SparkSession, source: str, checkpoi
                                       source_format: str = "parquet",
                                       trigger: dict | None = None,
                                       max_files_per_trigger: int | None = None,
+                                      source_options: dict | None = None,
                                       wait: bool = True) -> StreamingQuery:
     """Hourly counts per (campaign, os_type) with an event-time watermark.
 
@@ -148,7 +153,7 @@ def start_late_dropping_hourly_counts(spark: SparkSession, source: str, checkpoi
     dropped as well.
     """
     events = typed_events(_source(spark, source_format, source, AD_EVENT_SCHEMA,
-                                  max_files_per_trigger))
+                                  max_files_per_trigger, source_options))
     counts = (events.where(F.col("event_time").isNotNull())
               .withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("hour"), "campaign_id", "os_type")
