@@ -397,3 +397,28 @@ def run_movie_job(spark: SparkSession, movies_path: str, ratings_path: str, tags
         paths[name] = table_path(root, name)
         sinks.overwrite(df, paths[name], fmt)
     return paths
+
+
+# --------------------------------------------------------------------------- similarity
+
+MIN_COMMON_RATERS = 20
+
+
+def item_similarity(ratings: DataFrame, min_common: int = MIN_COMMON_RATERS) -> DataFrame:
+    """Cosine similarity of movies over their common raters, for pairs with at least
+    ``min_common`` common users.
+
+    A user's score for a movie is the mean of their ratings of it; the norms use the
+    common raters only. Pair sums come from blocked matrix products (see
+    ``strata.operators.cooccurrence``), never from joining a user's ratings to
+    themselves.
+    """
+    from strata.operators.cooccurrence import pair_statistics
+
+    scores = (ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
+              .groupBy("user_id", "movie_id").agg(F.avg("rating").alias("score")))
+    stats = pair_statistics(scores, "user_id", "movie_id", "score")
+    return (stats.where(F.col("common") >= min_common)
+            .select(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"),
+                    F.col("common").alias("common_users"),
+                    (F.col("dot") / (F.sqrt("sq_a") * F.sqrt("sq_b"))).alias("similarity")))

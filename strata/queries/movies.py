@@ -132,3 +132,8 @@ def distinct_raters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_tags_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return plan.top_tags_approx(silver_tags(spark, base_dir))
+
+
+def item_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return plan.item_similarity(silver_ratings(spark, base_dir))

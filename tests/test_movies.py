@@ -10,7 +10,7 @@ MOVIE_QUERIES = [
     "genre_tag_counts", "most_tagged_genres", "popular_movies", "top_rated_movies",
     "genre_predominant_tag", "genre_predominant_rating", "genre_year_rating_trend",
     "latest_rating_per_user_movie", "normalized_tag_counts", "movie_rating_median",
-    "user_activity_summary", "top_tags_approx",
+    "user_activity_summary", "top_tags_approx", "item_similarity",
 ]
 
 
@@ -26,3 +26,22 @@ def test_movie_query_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     df = getattr(movies, name)(spark, odd)
     assert_same_rows(df, odd, reference_sql(name))
+
+
+def test_pair_statistics_do_not_depend_on_blocking(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from strata.operators.cooccurrence import pair_statistics
+
+    ratings = spark.read.parquet(f"{small_dir}/ratings.parquet").where(
+        F.col("userId").isNotNull() & F.col("rating").isNotNull())
+    scores = ratings.groupBy("userId", "movieId").agg(F.avg("rating").alias("s"))
+    whole = pair_statistics(scores, "userId", "movieId", "s")
+    blocked = pair_statistics(scores, "userId", "movieId", "s", items_per_block=7,
+                              owners_per_group=40)
+    # Exact counts must agree; sums agree up to float reassociation.
+    j = whole.alias("w").join(blocked.alias("b"), ["item_a", "item_b"], "full_outer")
+    assert j.where(F.col("w.common").isNull() | F.col("b.common").isNull()).count() == 0
+    assert j.where(F.col("w.common") != F.col("b.common")).count() == 0
+    assert j.where(F.abs(F.col("w.dot") - F.col("b.dot")) > 1e-6).count() == 0
+    assert whole.count() > 0
