@@ -45,3 +45,18 @@ def test_pair_statistics_do_not_depend_on_blocking(spark, small_dir):
     assert j.where(F.col("w.common") != F.col("b.common")).count() == 0
     assert j.where(F.abs(F.col("w.dot") - F.col("b.dot")) > 1e-6).count() == 0
     assert whole.count() > 0
+
+
+def test_block_products_skip_one_sided_blocks():
+    import pandas as pd
+
+    from strata.operators.cooccurrence import _block_products
+
+    # Off-diagonal block pair whose right block has no rows in this owner group.
+    pdf = pd.DataFrame({"grp": [0, 0], "bi": [0, 0], "bj": [1, 1], "side": [0, 0],
+                        "owner": [1, 1], "item": [10, 11], "score": [1.0, 2.0]})
+    assert _block_products(pdf).empty
+    diag = pdf.assign(bj=0)
+    out = _block_products(diag)
+    assert list(out["item_a"]) == [10] and list(out["item_b"]) == [11]
+    assert list(out["dot"]) == [2.0] and list(out["sq_a"]) == [1.0] and list(out["sq_b"]) == [4.0]
