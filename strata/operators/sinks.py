@@ -2,40 +2,44 @@
 
 Tables are plain Parquet (or another file format) folders, so they work on any
 shared file system without a metastore. Replacing a table that the new content
-is computed from first cuts the lineage with a reliable checkpoint in the shared
-``spark.checkpoint.dir``; Spark then allows the overwrite.
+is computed from first stages that content in the shared ``spark.checkpoint.dir``;
+Spark then allows the overwrite.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strata.session import ensure_checkpoint_dir
+from strata.session import scratch_path
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when a readable table is stored at ``path``; only a missing path means False."""
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+    """True when a table folder exists at ``path`` (a file-system check, no Spark job)."""
+    jvm_path, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(jvm_path))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame of ``schema`` built on the JVM side (no Python worker)."""
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType,
                         fmt: str = "parquet") -> DataFrame:
-    """The stored table, or an empty DataFrame of ``schema`` when it does not exist yet."""
+    """The stored table read with ``schema``, or an empty DataFrame when it does not exist."""
     if table_exists(spark, path, fmt):
-        return read_table(spark, path, fmt)
-    return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).format(fmt).load(path)
+    return empty_frame(spark, schema)
 
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet",
@@ -56,17 +60,38 @@ def append(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def stage(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
+    """Write ``df`` to a new folder below the shared checkpoint root and read it back.
+
+    The returned DataFrame no longer depends on how ``df`` was computed (a lost
+    executor re-reads the staged files), and unlike ``checkpoint()`` the plan runs once.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``stage`` created in this run."""
+    jvm_path, fs = _hadoop_path(spark, path)
+    fs.delete(jvm_path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and forget how it was computed."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stage(df, "lineage")[0]
 
 
 def replace(df: DataFrame, path: str, fmt: str = "parquet",
             partition_by: list[str] | None = None) -> None:
     """Overwrite the table at ``path`` with content that may be computed from it.
 
-    The new content is checkpointed first, so a lost executor recomputes from the
-    checkpoint rather than from the table being rewritten.
+    The new content is staged in the shared checkpoint folder first, so the overwrite
+    reads the staged copy rather than the table it replaces; the staged copy is
+    removed once the table is written.
     """
-    overwrite(cut_lineage(df), path, fmt, partition_by)
+    spark = df.sparkSession
+    staged, tmp = stage(df)
+    overwrite(staged, path, fmt, partition_by)
+    remove_staged(spark, tmp)

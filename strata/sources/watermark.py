@@ -31,6 +31,28 @@ def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return sinks.read_table_or_empty(spark, path, LEDGER_SCHEMA, fmt)
 
 
+def _frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """The ledger rows as literals (JVM side; a ledger holds a handful of rows)."""
+    frames = [spark.range(1).select(F.lit(p).cast("string").alias("process"),
+                                    F.lit(t).cast("timestamp").alias("process_timestamp"))
+              for p, t in rows]
+    if not frames:
+        return sinks.empty_frame(spark, LEDGER_SCHEMA)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _write(spark: SparkSession, path: str, rows: list[tuple], fmt: str) -> None:
+    sinks.overwrite(_frame(spark, rows).coalesce(1), path, fmt)
+
+
+def _rows(spark: SparkSession, path: str, fmt: str) -> list[tuple]:
+    # The ledger holds one row per source, so it is read into the Spark driver whole.
+    return [tuple(r) for r in read_ledger(spark, path, fmt).collect()]
+
+
 def register(spark: SparkSession, path: str, names: Sequence[str], seed: dt.datetime = EPOCH,
              fmt: str = "parquet") -> DataFrame:
     """Create the ledger if missing and add ``(name, seed)`` for each unregistered name.
@@ -39,14 +61,12 @@ def register(spark: SparkSession, path: str, names: Sequence[str], seed: dt.date
     again changes nothing. Returns the stored ledger.
     """
     exists = sinks.table_exists(spark, path, fmt)
-    ledger = sinks.read_table(spark, path, fmt) if exists else spark.createDataFrame([], LEDGER_SCHEMA)
-    wanted = spark.createDataFrame([(n, seed) for n in dict.fromkeys(names)], LEDGER_SCHEMA)
-    new_rows = wanted.join(ledger.select("process"), "process", "left_anti")
-    if not exists:
-        sinks.overwrite(ledger.unionByName(new_rows), path, fmt)
-    elif not new_rows.isEmpty():
-        sinks.replace(ledger.unionByName(new_rows), path, fmt)
-    return sinks.read_table(spark, path, fmt)
+    rows = _rows(spark, path, fmt) if exists else []
+    known = {r[0] for r in rows}
+    new_rows = [(n, seed) for n in dict.fromkeys(names) if n not in known]
+    if new_rows or not exists:
+        _write(spark, path, rows + new_rows, fmt)
+    return read_ledger(spark, path, fmt)
 
 
 def lookup_row(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -59,18 +79,17 @@ def lookup_row(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 def lookup(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> dt.datetime:
     """The stored watermark time of ``name``; fails if the name has no row."""
-    return lookup_row(spark, path, name, fmt).first()["process_timestamp"]
+    row = read_ledger(spark, path, fmt).where(F.col("process") == F.lit(name)).first()
+    if row is None:
+        raise KeyError(f"no watermark registered for {name!r}")
+    return row["process_timestamp"]
 
 
 def advance(spark: SparkSession, path: str, name: str, ts: dt.datetime,
             fmt: str = "parquet") -> None:
     """Set every row of ``name`` to ``ts``; an unknown name changes nothing."""
-    ledger = read_ledger(spark, path, fmt)
-    updated = ledger.withColumn(
-        "process_timestamp",
-        F.when(F.col("process") == F.lit(name), F.lit(ts).cast("timestamp"))
-        .otherwise(F.col("process_timestamp")))
-    sinks.replace(updated, path, fmt)
+    rows = _rows(spark, path, fmt)
+    _write(spark, path, [(p, ts if p == name else t) for p, t in rows], fmt)
 
 
 def reset(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
@@ -79,4 +98,4 @@ def reset(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
     A full reload after a reset must also start from empty bronze tables, otherwise
     the reloaded files are appended a second time.
     """
-    sinks.overwrite(spark.createDataFrame([], LEDGER_SCHEMA), path, fmt)
+    sinks.overwrite(sinks.empty_frame(spark, LEDGER_SCHEMA), path, fmt)
