@@ -417,8 +417,7 @@ def item_similarity(ratings: DataFrame, min_common: int = MIN_COMMON_RATERS) ->
 
     scores = (ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
               .groupBy("user_id", "movie_id").agg(F.avg("rating").alias("score")))
-    stats = pair_statistics(scores, "user_id", "movie_id", "score")
-    return (stats.where(F.col("common") >= min_common)
-            .select(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"),
+    stats = pair_statistics(scores, "user_id", "movie_id", "score", min_common=min_common)
+    return (stats.select(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"),
                     F.col("common").alias("common_users"),
                     (F.col("dot") / (F.sqrt("sq_a") * F.sqrt("sq_b"))).alias("similarity")))

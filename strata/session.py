@@ -33,6 +33,9 @@ def build_session(app_name: str = "strata", master: str | None = None,
         builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.ui.enabled"] = "false"
+    # Spark already runs one task per core; NumPy inside a task should not start more
+    # BLAS threads on top of that.
+    conf["spark.executorEnv.OPENBLAS_NUM_THREADS"] = "1"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
