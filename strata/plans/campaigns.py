@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from strata.functions.parsing import iso_instant, whole_number
 from strata.functions.time import utc_date, utc_hour
 from strata.operators import sinks
-from strata.operators.ordered import previous_in_key, running_count
 from strata.sources.files import read_json_arrays, with_lineage
 
 HOURLY_KEYS = ("campaign_id", "event_date", "event_hour")
@@ -191,27 +190,57 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                   bucket_seconds: int = 3600) -> DataFrame:
     """Split each user's events into sessions separated by more than ``gap_seconds``.
 
-    The previous event of each event is found per (user, time bucket) and carried
-    across buckets from per-bucket aggregates, so a user with a large share of all
-    events is spread over many tasks instead of one window partition. Session
-    numbers are running counts of session starts, computed the same way.
+    Events are sorted per (user, time bucket), never per user, so a user holding a
+    large share of all events is spread over many tasks:
+
+    1. Within a bucket, a gap above the limit starts a new partial session; partial
+       sessions are aggregated (start, end, events, campaign set).
+    2. Per bucket: first and last event time and the number of inner starts. A window
+       over a user's buckets (one row per non-empty bucket) decides whether the
+       bucket's first partial session continues the previous bucket's last one and
+       how many sessions started before the bucket.
+    3. Partial sessions get global session numbers and are merged.
     """
+    gap = gap_seconds * 1_000_000
     ev = (events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-          .select("user_id", "event_time", "campaign_id")
-          .withColumn("__ts", F.unix_micros("event_time"))
-          .withColumn("__bucket", F.floor(F.col("__ts") / F.lit(bucket_seconds * 1_000_000))))
-    with_prev = previous_in_key(ev, ["user_id"], "__bucket", ["__ts"], ["__ts"], "__prev")
-    starts = with_prev.withColumn(
-        "__start",
-        (F.col("__prev.__ts").isNull()
-         | (F.col("__ts") - F.col("__prev.__ts") > F.lit(gap_seconds * 1_000_000))).cast("int"))
-    numbered = running_count(starts, ["user_id"], "__bucket", ["__ts"], "__start", "__session")
-    return (numbered.groupBy("user_id", "__session")
-            .agg(F.min("event_time").alias("session_start"),
-                 F.max("event_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.countDistinct("campaign_id").alias("campaigns"))
-            .drop("__session"))
+          .select("user_id", "event_time", "campaign_id",
+                  F.unix_micros("event_time").alias("ts"))
+          .withColumn("bucket", F.floor(F.col("ts") / F.lit(bucket_seconds * 1_000_000))))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = ev.withColumn(
+        "inner_start",
+        F.coalesce((F.col("ts") - F.lag("ts").over(in_bucket) > F.lit(gap)).cast("int"),
+                   F.lit(0)))
+    numbered = flagged.withColumn("local", F.sum("inner_start").over(running))
+    partial = (numbered.groupBy("user_id", "bucket", "local")
+               .agg(F.min("ts").alias("p_start"), F.max("ts").alias("p_end"),
+                    F.min("event_time").alias("session_start"),
+                    F.max("event_time").alias("session_end"),
+                    F.count(F.lit(1)).alias("events"),
+                    F.collect_set("campaign_id").alias("campaign_set")))
+    buckets = (partial.groupBy("user_id", "bucket")
+               .agg(F.min("p_start").alias("first_ts"), F.max("p_end").alias("last_ts"),
+                    F.max("local").alias("inner_starts")))
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("last_ts").over(by_bucket)
+    starts = buckets.withColumn(
+        "first_starts",
+        F.when(prev_last.isNull() | (F.col("first_ts") - prev_last > F.lit(gap)), 1).otherwise(0))
+    offsets = starts.select(
+        "user_id", "bucket", "first_starts",
+        F.coalesce(F.sum(F.col("first_starts") + F.col("inner_starts")).over(before), F.lit(0))
+        .alias("offset"))
+    return (partial.join(offsets, ["user_id", "bucket"])
+            .withColumn("session", F.col("offset") + F.col("first_starts") + F.col("local"))
+            .groupBy("user_id", "session")
+            .agg(F.min("session_start").alias("session_start"),
+                 F.max("session_end").alias("session_end"),
+                 F.sum("events").alias("events"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("campaign_set"))))
+                 .cast("bigint").alias("campaigns"))
+            .drop("session"))
 
 
 # --------------------------------------------------------------------------- full run

@@ -211,14 +211,14 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, limit: int | None =
 def genre_predominant_tag(tags: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre, the most frequent non-NULL tag; ties go to the smallest tag.
 
-    Two aggregates (the top count, then the least tag with that count) replace a
-    per-genre sort, so no task has to hold all tags of a genre.
+    One aggregate picks the winner: the least (-count, tag) pair is the largest count
+    with the smallest tag, so no task has to sort all tags of a genre.
     """
     counts = _tag_counts_by_genre(tags.where(F.col("tag").isNotNull()), movies)
-    best = counts.groupBy("genres").agg(F.max("count").alias("count"))
-    return (counts.join(best, ["genres", "count"])
-            .groupBy("genres", "count").agg(F.min("tag").alias("tag"))
-            .select("genres", "tag", "count"))
+    best = counts.groupBy("genres").agg(
+        F.min(F.struct((-F.col("count")).alias("neg"), F.col("tag"))).alias("best"))
+    return best.select("genres", F.col("best.tag").alias("tag"),
+                       (-F.col("best.neg")).alias("count"))
 
 
 def genre_predominant_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
