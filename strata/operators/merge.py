@@ -69,10 +69,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return kept.unionByName(replacing)
 
 
-def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
-    """Fail like SQL MERGE when several source rows share one non-NULL key."""
-    dup = (source.where(~any_null(keys))
-           .groupBy(*keys).count().where(F.col("count") > 1))
+def assert_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
+    """Fail like SQL MERGE when several source rows match one target row.
+
+    Duplicate source keys that match no target row are inserted, so they pass.
+    """
+    dup = (source.where(~any_null(keys)).groupBy(*keys).count().where(F.col("count") > 1)
+           .join(target.select(*keys).distinct(), list(keys), "left_semi"))
     if not dup.isEmpty():
         raise ValueError(f"several source rows match one target row on {list(keys)}")
 

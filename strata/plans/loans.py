@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from strata.functions.parsing import day_first_date
 from strata.operators import sinks
-from strata.operators.merge import additive_merge, latest_per_key, upsert
+from strata.operators.merge import additive_merge, assert_single_match, latest_per_key, upsert
 from strata.sources import watermark
 from strata.sources.files import read_csv_incremental
 from strata.sources.schemas import CUSTOMER_SCHEMA, LOAN_SCHEMA, RISK_DRIVER_SCHEMA
@@ -311,8 +311,37 @@ def _upsert_latest(spark: SparkSession, rows: DataFrame, path: str, fmt: str) ->
         sinks.overwrite(latest, path, fmt)
 
 
-def run_customers_silver(spark: SparkSession, tables: LoanTables) -> bool:
-    """Upsert every pending bronze customer batch into silver on ``customer_id``."""
+def latest_batch(spark: SparkSession, tables: LoanTables, bronze_path: str,
+                 source: str) -> DataFrame:
+    """Bronze rows of the source's most recent batch (``process_ts`` = its watermark)."""
+    mark = watermark.lookup(spark, tables.ledger, source, tables.fmt)
+    return sinks.read_table(spark, bronze_path, tables.fmt).where(
+        F.col("process_ts") == F.lit(mark).cast("timestamp"))
+
+
+def merge_into(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
+               fmt: str) -> None:
+    """MERGE ``rows`` into the table at ``path`` on ``keys`` (create it when missing).
+
+    Like SQL MERGE, fails when several rows share a key that the table already holds.
+    """
+    if not sinks.table_exists(spark, path, fmt):
+        sinks.overwrite(rows, path, fmt)
+        return
+    target = sinks.read_table(spark, path, fmt)
+    assert_single_match(target, rows, keys)
+    sinks.replace(upsert(target, rows, keys), path, fmt)
+
+
+def run_customers_silver(spark: SparkSession, tables: LoanTables, replay: bool = False) -> bool:
+    """Upsert every pending bronze customer batch into silver on ``customer_id``.
+
+    ``replay`` reproduces the original job: only the latest bronze batch is merged.
+    """
+    if replay:
+        merge_into(spark, customers_silver(latest_batch(spark, tables, tables.customers, CUSTOMERS)),
+                   tables.customers_silver, ["customer_id"], tables.fmt)
+        return True
     rows = pending(spark, tables.customers, tables.customers_silver, tables.fmt)
     if rows is None:
         return False
@@ -320,8 +349,16 @@ def run_customers_silver(spark: SparkSession, tables: LoanTables) -> bool:
     return True
 
 
-def run_drivers_silver(spark: SparkSession, tables: LoanTables) -> bool:
-    """Fill, flag and upsert every pending bronze driver batch (latest row per customer)."""
+def run_drivers_silver(spark: SparkSession, tables: LoanTables, replay: bool = False) -> bool:
+    """Fill, flag and upsert every pending bronze driver batch (latest row per customer).
+
+    ``replay`` merges only the latest bronze batch, failing like MERGE when a known
+    customer has two rows in it.
+    """
+    if replay:
+        merge_into(spark, drivers_silver(latest_batch(spark, tables, tables.drivers, DRIVERS)),
+                   tables.drivers_silver, ["customer_id"], tables.fmt)
+        return True
     rows = pending(spark, tables.drivers, tables.drivers_silver, tables.fmt)
     if rows is None:
         return False
@@ -329,8 +366,17 @@ def run_drivers_silver(spark: SparkSession, tables: LoanTables) -> bool:
     return True
 
 
-def run_loans_silver(spark: SparkSession, tables: LoanTables) -> bool:
-    """Append every pending bronze loan batch to silver once; loans never replace loans."""
+def run_loans_silver(spark: SparkSession, tables: LoanTables, replay: bool = False) -> bool:
+    """Append every pending bronze loan batch to silver once; loans never replace loans.
+
+    ``replay`` reproduces the original job, which merges the latest batch on the
+    customer id: one new loan overwrites all of a known customer's loans, and two new
+    loans for a known customer make the merge fail.
+    """
+    if replay:
+        merge_into(spark, loans_silver(latest_batch(spark, tables, tables.loans, LOANS)),
+                   tables.loans_silver, ["customer_id"], tables.fmt)
+        return True
     rows = pending(spark, tables.loans, tables.loans_silver, tables.fmt)
     if rows is None:
         return False
@@ -373,11 +419,23 @@ def merge_summary_additively(stored: DataFrame, new: DataFrame) -> DataFrame:
     return additive_merge(stored, new, SUMMARY_KEYS, SUMMARY_MEASURES)
 
 
-def run_features(spark: SparkSession, tables: LoanTables) -> None:
-    """Rewrite the feature table from the silver loan and driver tables."""
+def run_features(spark: SparkSession, tables: LoanTables, replay: bool = False) -> None:
+    """Rewrite the feature table from the silver loan and driver tables.
+
+    ``replay`` reproduces the original job: the latest silver loan batch joined to the
+    latest silver driver batch, merged into the feature table on the customer id.
+    """
     loans = sinks.read_table(spark, tables.loans_silver, tables.fmt)
     drivers = sinks.read_table(spark, tables.drivers_silver, tables.fmt)
-    sinks.overwrite(loan_features(loans, drivers), tables.features, tables.fmt)
+    if not replay:
+        sinks.overwrite(loan_features(loans, drivers), tables.features, tables.fmt)
+        return
+    loan_mark = watermark.lookup(spark, tables.ledger, LOANS, tables.fmt)
+    driver_mark = watermark.lookup(spark, tables.ledger, DRIVERS, tables.fmt)
+    features = loan_features(
+        loans.where(F.col("process_ts") == F.lit(loan_mark).cast("timestamp")),
+        drivers.where(F.col("process_ts") == F.lit(driver_mark).cast("timestamp")))
+    merge_into(spark, features, tables.features, ["customer_id"], tables.fmt)
 
 
 def run_summary(spark: SparkSession, tables: LoanTables, additive: bool = False) -> None:
@@ -408,31 +466,37 @@ def run_bronze(spark: SparkSession, tables: LoanTables, deliveries: dict[str, De
     }
 
 
-def run_silver(spark: SparkSession, tables: LoanTables) -> None:
-    run_customers_silver(spark, tables)
-    run_drivers_silver(spark, tables)
-    run_loans_silver(spark, tables)
+def run_silver(spark: SparkSession, tables: LoanTables, replay: bool = False) -> None:
+    run_customers_silver(spark, tables, replay)
+    run_drivers_silver(spark, tables, replay)
+    run_loans_silver(spark, tables, replay)
 
 
 def run_batch(spark: SparkSession, tables: LoanTables, deliveries: dict[str, Delivery],
-              batch_ts: dt.datetime, additive_summary: bool = False) -> dict[str, bool]:
-    """One scheduled run: bronze loads, silver stages, features and summary."""
+              batch_ts: dt.datetime, additive_summary: bool = False,
+              replay: bool = False) -> dict[str, bool]:
+    """One scheduled run: bronze loads, silver stages, features and summary.
+
+    ``replay`` reproduces the original job's semantics end to end (latest batches
+    only, merges on the customer id, summaries added into the stored one); it exists
+    to reconcile tables that job produced and loses or fails on data as that job did.
+    """
     found = run_bronze(spark, tables, deliveries, batch_ts)
-    run_silver(spark, tables)
+    run_silver(spark, tables, replay)
     if sinks.table_exists(spark, tables.loans_silver, tables.fmt) and \
             sinks.table_exists(spark, tables.drivers_silver, tables.fmt):
-        run_features(spark, tables)
-        run_summary(spark, tables, additive_summary)
+        run_features(spark, tables, replay)
+        run_summary(spark, tables, additive_summary or replay)
     return found
 
 
 def run_schedule(spark: SparkSession, tables: LoanTables, deliveries: dict[str, Delivery],
                  batch_times: Sequence[dt.datetime], seed: dt.datetime = watermark.EPOCH,
-                 additive_summary: bool = False) -> None:
+                 additive_summary: bool = False, replay: bool = False) -> None:
     """Register the sources (seeded at ``seed``) and run each batch time in order."""
     register_sources(spark, tables, seed)
     for ts in batch_times:
-        run_batch(spark, tables, deliveries, ts, additive_summary)
+        run_batch(spark, tables, deliveries, ts, additive_summary, replay)
 
 
 def run_bronze_schedule(spark: SparkSession, tables: LoanTables, delivery: Delivery,
