@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from strata.functions.parsing import iso_instant, whole_number
 from strata.functions.time import utc_date, utc_hour
 from strata.operators import sinks
+from strata.operators.asof import latest_at_or_before
 from strata.sources.files import read_json_arrays, with_lineage
 
 HOURLY_KEYS = ("campaign_id", "event_date", "event_hour")
@@ -243,6 +244,28 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
             .drop("session"))
 
 
+ATTRIBUTION_WINDOW_SECONDS = 7 * 86_400
+
+
+def last_touch_attribution(events: DataFrame,
+                           window_seconds: int = ATTRIBUTION_WINDOW_SECONDS) -> DataFrame:
+    """Attribute each conversion to the user's latest click on the same campaign at or
+    before it, within ``window_seconds``; ``click_time`` is NULL when there is none.
+
+    Every conversion row is kept (resent rows included). The lookup is an as-of join
+    over (campaign, user) keys, bucketed by day so that a very active user is spread
+    over many tasks.
+    """
+    conversions = (events.where(F.col("event_type") == "conversion")
+                   .select("campaign_id", "user_id", F.col("event_time").alias("conversion_time")))
+    clicks = events.where(F.col("event_type") == "click").select("campaign_id", "user_id",
+                                                                 "event_time")
+    matched = latest_at_or_before(conversions, clicks, ["campaign_id", "user_id"],
+                                  "conversion_time", "event_time", "click_time",
+                                  max_lag_seconds=window_seconds)
+    return matched.withColumn("attributed", F.col("click_time").isNotNull())
+
+
 # --------------------------------------------------------------------------- full run
 
 

@@ -256,6 +256,20 @@ def genre_year_rating_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def rating_monthly_drift(ratings: DataFrame) -> DataFrame:
+    """Per movie and calendar month: rating count, mean rating and the change of the mean
+    from the movie's previous rated month (NULL for its first month).
+
+    The window holds one row per (movie, month), so a movie's window is bounded by the
+    calendar however many ratings it draws.
+    """
+    monthly = (ratings.where(F.col("rating").isNotNull())
+               .groupBy("movie_id", F.trunc("timestamp", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")))
+    w = Window.partitionBy("movie_id").orderBy("month")
+    return monthly.withColumn("change", F.col("mean_rating") - F.lag("mean_rating").over(w))
+
+
 def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     """Each user's latest rating of each movie, with the number of distinct versions.
 

@@ -74,3 +74,8 @@ def places_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return plan.places_audit(landing_table(spark, base_dir, "ad_events"),
                              landing_table(spark, base_dir, "stores"))
+
+
+def campaign_last_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return plan.last_touch_attribution(silver_events(spark, base_dir))

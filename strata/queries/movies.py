@@ -137,3 +137,8 @@ def top_tags_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def item_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return plan.item_similarity(silver_ratings(spark, base_dir))
+
+
+def rating_monthly_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return plan.rating_monthly_drift(silver_ratings(spark, base_dir))

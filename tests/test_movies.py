@@ -11,6 +11,7 @@ MOVIE_QUERIES = [
     "genre_predominant_tag", "genre_predominant_rating", "genre_year_rating_trend",
     "latest_rating_per_user_movie", "normalized_tag_counts", "movie_rating_median",
     "user_activity_summary", "top_tags_approx", "item_similarity",
+    "rating_monthly_drift",
 ]
 
 

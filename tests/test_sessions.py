@@ -49,3 +49,30 @@ def test_sessions_match_direct_computation(spark):
     for bucket_seconds in (60, 600, 3600, 86400):
         got = sorted(tuple(r) for r in user_sessions(df, bucket_seconds=bucket_seconds).collect())
         assert got == want, bucket_seconds
+
+
+def test_asof_lookup_matches_direct_search(spark):
+    from strata.operators.asof import latest_at_or_before
+
+    rng = random.Random(11)
+    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    lefts, rights = [], []
+    for _ in range(400):
+        k = rng.choice(["a", "b", None])
+        t = base + dt.timedelta(minutes=rng.randint(0, 5000))
+        (lefts if rng.random() < 0.5 else rights).append((k, t))
+    lefts += [("a", None), lefts[0]]                    # NULL time and a duplicate row
+    left = spark.createDataFrame(lefts, "k string, t timestamp")
+    right = spark.createDataFrame(rights, "k string, t timestamp")
+    for bucket in (60, 3600, 86400):
+        got = sorted(((r[0], r[1], r[2]) for r in latest_at_or_before(
+            left, right, ["k"], "t", "t", "m", bucket_seconds=bucket,
+            max_lag_seconds=600).collect()), key=str)
+        want = []
+        for k, t in lefts:
+            cands = [rt for rk, rt in rights if k is not None and t is not None and rk == k
+                     and rt <= t and (t - rt).total_seconds() <= 600]
+            m = max(cands) if cands else None
+            want.append((k, t.replace(tzinfo=None) if t else None,
+                         m.replace(tzinfo=None) if m else None))
+        assert got == sorted(want, key=str), bucket
