@@ -244,6 +244,18 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
             .drop("session"))
 
 
+def campaign_daily_spend(events: DataFrame) -> DataFrame:
+    """Daily bid spend per campaign and event type: events, priced events, total and mean
+    bid price, and the share of events without a price."""
+    return (events.groupBy("campaign_id", utc_date("event_time").alias("event_date"), "event_type")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count("bid_price").alias("priced_events"),
+                 F.sum("bid_price").alias("total_bid"),
+                 F.avg("bid_price").alias("mean_bid"))
+            .withColumn("unpriced_share",
+                        1 - F.col("priced_events") / F.col("events")))
+
+
 ATTRIBUTION_WINDOW_SECONDS = 7 * 86_400
 
 

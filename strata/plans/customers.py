@@ -47,6 +47,24 @@ def customer_history(customers: DataFrame) -> DataFrame:
             .select(*HISTORY_COLUMNS))
 
 
+def attribute_changes(history: DataFrame) -> DataFrame:
+    """Per customer and tracked attribute: how many times the value changed between
+    consecutive versions of the history (NULL to a value and back count as changes)."""
+    following = history.select(
+        F.col("customerId").alias("__next_id"), F.col("valid_from").alias("__next_from"),
+        *[F.col(c).alias(f"__next_{c}") for c in TRACKED])
+    pairs = history.join(following, (F.col("customerId") == F.col("__next_id"))
+                         & (F.col("valid_to") == F.col("__next_from")))
+    changes = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("attribute"),
+                 (~F.col(c).eqNullSafe(F.col(f"__next_{c}"))).cast("int").alias("changed"))
+        for c in TRACKED])).alias("change")
+    return (pairs.select("customerId", changes)
+            .groupBy("customerId", F.col("change.attribute").alias("attribute"))
+            .agg(F.sum("change.changed").alias("changes"))
+            .where(F.col("changes") > 0))
+
+
 def contact_keys(customers: DataFrame) -> DataFrame:
     """(customerId, key) links: normalized e-mail addresses and phone digit strings."""
     email = F.lower(unicode_trim("email"))

@@ -79,3 +79,8 @@ def places_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_last_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return plan.last_touch_attribution(silver_events(spark, base_dir))
+
+
+def campaign_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return plan.campaign_daily_spend(silver_events(spark, base_dir))

@@ -22,3 +22,9 @@ def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     ensure_checkpoint_dir(spark)
     return plan.identity_clusters(landing_table(spark, base_dir, "bank_customers"))
+
+
+def customer_attribute_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    history = plan.customer_history(landing_table(spark, base_dir, "bank_customers"))
+    return plan.attribute_changes(history)

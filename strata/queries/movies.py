@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators import sinks
 from strata.plans import movies as plan
-from strata.session import configure
+from strata.session import configure, scratch_path
 from strata.sources.tables import landing_table
 
 
@@ -105,8 +106,11 @@ def genre_year_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_rating_per_user_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the deduplicated rating table and return it."""
     configure(spark)
-    return plan.latest_rating_per_user_movie(landing_table(spark, base_dir, "ratings"))
+    out = scratch_path(spark, "latest-ratings")
+    sinks.overwrite(plan.latest_rating_per_user_movie(landing_table(spark, base_dir, "ratings")), out)
+    return sinks.read_table(spark, out)
 
 
 def normalized_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
