@@ -9,6 +9,7 @@ scalar watermark of one source is ever collected to the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ LEDGER_SCHEMA = StructType([
 # Default seed: the epoch, so a newly registered source loads every delivered file.
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
+# Loads of different sources may run in parallel threads of one application; their
+# read-modify-write updates of the shared ledger are serialized.
+_LEDGER_LOCK = threading.RLock()
+
 
 def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The ledger, or an empty one when it has not been created yet."""
@@ -60,12 +65,13 @@ def register(spark: SparkSession, path: str, names: Sequence[str], seed: dt.date
     Existing rows stay unchanged; a name listed twice is added once; registering
     again changes nothing. Returns the stored ledger.
     """
-    exists = sinks.table_exists(spark, path, fmt)
-    rows = _rows(spark, path, fmt) if exists else []
-    known = {r[0] for r in rows}
-    new_rows = [(n, seed) for n in dict.fromkeys(names) if n not in known]
-    if new_rows or not exists:
-        _write(spark, path, rows + new_rows, fmt)
+    with _LEDGER_LOCK:
+        exists = sinks.table_exists(spark, path, fmt)
+        rows = _rows(spark, path, fmt) if exists else []
+        known = {r[0] for r in rows}
+        new_rows = [(n, seed) for n in dict.fromkeys(names) if n not in known]
+        if new_rows or not exists:
+            _write(spark, path, rows + new_rows, fmt)
     return read_ledger(spark, path, fmt)
 
 
@@ -79,7 +85,8 @@ def lookup_row(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 def lookup(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> dt.datetime:
     """The stored watermark time of ``name``; fails if the name has no row."""
-    row = read_ledger(spark, path, fmt).where(F.col("process") == F.lit(name)).first()
+    with _LEDGER_LOCK:
+        row = read_ledger(spark, path, fmt).where(F.col("process") == F.lit(name)).first()
     if row is None:
         raise KeyError(f"no watermark registered for {name!r}")
     return row["process_timestamp"]
@@ -88,8 +95,9 @@ def lookup(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> d
 def advance(spark: SparkSession, path: str, name: str, ts: dt.datetime,
             fmt: str = "parquet") -> None:
     """Set every row of ``name`` to ``ts``; an unknown name changes nothing."""
-    rows = _rows(spark, path, fmt)
-    _write(spark, path, [(p, ts if p == name else t) for p, t in rows], fmt)
+    with _LEDGER_LOCK:
+        rows = _rows(spark, path, fmt)
+        _write(spark, path, [(p, ts if p == name else t) for p, t in rows], fmt)
 
 
 def reset(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
@@ -98,4 +106,5 @@ def reset(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
     A full reload after a reset must also start from empty bronze tables, otherwise
     the reloaded files are appended a second time.
     """
-    sinks.overwrite(sinks.empty_frame(spark, LEDGER_SCHEMA), path, fmt)
+    with _LEDGER_LOCK:
+        sinks.overwrite(sinks.empty_frame(spark, LEDGER_SCHEMA), path, fmt)
