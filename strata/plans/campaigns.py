@@ -23,6 +23,7 @@ from strata.functions.parsing import iso_instant, whole_number
 from strata.functions.time import utc_date, utc_hour
 from strata.operators import sinks
 from strata.operators.asof import latest_at_or_before
+from strata.operators.concurrency import run_concurrently
 from strata.sources.files import read_json_arrays, with_lineage
 
 HOURLY_KEYS = ("campaign_id", "event_date", "event_hour")
@@ -294,21 +295,29 @@ def run_campaign_job(spark: SparkSession, events_path: str, profiles_path: str,
     silver tables ``ad_campaign_sv``, ``user_profile_sv``, ``store_sv`` and the three
     hourly counts. Returns the path of every written table by name.
     """
-    stages = (("ad_campaign", events_path, ad_events_silver),
-              ("user_profile", profiles_path, profiles_silver),
-              ("store", stores_path, stores_silver))
+    stages = {"ad_campaign": (events_path, ad_events_silver),
+              "user_profile": (profiles_path, profiles_silver),
+              "store": (stores_path, stores_silver)}
     paths: dict[str, str] = {}
-    for name, path, silver in stages:
-        bz, sv = table_path(root, f"{name}_bz"), table_path(root, f"{name}_sv")
-        sinks.overwrite(load_bronze(spark, path, load_time), bz, fmt)
-        sinks.overwrite(silver(sinks.read_table(spark, bz, fmt)), sv, fmt)
-        paths[f"{name}_bz"], paths[f"{name}_sv"] = bz, sv
+    for name in stages:
+        paths[f"{name}_bz"] = table_path(root, f"{name}_bz")
+        paths[f"{name}_sv"] = table_path(root, f"{name}_sv")
+
+    def load(name: str) -> None:
+        path, silver = stages[name]
+        sinks.overwrite(load_bronze(spark, path, load_time), paths[f"{name}_bz"], fmt)
+        sinks.overwrite(silver(sinks.read_table(spark, paths[f"{name}_bz"], fmt)),
+                        paths[f"{name}_sv"], fmt)
+
+    run_concurrently({name: (lambda n=name: load(n)) for name in stages})
     events = sinks.read_table(spark, paths["ad_campaign_sv"], fmt)
     profiles = sinks.read_table(spark, paths["user_profile_sv"], fmt)
     stores = sinks.read_table(spark, paths["store_sv"], fmt)
-    for name, df in (("events_by_os", events_by_os(events)),
-                     ("events_by_store", events_by_store(events, stores)),
-                     ("events_by_gender", events_by_gender(events, profiles))):
+    results = {"events_by_os": events_by_os(events),
+               "events_by_store": events_by_store(events, stores),
+               "events_by_gender": events_by_gender(events, profiles)}
+    for name in results:
         paths[name] = table_path(root, name)
-        sinks.overwrite(df, paths[name], fmt)
+    run_concurrently({name: (lambda n=name: sinks.overwrite(results[n], paths[n], fmt))
+                      for name in results})
     return paths

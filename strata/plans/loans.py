@@ -20,8 +20,7 @@ effect, so skipping a silver run loses nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from strata.functions.parsing import day_first_date
 from strata.operators import sinks
+from strata.operators.concurrency import run_concurrently
 from strata.operators.merge import additive_merge, assert_single_match, latest_per_key, upsert
 from strata.sources import watermark
 from strata.sources.files import read_csv_incremental
@@ -457,18 +457,10 @@ def register_sources(spark: SparkSession, tables: LoanTables,
     watermark.register(spark, tables.ledger, SOURCES, seed, tables.fmt)
 
 
-def _in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
-    """Run independent stages as concurrent Spark jobs; their small jobs then share the
-    cluster instead of leaving it idle between them. The first failure is raised."""
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def run_bronze(spark: SparkSession, tables: LoanTables, deliveries: dict[str, Delivery],
                batch_ts: dt.datetime) -> dict[str, bool]:
     """The three incremental bronze loads for one batch time (independent, concurrent)."""
-    return _in_parallel({
+    return run_concurrently({
         CUSTOMERS: lambda: load_customers_bronze(spark, tables, deliveries[CUSTOMERS], batch_ts),
         DRIVERS: lambda: load_drivers_bronze(spark, tables, deliveries[DRIVERS], batch_ts),
         LOANS: lambda: load_loans_bronze(spark, tables, deliveries[LOANS], batch_ts),
@@ -477,7 +469,7 @@ def run_bronze(spark: SparkSession, tables: LoanTables, deliveries: dict[str, De
 
 def run_silver(spark: SparkSession, tables: LoanTables, replay: bool = False) -> None:
     """The three silver stages (independent, concurrent)."""
-    _in_parallel({
+    run_concurrently({
         CUSTOMERS: lambda: run_customers_silver(spark, tables, replay),
         DRIVERS: lambda: run_drivers_silver(spark, tables, replay),
         LOANS: lambda: run_loans_silver(spark, tables, replay),

@@ -398,18 +398,28 @@ def run_movie_job(spark: SparkSession, movies_path: str, ratings_path: str, tags
     per analysis); a second run with the same input rewrites the same tables. Returns
     the path of every written table by name.
     """
+    from strata.operators.concurrency import run_concurrently
+
     paths: dict[str, str] = {}
-    for kind, path, loader in (("movies", movies_path, movies_bronze),
-                               ("ratings", ratings_path, ratings_bronze),
-                               ("tags", tags_path, tags_bronze)):
+    loaders = {"movies": (movies_path, movies_bronze), "ratings": (ratings_path, ratings_bronze),
+               "tags": (tags_path, tags_bronze)}
+
+    def load(kind: str) -> None:
+        path, loader = loaders[kind]
         bz, sv = table_path(root, f"{kind}_bz"), table_path(root, f"{kind}_sv")
         sinks.overwrite(loader(spark, path, load_time), bz, fmt)
         write_silver(spark, bz, sv, kind, fmt)
-        paths[f"{kind}_bz"], paths[f"{kind}_sv"] = bz, sv
-    silver = {k: sinks.read_table(spark, paths[f"{k}_sv"], fmt) for k in ("movies", "ratings", "tags")}
-    for name, df in analyses(silver["movies"], silver["ratings"], silver["tags"]).items():
+
+    run_concurrently({kind: (lambda k=kind: load(k)) for kind in loaders})
+    for kind in loaders:
+        paths[f"{kind}_bz"] = table_path(root, f"{kind}_bz")
+        paths[f"{kind}_sv"] = table_path(root, f"{kind}_sv")
+    silver = {k: sinks.read_table(spark, paths[f"{k}_sv"], fmt) for k in loaders}
+    results = analyses(silver["movies"], silver["ratings"], silver["tags"])
+    for name in results:
         paths[name] = table_path(root, name)
-        sinks.overwrite(df, paths[name], fmt)
+    run_concurrently({name: (lambda n=name: sinks.overwrite(results[n], paths[n], fmt))
+                      for name in results}, max_workers=4)
     return paths
 
 
