@@ -43,6 +43,10 @@ SOURCES = (CUSTOMERS, DRIVERS, LOANS)
 # Silver defaults for missing risk-driver values (NULL and NaN alike).
 DRIVER_DEFAULTS = {"monthly_salary": 1500, "health_score": 100, "current_debt": 0.0,
                    "category": "OTHERS"}
+# Append-only tables are partitioned by batch time: a silver run then lists and reads
+# only the batches it has not processed, and the newest batch is a partition value.
+BATCH_PARTITION = ["process_ts"]
+
 # A filled health score below this marks a risky customer.
 RISK_HEALTH_SCORE = 100
 
@@ -249,13 +253,18 @@ def load_customers_bronze(spark: SparkSession, tables: LoanTables, delivery: Del
     return True
 
 
+def append_batch(df: DataFrame, target: str, fmt: str = "parquet") -> None:
+    """Append shaped batch rows to an append-only bronze or silver table."""
+    sinks.append(df, target, fmt, partition_by=BATCH_PARTITION)
+
+
 def _append_batch(spark: SparkSession, tables: LoanTables, delivery: Delivery, target: str,
                   batch_ts: dt.datetime, shape) -> bool:
     start = start_point(spark, tables, delivery.name, target)
     batch = delivery.read(spark, start, batch_ts)
     if batch.isEmpty():
         return False
-    sinks.append(shape(batch, batch_ts), target, tables.fmt)
+    append_batch(shape(batch, batch_ts), target, tables.fmt)
     watermark.advance(spark, tables.ledger, delivery.name, batch_ts, tables.fmt)
     return True
 
@@ -381,7 +390,7 @@ def run_loans_silver(spark: SparkSession, tables: LoanTables, replay: bool = Fal
     rows = pending(spark, tables.loans, tables.loans_silver, tables.fmt)
     if rows is None:
         return False
-    sinks.append(loans_silver(rows), tables.loans_silver, tables.fmt)
+    append_batch(loans_silver(rows), tables.loans_silver, tables.fmt)
     return True
 
 

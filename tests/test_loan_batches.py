@@ -118,7 +118,7 @@ def test_restart_after_append_loads_no_file_twice(spark, scratch, two_batches):
     tables = _tables(scratch)
     delivery = two_batches[plan.LOANS]
     watermark.register(spark, tables.ledger, [plan.LOANS])
-    sinks.append(plan.loans_batch(delivery.read(spark, None, T1), T1), tables.loans)
+    plan.append_batch(plan.loans_batch(delivery.read(spark, None, T1), T1), tables.loans)
     assert plan.load_loans_bronze(spark, tables, delivery, T2)
     loans = sinks.read_table(spark, tables.loans)
     assert loans.count() == 5
