@@ -51,16 +51,23 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return chosen
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
+           target_keys_unique: bool = False) -> DataFrame:
     """Type-1 upsert of ``source`` into ``target`` on ``keys`` with SQL MERGE semantics.
 
     Each target row whose key equals a source key is replaced by that source row (a
     key repeated in the target is replaced as often as it occurs); source rows with
     no match are inserted; all other target rows stay. ``source`` must hold at most
     one row per non-NULL key, as MERGE requires; use ``latest_per_key`` first.
+
+    When the target is known to hold each non-NULL key at most once (a table kept by
+    this function), ``target_keys_unique`` skips counting target keys: the result is
+    then one anti join and a union.
     """
     cond = [target[k] == source[k] for k in keys]
     kept = target.join(source, cond, "left_anti")
+    if target_keys_unique:
+        return kept.unionByName(source)
     matched_count = target.select(*keys).where(~any_null(keys)).groupBy(*keys).count()
     replacing = (source.join(matched_count, list(keys), "left")
                  .withColumn("__copies", F.coalesce(F.col("count"), F.lit(1)))

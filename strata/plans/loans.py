@@ -246,7 +246,8 @@ def load_customers_bronze(spark: SparkSession, tables: LoanTables, delivery: Del
     rows = customers_batch(batch, batch_ts)
     if sinks.table_exists(spark, tables.customers, tables.fmt):
         target = sinks.read_table(spark, tables.customers, tables.fmt)
-        sinks.replace(upsert(target, rows, ["customerId"]), tables.customers, tables.fmt)
+        sinks.replace(upsert(target, rows, ["customerId"], target_keys_unique=True),
+                      tables.customers, tables.fmt)
     else:
         sinks.overwrite(rows, tables.customers, tables.fmt)
     watermark.advance(spark, tables.ledger, delivery.name, batch_ts, tables.fmt)
@@ -316,7 +317,8 @@ def loans_silver(bronze: DataFrame) -> DataFrame:
 def _upsert_latest(spark: SparkSession, rows: DataFrame, path: str, fmt: str) -> None:
     latest = latest_per_key(rows, ["customer_id"], ["process_ts", "inputFile"])
     if sinks.table_exists(spark, path, fmt):
-        sinks.replace(upsert(sinks.read_table(spark, path, fmt), latest, ["customer_id"]), path, fmt)
+        target = sinks.read_table(spark, path, fmt)
+        sinks.replace(upsert(target, latest, ["customer_id"], target_keys_unique=True), path, fmt)
     else:
         sinks.overwrite(latest, path, fmt)
 

@@ -80,3 +80,10 @@ def test_tags_fold_case_and_unicode_space(spark):
     df = spark.createDataFrame([("  Dark Humor ",), ("DARK HUMOR",), ("café",), (" ",)], "t string")
     assert [r[0] for r in df.select(normalized_tag("t")).collect()] == [
         "dark humor", "dark humor", "café", None]
+
+
+def test_upsert_fast_path_matches_general_form_for_unique_targets(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "c"), (None, "d"), (None, "e")], "k int, v string")
+    source = spark.createDataFrame([(1, "x"), (3, "y"), (None, "w")], "k int, v string")
+    assert _rows(upsert(target, source, ["k"], target_keys_unique=True)) == \
+        _rows(upsert(target, source, ["k"]))
