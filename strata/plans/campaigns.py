@@ -288,12 +288,14 @@ def table_path(root: str, name: str) -> str:
 
 def run_campaign_job(spark: SparkSession, events_path: str, profiles_path: str,
                      stores_path: str, root: str, load_time: dt.datetime,
-                     fmt: str = "parquet") -> dict[str, str]:
+                     fmt: str = "parquet", schemas: dict | None = None) -> dict[str, str]:
     """Reload the three JSON deliveries into bronze, rewrite silver, store the counts.
 
     Tables go below ``root``: ``ad_campaign_bz``, ``user_profile_bz``, ``store_bz``, the
     silver tables ``ad_campaign_sv``, ``user_profile_sv``, ``store_sv`` and the three
-    hourly counts. Returns the path of every written table by name.
+    hourly counts. Returns the path of every written table by name. ``schemas`` may give
+    the JSON schema per stage (``ad_campaign``, ``user_profile``, ``store``) to skip the
+    inference pass; without it, unknown delivered fields are kept.
     """
     stages = {"ad_campaign": (events_path, ad_events_silver),
               "user_profile": (profiles_path, profiles_silver),
@@ -305,7 +307,8 @@ def run_campaign_job(spark: SparkSession, events_path: str, profiles_path: str,
 
     def load(name: str) -> None:
         path, silver = stages[name]
-        sinks.overwrite(load_bronze(spark, path, load_time), paths[f"{name}_bz"], fmt)
+        schema = (schemas or {}).get(name)
+        sinks.overwrite(load_bronze(spark, path, load_time, schema), paths[f"{name}_bz"], fmt)
         sinks.overwrite(silver(sinks.read_table(spark, paths[f"{name}_bz"], fmt)),
                         paths[f"{name}_sv"], fmt)
 
