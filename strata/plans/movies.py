@@ -439,9 +439,13 @@ def item_similarity(ratings: DataFrame, min_common: int = MIN_COMMON_RATERS) ->
     """
     from strata.operators.cooccurrence import pair_statistics
 
-    scores = (ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
-              .groupBy("user_id", "movie_id").agg(F.avg("rating").alias("score")))
-    stats = pair_statistics(scores, "user_id", "movie_id", "score", min_common=min_common)
+    rated = ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
+    # Sketch-based sizes (one scan, no shuffle) only choose the block layout.
+    est = rated.agg(F.approx_count_distinct("movie_id").alias("m"),
+                    F.approx_count_distinct("user_id").alias("u")).first()
+    scores = rated.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("score"))
+    stats = pair_statistics(scores, "user_id", "movie_id", "score", min_common=min_common,
+                            sizes=(est["m"] or 0, est["u"] or 0))
     return (stats.select(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"),
                     F.col("common").alias("common_users"),
                     (F.col("dot") / (F.sqrt("sq_a") * F.sqrt("sq_b"))).alias("similarity")))
