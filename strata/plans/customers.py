@@ -81,8 +81,9 @@ def identity_clusters(customers: DataFrame, max_rounds: int = 1000) -> DataFrame
     """Connected components of customer ids linked by a shared e-mail or phone.
 
     Minimum-label propagation over the id-key graph: each round gives every key the
-    smallest label of its ids and every id the smallest label of its keys. Labels are
-    checkpointed each round, so the lineage stays short and a lost executor only
+    smallest label of its ids, every id the smallest label of its keys, and then the
+    label of its label (pointer jumping, which shortens long chains geometrically).
+    Labels are staged each round, so the lineage stays short and a lost executor only
     repeats one round. Stops when no label changes; fails rather than returning a
     partial answer if ``max_rounds`` is reached.
     """
@@ -95,9 +96,13 @@ def identity_clusters(customers: DataFrame, max_rounds: int = 1000) -> DataFrame
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         reached = (links.join(key_label, "key")
                    .groupBy("customerId").agg(F.min("key_label").alias("reached")))
+        hopped = (labels.join(reached, "customerId", "left")
+                  .select("customerId",
+                          F.least("label", F.coalesce("reached", "label")).alias("label")))
+        jump = hopped.select(F.col("customerId").alias("label"), F.col("label").alias("jump"))
         updated = cut_lineage(
-            labels.join(reached, "customerId", "left")
-            .select("customerId", F.least("label", F.coalesce("reached", "label")).alias("label")))
+            hopped.join(jump, "label", "left")
+            .select("customerId", F.least("label", F.coalesce("jump", "label")).alias("label")))
         changed = (updated.alias("n").join(labels.alias("o"), "customerId")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = updated
