@@ -39,6 +39,8 @@ CUSTOMERS = "bank_customers"
 DRIVERS = "risk_drivers"
 LOANS = "loan_txns"
 SOURCES = (CUSTOMERS, DRIVERS, LOANS)
+# Ledger row of the feature table: the newest silver batch it includes.
+FEATURES = "feature_loan_trx"
 
 # Silver defaults for missing risk-driver values (NULL and NaN alike).
 DRIVER_DEFAULTS = {"monthly_salary": 1500, "health_score": 100, "current_debt": 0.0,
@@ -431,6 +433,40 @@ def merge_summary_additively(stored: DataFrame, new: DataFrame) -> DataFrame:
     return additive_merge(stored, new, SUMMARY_KEYS, SUMMARY_MEASURES)
 
 
+def refresh_features(spark: SparkSession, tables: LoanTables, loans: DataFrame,
+                     drivers: DataFrame) -> None:
+    """Bring the feature table up to date with the silver loan and driver tables.
+
+    The feature table's progress is a ledger row (``FEATURES``): the newest silver batch
+    it includes. On a refresh only the customers whose driver row changed since then
+    get all their loans joined again, and new loans of other customers are joined and
+    added; the rest of the table is kept as it is. The big join of all loans therefore
+    runs only on the first build.
+    """
+    mark = None
+    if sinks.table_exists(spark, tables.features, tables.fmt):
+        row = (watermark.read_ledger(spark, tables.ledger, tables.fmt)
+               .where(F.col("process") == F.lit(FEATURES)).first())
+        mark = row["process_timestamp"] if row else None
+    newest = _later(newest_batch(spark, tables.loans_silver, tables.fmt),
+                    newest_batch(spark, tables.drivers_silver, tables.fmt))
+    if mark is None:
+        sinks.overwrite(loan_features(loans, drivers), tables.features, tables.fmt)
+    else:
+        after = F.col("process_ts") > F.lit(mark).cast("timestamp")
+        changed = (drivers.where(after & F.col("customer_id").isNotNull())
+                   .select("customer_id").distinct())
+        kept = (sinks.read_table(spark, tables.features, tables.fmt)
+                .join(changed, "customer_id", "left_anti").select(*FEATURE_COLUMNS))
+        redone = loan_features(loans.join(changed, "customer_id", "left_semi"), drivers)
+        added = loan_features(loans.where(after).join(changed, "customer_id", "left_anti"),
+                              drivers)
+        sinks.replace(kept.unionByName(redone).unionByName(added), tables.features, tables.fmt)
+    if newest is not None:
+        watermark.register(spark, tables.ledger, [FEATURES], newest, tables.fmt)
+        watermark.advance(spark, tables.ledger, FEATURES, newest, tables.fmt)
+
+
 def run_features(spark: SparkSession, tables: LoanTables, replay: bool = False) -> None:
     """Rewrite the feature table from the silver loan and driver tables.
 
@@ -440,7 +476,7 @@ def run_features(spark: SparkSession, tables: LoanTables, replay: bool = False)
     loans = sinks.read_table(spark, tables.loans_silver, tables.fmt)
     drivers = sinks.read_table(spark, tables.drivers_silver, tables.fmt)
     if not replay:
-        sinks.overwrite(loan_features(loans, drivers), tables.features, tables.fmt)
+        refresh_features(spark, tables, loans, drivers)
         return
     loan_mark = watermark.lookup(spark, tables.ledger, LOANS, tables.fmt)
     driver_mark = watermark.lookup(spark, tables.ledger, DRIVERS, tables.fmt)

@@ -144,3 +144,21 @@ def test_file_times_bound_each_batch(spark, scratch):
     rows = sinks.read_table(spark, tables.loans).collect()
     assert [r["inputFile"] for r in rows] == ["at_batch.csv"]
     assert rows[0]["currencyType"] == "" and rows[0]["date"] == dt.date(2024, 1, 5)
+
+
+def test_refreshed_features_equal_a_full_rebuild(spark, scratch):
+    customers = [_customer("CUS1", "111", "c1.csv", EARLY)]
+    drivers = [_driver("CUS1", 99, "d1.csv", EARLY), _driver("CUS2", 120, "d1.csv", EARLY),
+               _driver("CUS1", 150, "d2.csv", MID)]             # CUS1's drivers change later
+    loans = [_loan("CUS1", 100.0, "l1.csv", EARLY), _loan("CUS2", 50.0, "l1.csv", EARLY),
+             _loan(None, 5.0, "l1.csv", EARLY), _loan("CUS2", 20.0, "l2.csv", MID),
+             _loan("CUS3", 1.0, "l2.csv", MID), _loan(None, 6.0, "l2.csv", MID)]
+    deliveries = _deliveries(spark, customers, drivers, loans)
+    tables = _tables(scratch)
+    plan.run_schedule(spark, tables, deliveries, [T1, T2])
+    stored = sinks.read_table(spark, tables.features)
+    rebuilt = plan.loan_features(sinks.read_table(spark, tables.loans_silver),
+                                 sinks.read_table(spark, tables.drivers_silver))
+    assert stored.count() == 6
+    assert stored.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(stored).count() == 0
+    assert stored.where("customer_id = 'CUS1'").first()["health_score"] == 150
