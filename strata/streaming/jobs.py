@@ -147,10 +147,10 @@ def start_late_dropping_hourly_counts(spark: SparkSession, source: str, checkpoi
                                       wait: bool = True) -> StreamingQuery:
     """Hourly counts per (campaign, os_type) with an event-time watermark.
 
-    An event whose ``event_time`` is older than the newest event time seen minus
-    ``lateness`` is dropped; an hour is written once the watermark passes its end,
-    so the state holds only the open hours. Events without a parsable time are
-    dropped as well.
+    The watermark is the newest event time seen minus ``lateness``; a micro-batch drops
+    events older than the watermark that the previous batch left, and an hour is
+    written once the watermark passes its end, so the state holds only open hours.
+    Events without a parsable time are dropped as well.
     """
     events = typed_events(_source(spark, source_format, source, AD_EVENT_SCHEMA,
                                   max_files_per_trigger, source_options))
