@@ -463,8 +463,7 @@ def refresh_features(spark: SparkSession, tables: LoanTables, loans: DataFrame,
                               drivers)
         sinks.replace(kept.unionByName(redone).unionByName(added), tables.features, tables.fmt)
     if newest is not None:
-        watermark.register(spark, tables.ledger, [FEATURES], newest, tables.fmt)
-        watermark.advance(spark, tables.ledger, FEATURES, newest, tables.fmt)
+        watermark.put(spark, tables.ledger, FEATURES, newest, tables.fmt)
 
 
 def run_features(spark: SparkSession, tables: LoanTables, replay: bool = False) -> None:

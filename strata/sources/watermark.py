@@ -100,6 +100,17 @@ def advance(spark: SparkSession, path: str, name: str, ts: dt.datetime,
         _write(spark, path, [(p, ts if p == name else t) for p, t in rows], fmt)
 
 
+def put(spark: SparkSession, path: str, name: str, ts: dt.datetime,
+        fmt: str = "parquet") -> None:
+    """Set the watermark of ``name`` to ``ts``, adding its row (and the ledger) if missing."""
+    with _LEDGER_LOCK:
+        rows = _rows(spark, path, fmt) if sinks.table_exists(spark, path, fmt) else []
+        updated = [(p, ts if p == name else t) for p, t in rows]
+        if all(p != name for p, _ in rows):
+            updated.append((name, ts))
+        _write(spark, path, updated, fmt)
+
+
 def reset(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
     """Empty the ledger, keeping its two columns.
 

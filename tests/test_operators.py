@@ -87,3 +87,21 @@ def test_upsert_fast_path_matches_general_form_for_unique_targets(spark):
     source = spark.createDataFrame([(1, "x"), (3, "y"), (None, "w")], "k int, v string")
     assert _rows(upsert(target, source, ["k"], target_keys_unique=True)) == \
         _rows(upsert(target, source, ["k"]))
+
+
+def test_ledger_put_adds_or_updates_one_row(spark, scratch):
+    from strata.sources import watermark
+
+    path = f"{scratch}/ledger"
+    t1 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    t2 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    watermark.register(spark, path, ["a", "b"])
+    watermark.put(spark, path, "c", t1)
+    watermark.put(spark, path, "c", t2)
+    watermark.advance(spark, path, "zz", t2)
+    rows = {r.process: r.process_timestamp for r in watermark.read_ledger(spark, path).collect()}
+    assert set(rows) == {"a", "b", "c"}
+    assert rows["c"].astimezone(dt.timezone.utc) == t2
+    assert rows["a"].astimezone(dt.timezone.utc) == watermark.EPOCH
+    with pytest.raises(KeyError):
+        watermark.lookup(spark, path, "zz")
