@@ -56,3 +56,27 @@ def test_gender_counts_equal_the_direct_form(spark, ev, pr):
                              F.hour("event_time").alias("event_hour"), F.col("gender"))
               .agg(F.count("campaign_id").alias("count_events")))
     assert _sorted(got) == _sorted(direct)
+
+
+versions = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["k1", "k2", "k3"])),
+                              st.integers(0, 3), st.sampled_from(["a", "b", None])),
+                    max_size=14)
+
+
+@SETTINGS
+@given(rows=versions)
+def test_latest_per_key_equals_a_direct_pick(spark, rows):
+    from strata.operators.merge import latest_per_key
+
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    got = _sorted(latest_per_key(df, ["k"], ["t"]))
+    best = {}
+    for k, t, v in rows:
+        if k is None:
+            continue
+        # Greatest time, then greatest value with NULL lowest: the order of max(struct).
+        rank = (t, v is not None, v or "")
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, (k, t, v))
+    want = [r for _, r in best.values()] + [r for r in rows if r[0] is None]
+    assert got == sorted(want, key=lambda r: tuple((x is None, x) for x in r))
