@@ -47,17 +47,15 @@ def build_session(app_name: str = "strata", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for staged tables, streaming state and models.
 
-    Jobs cut long lineages and keep streaming state below it. It must be set on the
-    session (or the SparkContext) because a machine-local folder is not visible to
-    every executor.
+    This is what the session names in ``spark.checkpoint.dir``, or else a folder in its SQL
+    warehouse, which a cluster must share anyway. A machine-local folder would not be
+    visible to every executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return root.rstrip("/")
 
 
