@@ -92,14 +92,17 @@ def _sets(width: int):
     return sets
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` with the sizes of their full sets and the number of ``common`` shingles."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - common
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= similarity * union).select("a", "b").distinct())
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size("left").alias("a_n"), F.size("right").alias("b_n"),
+        F.size(F.array_intersect("left", "right")).alias("common")).distinct()
+
+
+def _similar(similarity: int) -> F.Column:
+    return 100 * F.col("common") >= similarity * (F.col("a_n") + F.col("b_n") - F.col("common"))
 
 
 def _size_class(size: F.Column) -> F.Column:
@@ -107,32 +110,29 @@ def _size_class(size: F.Column) -> F.Column:
 
 
 def _cross_pairs(members: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of a bucket that belong to separate groups and could be similar enough.
+    """Pairs that share a hub, belong to separate groups and could be similar enough.
 
-    ``members`` has ``bucket``, ``node``, ``n`` (its set's size), ``shared`` (how many of
-    these another candidate has), ``hub`` and the node's group ``label``. Similar sets have
-    similar sizes, and no more common shingles than either shares at all; this bounds the
-    sizes that a partner can have. Sizes are compared by classes about 2 % wide.
+    ``members`` has ``hub``, its group ``main``, ``node`` and its group ``label``, ``n`` (its
+    set's size), ``shared`` (how many of these any other candidate has) and ``common`` (how
+    many the hub has). Two sets share at most what both share with the hub, and what both
+    share with anything but the hub. Sizes are matched by classes about 2 % wide.
     """
-    contested = (members.groupBy("bucket")
-                 .agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                      F.max(F.when(F.col("node") == F.col("hub"), F.col("label"))).alias("main"))
-                 .where("low < high").select("bucket", "main"))
-    need = (100 + similarity) / similarity
-    able = (members.where(F.col("shared") * 100 >= F.col("n") * similarity)
-            .join(contested, "bucket"))
+    others = members.select(
+        "hub", F.col("node").alias("b"), F.col("label").alias("b_label"), F.col("n").alias("b_n"),
+        F.col("common").alias("b_common"), (F.col("shared") - F.col("common")).alias("b_rest"),
+        _size_class(F.col("n")).alias("size_class"))
     smallest = F.col("n") * similarity / 100
-    largest = F.least(F.col("n") * 100 / similarity, F.col("shared") * need - F.col("n"))
-    outside = (able.where(F.col("label") != F.col("main"))
-               .withColumn("largest", largest + 1e-6).where(F.col("largest") >= smallest)
-               .select("bucket", F.col("node").alias("a"), F.col("label").alias("a_label"),
-                       F.col("n").alias("a_n"), F.col("shared").alias("a_shared"),
-                       F.explode(F.sequence(_size_class(smallest) - 1,
-                                            _size_class(F.col("largest")))).alias("size_class")))
-    others = able.select("bucket", F.col("node").alias("b"), F.col("label").alias("b_label"),
-                         "n", "shared", _size_class(F.col("n")).alias("size_class"))
-    fits = F.least("shared", "a_shared") * need >= F.col("n") + F.col("a_n") - 1e-6
-    return (outside.join(others, ["bucket", "size_class"])
+    largest = F.least(F.col("n") * 100 / similarity,
+                      F.col("shared") * (100 + similarity) / similarity - F.col("n")) + 1e-6
+    outside = (members.where((F.col("label") != F.col("main")) & (largest >= smallest))
+               .select("hub", F.col("node").alias("a"), F.col("label").alias("a_label"),
+                       F.col("n").alias("a_n"), F.col("common").alias("a_common"),
+                       (F.col("shared") - F.col("common")).alias("a_rest"),
+                       F.explode(F.sequence(_size_class(smallest) - 1, _size_class(largest)))
+                       .alias("size_class")))
+    most = F.least("a_common", "b_common") + F.least("a_rest", "b_rest")
+    fits = (100 + similarity) * most >= similarity * (F.col("a_n") + F.col("b_n"))
+    return (outside.join(others, ["hub", "size_class"])
             .where((F.col("a_label") != F.col("b_label")) & fits)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -154,23 +154,22 @@ def _groups(nodes: DataFrame, texts: DataFrame, width: int, similarity: int) ->
            .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
            .where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("own")))
     members, _ = stage(members.join(own, "node", "left").select(
-        "bucket", "node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")),
+        "bucket", "node", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"), "n"),
         "buckets")
     hubs = members.groupBy("bucket").agg(
-        F.min(F.struct((-F.col("shared") / F.col("n")).alias("rank"), "node", "n")).alias("hub"))
-    members, _ = stage(members.join(hubs, "bucket").select(
-        "bucket", "node", "n", "shared", F.col("hub.node").alias("hub"),
-        F.col("hub.n").alias("hub_n")), "buckets")
-
-    alike = (100 * F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n"))
-    spokes = (members.where((F.col("node") != F.col("hub")) & alike)
-              .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
-    labels = connected_components(_confirmed(spokes, sets, similarity))
-
-    labelled, _ = stage(members.join(labels, "node", "left").withColumn(
-        "label", F.coalesce("label", "node")), "buckets")
-    bridges = _confirmed(_cross_pairs(labelled, similarity), sets, similarity)
-    label_of = labelled.select("node", "label").distinct()
+        F.min(F.struct((-F.col("shared") / F.col("n")).alias("rank"), "node")).alias("hub"))
+    spokes = (members.join(hubs, "bucket").where(F.col("node") != F.col("hub.node"))
+              .select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct())
+    shared = members.select(F.col("node").alias("b"), "shared").distinct()
+    spokes, _ = stage(_compared(spokes, sets).join(shared, "b"), "spokes")
+    labels = connected_components(spokes.where(_similar(similarity)).select("a", "b"))
+
+    label_of, _ = stage(members.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")), "labels")
+    around = (spokes.join(label_of.toDF("a", "main"), "a").join(label_of.toDF("b", "label"), "b")
+              .select(F.col("a").alias("hub"), "main", F.col("b").alias("node"), "label",
+                      F.col("b_n").alias("n"), "shared", "common"))
+    bridges = _compared(_cross_pairs(around, similarity), sets).where(_similar(similarity))
     ends = (bridges.join(label_of.toDF("a", "a_label"), "a")
             .join(label_of.toDF("b", "b_label"), "b")
             .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
