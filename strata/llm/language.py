@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.batches import small_batches
 from strata.llm.shingles import WordHasher, text_chunks
 
 #: Labelled documents that training takes of each language, chosen by a hash of their text.
@@ -28,7 +29,7 @@ NGRAMS = (2, 3, 4)
 TABLE_BITS = 16
 LEXICON = 20_000
 #: Words whose posteriors are computed together; a longer document has its own turn.
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 500_000
 
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalpha())
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -233,7 +234,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(_SEPARATORS)
-        for batch in batches:
+        for batch in small_batches(batches, 2000):
             shares, scores, begins = [], [], [np.zeros(1, dtype=np.int64)]
 
             def finish() -> None:

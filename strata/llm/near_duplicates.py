@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.batches import small_batches
 from strata.llm.components import connected_components
 from strata.llm.shingles import WordHasher, mix64, shingle_sets
 from strata.operators.sinks import stage
@@ -58,7 +59,7 @@ def _signed(width: int):
         hasher, ring = WordHasher(), _ring()
         bands = mix64(np.arange(1, BANDS + 1, dtype=np.uint64))
         places = mix64(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, names, buckets = [], [], []
             for shingles in shingle_sets(batch["text"], width, hasher):
                 sizes.append(len(shingles))
@@ -82,12 +83,10 @@ def _sets(width: int):
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                found = [s.view(np.int64) for s in shingle_sets(part["text"], width, hasher)]
-                yield pa.RecordBatch.from_arrays(
-                    [part["node"], pa.array(found, pa.list_(pa.int64()))], schema=schema)
+        for batch in small_batches(batches):
+            found = [s.view(np.int64) for s in shingle_sets(batch["text"], width, hasher)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], pa.array(found, pa.list_(pa.int64()))], schema=schema)
 
     return sets
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from strata.llm.batches import small_batches
 from strata.operators.sinks import stage
 
 CAPACITY = 1024
@@ -216,7 +217,7 @@ def _cut(vocabulary: bytes, capacity: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = _encoder(vocabulary), Counter()
         task = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text")),
                                     strict=True):
