@@ -29,7 +29,7 @@ def customer_features(drivers: DataFrame, loans: DataFrame) -> DataFrame:
 
 def fit(features: DataFrame, k: int = 4, seed: int = 7,
         model_path: str | None = None) -> PipelineModel:
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="skip"),
+    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="error"),
               StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
               KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")]
     model = Pipeline(stages=stages).fit(features)

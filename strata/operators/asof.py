@@ -33,7 +33,10 @@ def latest_at_or_before(left: DataFrame, right: DataFrame, keys: Sequence[str],
     probes = (left.where(usable)
               .withColumns({"__t": F.unix_micros(F.col(left_time).cast("timestamp")),
                             "__side": F.lit(1), "__r": F.lit(None).cast("long")}))
-    marks = (right.where(F.col(right_time).isNotNull())
+    known = F.col(right_time).isNotNull()
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    marks = (right.where(known)
              .select(*keys, F.unix_micros(F.col(right_time).cast("timestamp")).alias("__t"))
              .withColumns({"__side": F.lit(0), "__r": F.col("__t")}))
     both = (probes.unionByName(marks, allowMissingColumns=True)

@@ -17,7 +17,12 @@ MIN_PHONE_DIGITS = 7
 
 
 def customer_history(customers: DataFrame) -> DataFrame:
-    """One row per version of each customer's tracked attributes (slowly changing, type 2).
+    """The versions of each customer as validity intervals (slowly changing, type 2)."""
+    return customer_versions(customers).select(*HISTORY_COLUMNS)
+
+
+def customer_versions(customers: DataFrame) -> DataFrame:
+    """One row per version of each customer's tracked attributes, with its number.
 
     Rows are ordered per customer by (file time, file name); a version starts at a
     row whose attributes differ from the previous row's (NULL equals NULL). The
@@ -44,17 +49,16 @@ def customer_history(customers: DataFrame) -> DataFrame:
                                 F.col("valid_from").alias("valid_to"))
     return (versions.join(following, ["customerId", "__version"], "left")
             .withColumn("is_current", F.col("valid_to").isNull())
-            .select(*HISTORY_COLUMNS))
+            .select(*HISTORY_COLUMNS, F.col("__version").alias("version")))
 
 
-def attribute_changes(history: DataFrame) -> DataFrame:
+def attribute_changes(versions: DataFrame) -> DataFrame:
     """Per customer and tracked attribute: how many times the value changed between
-    consecutive versions of the history (NULL to a value and back count as changes)."""
-    following = history.select(
-        F.col("customerId").alias("__next_id"), F.col("valid_from").alias("__next_from"),
+    consecutive versions (NULL to a value and back count as changes)."""
+    following = versions.select(
+        "customerId", (F.col("version") - 1).alias("version"),
         *[F.col(c).alias(f"__next_{c}") for c in TRACKED])
-    pairs = history.join(following, (F.col("customerId") == F.col("__next_id"))
-                         & (F.col("valid_to") == F.col("__next_from")))
+    pairs = versions.join(following, ["customerId", "version"])
     changes = F.explode(F.array(*[
         F.struct(F.lit(c).alias("attribute"),
                  (~F.col(c).eqNullSafe(F.col(f"__next_{c}"))).cast("int").alias("changed"))

@@ -446,4 +446,5 @@ def item_similarity(ratings: DataFrame, min_common: int = MIN_COMMON_RATERS) ->
                             sizes=(est["m"] or 0, est["u"] or 0))
     return (stats.select(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"),
                     F.col("common").alias("common_users"),
-                    (F.col("dot") / (F.sqrt("sq_a") * F.sqrt("sq_b"))).alias("similarity")))
+                    F.least(F.lit(1.0), F.col("dot") / (F.sqrt("sq_a") * F.sqrt("sq_b")))
+                    .alias("similarity")))

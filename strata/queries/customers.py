@@ -25,5 +25,5 @@ def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_attribute_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    history = plan.customer_history(landing_table(spark, base_dir, "bank_customers"))
-    return plan.attribute_changes(history)
+    versions = plan.customer_versions(landing_table(spark, base_dir, "bank_customers"))
+    return plan.attribute_changes(versions)

@@ -12,18 +12,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import sinks
 from strata.plans import loan_audits as audits
 from strata.plans import loans as plan
 from strata.session import configure, scratch_path
 from strata.sources.tables import landing_table
+from strata.sources.watermark import EPOCH
 
 UTC = dt.timezone.utc
 
-# The schedule the registered queries replay: the ledger is seeded at SEED (files
-# modified at or before it are never loaded), then one run per quarter end.
-SEED = dt.datetime(2024, 1, 15, tzinfo=UTC)
+# The schedule the queries replay: one run per quarter end, and one more for files that
+# arrived since. The ledger starts at the epoch, so that every delivered file is loaded.
 BATCH_TIMES = (
     dt.datetime(2024, 4, 1, tzinfo=UTC),
     dt.datetime(2024, 7, 1, tzinfo=UTC),
@@ -39,13 +40,23 @@ def deliveries(spark: SparkSession, base_dir: str) -> dict[str, plan.Delivery]:
                                  landing_table(spark, base_dir, plan.LOANS))
 
 
+def later_batch(spark: SparkSession, base_dir: str, last: dt.datetime) -> list[dt.datetime]:
+    """A batch time that covers all files newer than ``last``, if there are any."""
+    newest = max((landing_table(spark, base_dir, name)
+                  .agg(F.unix_micros(F.max(F.col("file_time").cast("timestamp")))).first()[0] or 0)
+                 for name in plan.SOURCES)
+    time = EPOCH + dt.timedelta(microseconds=newest)
+    return [time] if time > last else []
+
+
 def run_scheduled(spark: SparkSession, base_dir: str, root: str | None = None,
-                  batch_times=BATCH_TIMES, seed: dt.datetime = SEED,
+                  batch_times=BATCH_TIMES, seed: dt.datetime = EPOCH,
                   additive_summary: bool = False) -> plan.LoanTables:
     """Replay the batch schedule over the landing tables into a new table root."""
     configure(spark)
     tables = plan.LoanTables(root or scratch_path(spark, "loans"))
-    plan.run_schedule(spark, tables, deliveries(spark, base_dir), batch_times, seed,
+    plan.run_schedule(spark, tables, deliveries(spark, base_dir),
+                      [*batch_times, *later_batch(spark, base_dir, batch_times[-1])], seed,
                       additive_summary)
     return tables
 
@@ -76,7 +87,7 @@ def loan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_summary_additive_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary after two runs whose summaries are merged additively into the stored one."""
-    tables = run_scheduled(spark, base_dir, batch_times=BATCH_TIMES[:2], additive_summary=True)
+    tables = run_scheduled(spark, base_dir, batch_times=(BATCH_TIMES[0], BATCH_TIMES[-1]), additive_summary=True)
     return _read(spark, tables.summary)
 
 
@@ -121,7 +132,9 @@ def loan_rows_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     tables = plan.LoanTables(scratch_path(spark, "loans-quarantine"))
     accepted, rejected = audits.split_quarantine(landing_table(spark, base_dir, plan.LOANS))
-    sinks.overwrite(accepted, tables.loans)
+    bronze = plan.loans_batch(accepted.withColumnRenamed("source_file", "inputFile"),
+                              dt.datetime.now(UTC))
+    plan.append_batch(bronze, tables.loans)
     sinks.overwrite(rejected, tables.quarantine)
     return _read(spark, tables.quarantine)
 

@@ -27,7 +27,7 @@ versions AS (
 SELECT customerId, firstName, lastName, phone, email, gender, address, is_active, source_file,
        file_time AS valid_from,
        lead(file_time) OVER v AS valid_to,
-       lead(file_time) OVER v IS NULL AS is_current
+       lead(file_time) OVER v IS NULL AS is_current, row_number() OVER v AS version
 FROM versions
 WINDOW v AS (PARTITION BY customerId
              ORDER BY file_time, source_file, firstName NULLS FIRST, lastName NULLS FIRST,
@@ -35,19 +35,19 @@ WINDOW v AS (PARTITION BY customerId
                       address NULLS FIRST, is_active NULLS FIRST)
 ),
 changes AS (
-    SELECT h.customerId, 'firstName' AS attribute, h.firstName IS DISTINCT FROM n.firstName AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.valid_from = h.valid_to
+    SELECT h.customerId, 'firstName' AS attribute, h.firstName IS DISTINCT FROM n.firstName AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.version = h.version + 1
     UNION ALL
-    SELECT h.customerId, 'lastName' AS attribute, h.lastName IS DISTINCT FROM n.lastName AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.valid_from = h.valid_to
+    SELECT h.customerId, 'lastName' AS attribute, h.lastName IS DISTINCT FROM n.lastName AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.version = h.version + 1
     UNION ALL
-    SELECT h.customerId, 'phone' AS attribute, h.phone IS DISTINCT FROM n.phone AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.valid_from = h.valid_to
+    SELECT h.customerId, 'phone' AS attribute, h.phone IS DISTINCT FROM n.phone AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.version = h.version + 1
     UNION ALL
-    SELECT h.customerId, 'email' AS attribute, h.email IS DISTINCT FROM n.email AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.valid_from = h.valid_to
+    SELECT h.customerId, 'email' AS attribute, h.email IS DISTINCT FROM n.email AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.version = h.version + 1
     UNION ALL
-    SELECT h.customerId, 'gender' AS attribute, h.gender IS DISTINCT FROM n.gender AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.valid_from = h.valid_to
+    SELECT h.customerId, 'gender' AS attribute, h.gender IS DISTINCT FROM n.gender AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.version = h.version + 1
     UNION ALL
-    SELECT h.customerId, 'address' AS attribute, h.address IS DISTINCT FROM n.address AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.valid_from = h.valid_to
+    SELECT h.customerId, 'address' AS attribute, h.address IS DISTINCT FROM n.address AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.version = h.version + 1
     UNION ALL
-    SELECT h.customerId, 'is_active' AS attribute, h.is_active IS DISTINCT FROM n.is_active AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.valid_from = h.valid_to
+    SELECT h.customerId, 'is_active' AS attribute, h.is_active IS DISTINCT FROM n.is_active AS changed FROM h JOIN h n ON n.customerId = h.customerId AND n.version = h.version + 1
 )
 SELECT customerId, attribute, sum(CAST(changed AS BIGINT)) AS changes
 FROM changes

@@ -1,4 +1,4 @@
--- Schedule replayed: ledger seeded at 2024-01-15, runs at 2024-04-01, 2024-07-01, 2024-10-01
+-- Schedule replayed: ledger seeded at the epoch, runs at 2024-04-01, 2024-07-01, 2024-10-01
 -- and 2025-01-01; a row's batch is the first run at or after its file time.
 WITH loans_silver AS (
     SELECT CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END AS date,
@@ -13,7 +13,7 @@ WITH loans_silver AS (
                 WHEN file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN TIMESTAMP '2025-01-01 00:00:00'
            END AS process_ts
     FROM loan_txns
-    WHERE file_time > TIMESTAMPTZ '2024-01-15 00:00:00+00' AND file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
+    WHERE file_time > TIMESTAMPTZ '1970-01-01 00:00:00+00' AND file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
 ),
 drivers_silver_filled AS (
     SELECT date, customerId AS customer_id,
@@ -33,7 +33,7 @@ drivers_silver_filled AS (
                 WHEN file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN TIMESTAMP '2025-01-01 00:00:00'
            END AS process_ts
     FROM risk_drivers
-    WHERE file_time > TIMESTAMPTZ '2024-01-15 00:00:00+00' AND file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
+    WHERE file_time > TIMESTAMPTZ '1970-01-01 00:00:00+00' AND file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
 ),
 drivers_silver_ranked AS (
     SELECT *, row_number() OVER (
@@ -60,7 +60,7 @@ customers_bronze_window AS (
                 WHEN file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN TIMESTAMP '2025-01-01 00:00:00'
            END AS process_ts
     FROM bank_customers
-    WHERE file_time > TIMESTAMPTZ '2024-01-15 00:00:00+00' AND file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+    WHERE file_time > TIMESTAMPTZ '1970-01-01 00:00:00+00' AND file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
 ),
 customers_bronze_ranked AS (
     SELECT *, row_number() OVER (

@@ -1,5 +1,5 @@
--- Stored summary A after the run at 2024-04-01, new summary B after the run at 2024-07-01
--- (ledger seeded at 2024-01-15); B is added into A: matched groups add every measure.
+-- Stored summary A after the run at 2024-04-01, new summary B after the run at 2025-01-01
+-- (ledger seeded at the epoch); B is added into A: matched groups add every measure.
 WITH loans_a AS (
     SELECT CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END AS date,
            customerId AS customer_id, paymentPeriod AS payment_period, loanAmount AS loan_amount,
@@ -10,7 +10,7 @@ WITH loans_a AS (
                 WHEN file_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00' THEN TIMESTAMP '2024-04-01 00:00:00'
            END AS process_ts
     FROM loan_txns
-    WHERE file_time > TIMESTAMPTZ '2024-01-15 00:00:00+00' AND file_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00')
+    WHERE file_time > TIMESTAMPTZ '1970-01-01 00:00:00+00' AND file_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00')
 ),
 drivers_a_filled AS (
     SELECT date, customerId AS customer_id,
@@ -27,7 +27,7 @@ drivers_a_filled AS (
                 WHEN file_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00' THEN TIMESTAMP '2024-04-01 00:00:00'
            END AS process_ts
     FROM risk_drivers
-    WHERE file_time > TIMESTAMPTZ '2024-01-15 00:00:00+00' AND file_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00')
+    WHERE file_time > TIMESTAMPTZ '1970-01-01 00:00:00+00' AND file_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00')
 ),
 drivers_a_ranked AS (
     SELECT *, row_number() OVER (
@@ -68,10 +68,10 @@ loans_b AS (
     FROM (SELECT *,
            CASE
                 WHEN file_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00' THEN TIMESTAMP '2024-04-01 00:00:00'
-                WHEN file_time <= TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN TIMESTAMP '2024-07-01 00:00:00'
+                WHEN file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN TIMESTAMP '2025-01-01 00:00:00'
            END AS process_ts
     FROM loan_txns
-    WHERE file_time > TIMESTAMPTZ '2024-01-15 00:00:00+00' AND file_time <= TIMESTAMPTZ '2024-07-01 00:00:00+00')
+    WHERE file_time > TIMESTAMPTZ '1970-01-01 00:00:00+00' AND file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
 ),
 drivers_b_filled AS (
     SELECT date, customerId AS customer_id,
@@ -86,10 +86,10 @@ drivers_b_filled AS (
     FROM (SELECT *,
            CASE
                 WHEN file_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00' THEN TIMESTAMP '2024-04-01 00:00:00'
-                WHEN file_time <= TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN TIMESTAMP '2024-07-01 00:00:00'
+                WHEN file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN TIMESTAMP '2025-01-01 00:00:00'
            END AS process_ts
     FROM risk_drivers
-    WHERE file_time > TIMESTAMPTZ '2024-01-15 00:00:00+00' AND file_time <= TIMESTAMPTZ '2024-07-01 00:00:00+00')
+    WHERE file_time > TIMESTAMPTZ '1970-01-01 00:00:00+00' AND file_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
 ),
 drivers_b_ranked AS (
     SELECT *, row_number() OVER (

@@ -36,10 +36,16 @@ def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return sinks.read_table_or_empty(spark, path, LEDGER_SCHEMA, fmt)
 
 
+def _micros(t: dt.datetime) -> int:
+    """Microseconds since the epoch; unlike local times, these have no repeated hour."""
+    return (t.astimezone(dt.timezone.utc) - EPOCH) // dt.timedelta(microseconds=1)
+
+
 def _frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """The ledger rows as literals (JVM side; a ledger holds a handful of rows)."""
-    frames = [spark.range(1).select(F.lit(p).cast("string").alias("process"),
-                                    F.lit(t).cast("timestamp").alias("process_timestamp"))
+    frames = [spark.range(1).select(
+        F.lit(p).cast("string").alias("process"),
+        F.timestamp_micros(F.lit(t).cast("long")).alias("process_timestamp"))
               for p, t in rows]
     if not frames:
         return sinks.empty_frame(spark, LEDGER_SCHEMA)
@@ -55,7 +61,8 @@ def _write(spark: SparkSession, path: str, rows: list[tuple], fmt: str) -> None:
 
 def _rows(spark: SparkSession, path: str, fmt: str) -> list[tuple]:
     # The ledger holds one row per source, so it is read into the Spark driver whole.
-    return [tuple(r) for r in read_ledger(spark, path, fmt).collect()]
+    return [tuple(r) for r in read_ledger(spark, path, fmt).select(
+        "process", F.unix_micros("process_timestamp")).collect()]
 
 
 def register(spark: SparkSession, path: str, names: Sequence[str], seed: dt.datetime = EPOCH,
@@ -69,7 +76,7 @@ def register(spark: SparkSession, path: str, names: Sequence[str], seed: dt.date
         exists = sinks.table_exists(spark, path, fmt)
         rows = _rows(spark, path, fmt) if exists else []
         known = {r[0] for r in rows}
-        new_rows = [(n, seed) for n in dict.fromkeys(names) if n not in known]
+        new_rows = [(n, _micros(seed)) for n in dict.fromkeys(names) if n not in known]
         if new_rows or not exists:
             _write(spark, path, rows + new_rows, fmt)
     return read_ledger(spark, path, fmt)
@@ -97,7 +104,7 @@ def advance(spark: SparkSession, path: str, name: str, ts: dt.datetime,
     """Set every row of ``name`` to ``ts``; an unknown name changes nothing."""
     with _LEDGER_LOCK:
         rows = _rows(spark, path, fmt)
-        _write(spark, path, [(p, ts if p == name else t) for p, t in rows], fmt)
+        _write(spark, path, [(p, _micros(ts) if p == name else t) for p, t in rows], fmt)
 
 
 def put(spark: SparkSession, path: str, name: str, ts: dt.datetime,
@@ -105,9 +112,9 @@ def put(spark: SparkSession, path: str, name: str, ts: dt.datetime,
     """Set the watermark of ``name`` to ``ts``, adding its row (and the ledger) if missing."""
     with _LEDGER_LOCK:
         rows = _rows(spark, path, fmt) if sinks.table_exists(spark, path, fmt) else []
-        updated = [(p, ts if p == name else t) for p, t in rows]
+        updated = [(p, _micros(ts) if p == name else t) for p, t in rows]
         if all(p != name for p, _ in rows):
-            updated.append((name, ts))
+            updated.append((name, _micros(ts)))
         _write(spark, path, updated, fmt)
 
 
