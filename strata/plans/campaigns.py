@@ -153,10 +153,15 @@ def campaign_daily_reach(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users")))
 
 
-def campaign_reach_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per campaign and UTC day."""
+#: A sketch has at most 2^14 registers (1 % typical error) and far fewer for small groups.
+SKETCH_BITS = 14
+
+
+def campaign_reach_approx(events: DataFrame) -> DataFrame:
+    """Estimated distinct users per campaign and UTC day; 0 where no user is known."""
     return (events.groupBy("campaign_id", utc_date("event_time").alias("event_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))),
+                            F.lit(0)).cast("double").alias("est_users")))
 
 
 def top_stores_per_campaign(events: DataFrame, stores: DataFrame, k: int = 3) -> DataFrame:

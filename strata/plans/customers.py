@@ -81,21 +81,20 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def identity_clusters(customers: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """Connected components of customer ids linked by a shared e-mail or phone.
 
     Minimum-label propagation over the id-key graph: each round gives every key the
     smallest label of its ids, every id the smallest label of its keys, and then the
     label of its label (pointer jumping, which shortens long chains geometrically).
     Labels are staged each round, so the lineage stays short and a lost executor only
-    repeats one round. Stops when no label changes; fails rather than returning a
-    partial answer if ``max_rounds`` is reached.
+    repeats one round. Stops when no label changes.
     """
     links = cut_lineage(contact_keys(customers))
     labels = cut_lineage(customers.where(F.col("customerId").isNotNull())
                          .select("customerId").distinct()
                          .withColumn("label", F.col("customerId")))
-    for _ in range(max_rounds):
+    while True:
         key_label = (links.join(labels, "customerId")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         reached = (links.join(key_label, "key")
@@ -114,4 +113,3 @@ def identity_clusters(customers: DataFrame, max_rounds: int = 1000) -> DataFrame
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
             return (labels.join(sizes, "label")
                     .select("customerId", F.col("label").alias("cluster_id"), "cluster_size"))
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")

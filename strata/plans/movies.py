@@ -331,10 +331,15 @@ def user_activity_summary(ratings: DataFrame, tags: DataFrame) -> DataFrame:
                     F.greatest("r_last", "t_last").alias("last_day")))
 
 
-def distinct_raters_approx(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (1% relative standard error)."""
+#: A sketch has at most 2^14 registers (1 % typical error) and far fewer for small groups.
+SKETCH_BITS = 14
+
+
+def distinct_raters_approx(ratings: DataFrame) -> DataFrame:
+    """Estimated distinct raters per movie; 0 where no rater is known."""
     return (ratings.groupBy(F.col("movie_id").alias("movieId"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))),
+                            F.lit(0)).cast("double").alias("est_users")))
 
 
 def top_tags_approx(tags: DataFrame, support: float = 0.01) -> DataFrame:
@@ -442,6 +447,9 @@ def item_similarity(ratings: DataFrame, min_common: int = MIN_COMMON_RATERS) ->
     est = rated.agg(F.approx_count_distinct("movie_id").alias("m"),
                     F.approx_count_distinct("user_id").alias("u")).first()
     scores = rated.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("score"))
+    # A movie with fewer raters than a pair needs in common is in no pair.
+    enough = scores.groupBy("movie_id").count().where(F.col("count") >= min_common)
+    scores = scores.join(enough.select("movie_id"), "movie_id", "left_semi")
     stats = pair_statistics(scores, "user_id", "movie_id", "score", min_common=min_common,
                             sizes=(est["m"] or 0, est["u"] or 0))
     return (stats.select(F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"),
