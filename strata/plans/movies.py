@@ -428,6 +428,26 @@ def run_movie_job(spark: SparkSession, movies_path: str, ratings_path: str, tags
     return paths
 
 
+def user_retention_cohorts(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Users who began rating or tagging in one month, and how many are active later on.
+
+    A row per cohort month and number of months after it with an active user. Activity is
+    first reduced to distinct (user, month) rows, which a very active user can't inflate.
+    """
+    active = (ratings.select("user_id", "timestamp").union(tags.select("user_id", "timestamp"))
+              .where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+              .select("user_id", F.trunc("timestamp", "month").alias("month")).distinct())
+    cohorts = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    after = F.months_between("month", "cohort_month").cast("int")
+    counts = (active.join(cohorts, "user_id")
+              .groupBy("cohort_month", after.alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_after", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
 # --------------------------------------------------------------------------- similarity
 
 MIN_COMMON_RATERS = 20

@@ -128,6 +128,12 @@ def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.user_activity_summary(silver_ratings(spark, base_dir), silver_tags(spark, base_dir))
 
 
+def user_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return plan.user_retention_cohorts(silver_ratings(spark, base_dir),
+                                       silver_tags(spark, base_dir))
+
+
 def distinct_raters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return plan.distinct_raters_approx(silver_ratings(spark, base_dir))
