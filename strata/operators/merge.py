@@ -76,15 +76,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return kept.unionByName(replacing)
 
 
-def assert_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Fail like SQL MERGE when several source rows match one target row.
+def has_multiple_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> bool:
+    """True when several source rows match one target row, on which SQL MERGE fails.
 
-    Duplicate source keys that match no target row are inserted, so they pass.
+    Repeated source keys that match no target row are inserted, so they do not count.
     """
     dup = (source.where(~any_null(keys)).groupBy(*keys).count().where(F.col("count") > 1)
            .join(target.select(*keys).distinct(), list(keys), "left_semi"))
-    if not dup.isEmpty():
-        raise ValueError(f"several source rows match one target row on {list(keys)}")
+    return not dup.isEmpty()
 
 
 def additive_merge(target: DataFrame, source: DataFrame, keys: Sequence[str],

@@ -1,9 +1,8 @@
-"""Stored tables addressed by path: create, overwrite, append and replace-in-place.
+"""Stored tables addressed by path: create, overwrite, append and stage.
 
 Tables are plain Parquet (or another file format) folders, so they work on any
-shared file system without a metastore. Replacing a table that the new content
-is computed from first stages that content in the shared ``spark.checkpoint.dir``;
-Spark then allows the overwrite.
+shared file system without a metastore. Tables that must survive a stopped write, or are
+replaced by content computed from them, are kept by ``operators.commits`` instead.
 """
 
 from __future__ import annotations
@@ -14,14 +13,15 @@ from pyspark.sql.types import StructType
 from strata.session import scratch_path
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as the JVM's path object, with the file system that holds it."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when a table folder exists at ``path`` (a file-system check, no Spark job)."""
-    jvm_path, fs = _hadoop_path(spark, path)
+    jvm_path, fs = hadoop_path(spark, path)
     return bool(fs.exists(jvm_path))
 
 
@@ -34,14 +34,6 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: StructType,
-                        fmt: str = "parquet") -> DataFrame:
-    """The stored table read with ``schema``, or an empty DataFrame when it does not exist."""
-    if table_exists(spark, path, fmt):
-        return spark.read.schema(schema).format(fmt).load(path)
-    return empty_frame(spark, schema)
-
-
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet",
               partition_by: list[str] | None = None) -> None:
     """Create or fully replace the table at ``path`` with ``df``."""
@@ -72,26 +64,6 @@ def stage(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
     return spark.read.parquet(path), path
 
 
-def remove_staged(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``stage`` created in this run."""
-    jvm_path, fs = _hadoop_path(spark, path)
-    fs.delete(jvm_path, True)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and forget how it was computed."""
     return stage(df, "lineage")[0]
-
-
-def replace(df: DataFrame, path: str, fmt: str = "parquet",
-            partition_by: list[str] | None = None) -> None:
-    """Overwrite the table at ``path`` with content that may be computed from it.
-
-    The new content is staged in the shared checkpoint folder first, so the overwrite
-    reads the staged copy rather than the table it replaces; the staged copy is
-    removed once the table is written.
-    """
-    spark = df.sparkSession
-    staged, tmp = stage(df)
-    overwrite(staged, path, fmt, partition_by)
-    remove_staged(spark, tmp)

@@ -24,6 +24,7 @@ from strata.functions.time import utc_date, utc_hour
 from strata.operators import sinks
 from strata.operators.asof import latest_at_or_before
 from strata.operators.concurrency import run_concurrently
+from strata.operators.cooccurrence import pair_statistics
 from strata.sources.files import read_json_arrays, with_lineage
 
 HOURLY_KEYS = ("campaign_id", "event_date", "event_hour")
@@ -153,6 +154,28 @@ def campaign_daily_reach(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users")))
 
 
+def campaign_audience_overlap(events: DataFrame) -> DataFrame:
+    """Share of common users for each two campaigns that have any (Jaccard similarity).
+
+    Common users come from blocked matrix products, so a user who meets every campaign
+    does not emit every pair of them. These need numbers for campaigns, which are 64-bit
+    hashes of their ids.
+    """
+    audience = (events.where(F.col("user_id").isNotNull()).select("campaign_id", "user_id")
+                .distinct().withColumn("campaign", F.xxhash64("campaign_id")))
+    sizes = audience.groupBy("campaign", "campaign_id").agg(F.count(F.lit(1)).alias("users"))
+    a, b = (sizes.select(F.col("campaign").alias(f"item_{side}"),
+                         F.struct("campaign_id", "users").alias(side)) for side in "ab")
+    pairs = (pair_statistics(audience.withColumn("seen", F.lit(1)), "user_id", "campaign", "seen")
+             .join(a, "item_a").join(b, "item_b")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "common"))
+    return pairs.select(
+        F.col("a.campaign_id").alias("campaign_a"), F.col("b.campaign_id").alias("campaign_b"),
+        F.col("a.users").alias("users_a"), F.col("b.users").alias("users_b"),
+        F.col("common").alias("common_users"),
+        (F.col("common") / (F.col("a.users") + F.col("b.users") - F.col("common"))).alias("overlap"))
+
+
 #: A sketch has at most 2^14 registers (1 % typical error) and far fewer for small groups.
 SKETCH_BITS = 14
 

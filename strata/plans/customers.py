@@ -3,7 +3,7 @@ customer ids that belong to one person."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import unicode_trim
@@ -113,3 +113,22 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
             return (labels.join(sizes, "label")
                     .select("customerId", F.col("label").alias("cluster_id"), "cluster_size"))
+
+
+def golden_records(customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One master record per person, with the newest usable value of each attribute.
+
+    ``clusters`` maps every customer id to its person (see ``identity_clusters``). A value is
+    usable unless it is NULL, white space or "n/a". Of different values in equally new rows
+    the smallest counts. Both steps combine rows before they are shuffled.
+    """
+    def usable(name: str) -> Column:
+        return F.when(~F.lower(unicode_trim(name)).isin("", "n/a"), F.col(name))
+
+    delivered = customers.join(clusters, "customerId").groupBy(
+        F.col("cluster_id").alias("person_id"), "cluster_size", "file_time", "source_file").agg(
+        *[F.min(usable(c)).alias(c) for c in TRACKED])
+    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct("file_time", "source_file", c)))[c].alias(c)
+              for c in TRACKED]
+    return (delivered.groupBy("person_id", F.col("cluster_size").alias("customer_ids"))
+            .agg(F.max("file_time").cast("timestamp").alias("last_seen"), *newest))

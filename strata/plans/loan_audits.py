@@ -6,10 +6,17 @@ that they show what a load will see before it cleans anything.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import day_first_date
+from strata.functions.text import unicode_trim
+from strata.operators import commits
+from strata.operators.sinks import cut_lineage
+from strata.plans.loans import RISK_HEALTH_SCORE, LoanTables, run_summary
 
 DRIVER_MEASURES = ("monthly_salary", "health_score", "current_debt", "category")
 
@@ -118,3 +125,86 @@ def customer_loan_profile(loans: DataFrame, customers: DataFrame, drivers: DataF
     return (per_currency.join(status, "customer_id", "left").join(risk, "customer_id", "left")
             .select("customer_id", "currency_type", "loan_count", "total_loan_amount",
                     "first_loan_date", "last_loan_date", "active_status", "is_risk_customer"))
+
+
+def loan_repayment_calendar(loans: DataFrame) -> DataFrame:
+    """Principal and interest due per month and currency when every loan is repaid in equal
+    monthly instalments, the first one in the month after the loan.
+
+    Loans with an unreadable date, no amount, no period or a negative rate are left out.
+    What falls due is proportional to the amount lent, so loans of the same month, currency,
+    period and rate are added up before they are spread over their months.
+    """
+    month = F.trunc(day_first_date("date"), "month")
+    plans = (loans.select(month.alias("start"), "currencyType", F.col("paymentPeriod").alias("n"),
+                          (F.col("interest_rate") / 1200).alias("rate"), "loanAmount")
+             .where("start IS NOT NULL AND loanAmount > 0 AND n >= 1 AND rate >= 0")
+             .groupBy("start", "currencyType", "n", "rate")
+             .agg(F.count(F.lit(1)).alias("loans"), F.sum("loanAmount").alias("amount")))
+    due = plans.withColumn("i", F.explode(F.sequence(F.lit(1), F.col("n"))))
+    # With growth = ln(1 + rate), (1 + rate)^-k is exp(-k * growth). expm1 and log1p keep
+    # small rates exact.
+    growth = F.log1p("rate")
+    instalment = F.when(F.col("rate") == 0, F.col("amount") / F.col("n")).otherwise(
+        F.col("amount") * F.col("rate") / -F.expm1(-F.col("n") * growth))
+    interest_share = -F.expm1((F.col("i") - 1 - F.col("n")) * growth)
+    return (due.groupBy(F.add_months("start", F.col("i")).alias("month"), "currencyType")
+            .agg(F.sum("loans").alias("instalments"),
+                 F.sum(instalment * (1 - interest_share)).alias("principal_due"),
+                 F.sum(instalment * interest_share).alias("interest_due")))
+
+
+def loan_risk_migration(loans: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Loans per currency by the borrower's risk on the loan date and the latest known risk.
+
+    A borrower's risk on a day is that of their newest driver row dated then or earlier, and
+    NULL without one. Both sides are first reduced to one row per customer and date (loans
+    also by currency), so a window holds at most a customer's days, however many rows they have.
+    """
+    lent = (loans.select("customerId", day_first_date("date").alias("day"), "currencyType",
+                         "loanAmount")
+            .where(F.col("day").isNotNull()).groupBy("customerId", "day", "currencyType")
+            .agg(F.count(F.lit(1)).alias("loans"), F.sum("loanAmount").alias("amount")))
+    risky = F.coalesce(F.col("health_score") < RISK_HEALTH_SCORE, F.lit(False))
+    known = (drivers.select("customerId", day_first_date("date").alias("day"),
+                            F.struct("file_time", "source_file", risky.alias("risky")).alias("last"))
+             .where(F.col("day").isNotNull() & F.col("customerId").isNotNull())
+             .groupBy("customerId", "day").agg(F.max("last").alias("last"))
+             .select("customerId", "day", F.when(F.col("last.risky"), "True").otherwise("False")
+                     .alias("risk")))
+    days = Window.partitionBy("customerId").orderBy("day")
+    latest = F.last("risk", ignorenulls=True)
+    return (lent.unionByName(known, allowMissingColumns=True)
+            .select("currencyType", "loans", "amount",
+                    latest.over(days).alias("risk_at_loan"),
+                    latest.over(days.rowsBetween(Window.unboundedPreceding,
+                                                 Window.unboundedFollowing)).alias("risk_now"))
+            .where(F.col("loans").isNotNull())
+            .groupBy("currencyType", "risk_at_loan", "risk_now")
+            .agg(F.sum("loans").alias("loans"), F.sum("amount").alias("total_amount")))
+
+
+def erase_customers(spark: SparkSession, tables: LoanTables, customers: Sequence[str]) -> DataFrame:
+    """Remove customers from every stored table of the loan job; count what each table lost.
+
+    Ids are compared without surrounding white space and case. Each table keeps its mark of
+    the newest batch, and the watermarks stay, so later runs do not bring the rows back.
+    """
+    wanted = (spark.createDataFrame([(c,) for c in customers], "customer_id string")
+              .select(F.upper(unicode_trim("customer_id")).alias("customer_id")).distinct())
+    removed = []
+    for path in (tables.customers, tables.drivers, tables.loans, tables.customers_silver,
+                 tables.drivers_silver, tables.loans_silver, tables.features):
+        rows = commits.read(spark, path, tables.fmt)
+        column = next(c for c in ("customerId", "customer_id") if c in rows.columns)
+        owner = F.upper(unicode_trim(rows[column]))
+        found = (rows.select(owner.alias("customer_id")).join(wanted, "customer_id", "left_semi")
+                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows_removed")))
+        removed.append(cut_lineage(
+            wanted.join(found, "customer_id", "left")
+            .select("customer_id", F.lit(path.rsplit("/", 1)[-1]).alias("table_name"),
+                    F.coalesce("rows_removed", F.lit(0)).cast("long").alias("rows_removed"))))
+        kept = rows.join(wanted, owner == wanted["customer_id"], "left_anti")
+        commits.replace(kept, path, commits.newest(spark, path).marks, tables.fmt)
+    run_summary(spark, tables)
+    return reduce(DataFrame.unionByName, removed)

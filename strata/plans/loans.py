@@ -10,17 +10,18 @@ Layout (all tables below one root, any file format Spark writes):
 * control ``tbl_watermark``, the ledger of the last loaded batch per source.
 
 A batch run at time ``T`` reads the delivery files modified in ``(watermark, T]``,
-writes them, and only then advances the source's watermark to ``T``. If a run stops
-between its write and the watermark update, the next run starts from the newest
-``process_ts`` already in the target, so no file is loaded twice. Silver stages take
-every bronze batch newer than silver's own newest ``process_ts``, oldest first in
-effect, so skipping a silver run loses nothing.
+writes them, and only then advances the source's watermark to ``T``. A run may stop at any
+point: every write counts as a whole or not at all (``operators.commits``), and each table
+carries the time of the newest batch it holds. The next run starts from there, so no file is
+lost or loaded twice, and a stopped batch is loaded again under its own batch time. Silver
+stages take every bronze batch newer than their own, and features and summary are only
+rewritten when something they are built from has changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.parsing import day_first_date
-from strata.operators import sinks
+from strata.operators import commits
 from strata.operators.concurrency import run_concurrently
-from strata.operators.merge import additive_merge, assert_single_match, latest_per_key, upsert
+from strata.operators.merge import additive_merge, latest_per_key, upsert
+from strata.operators.sinks import empty_frame
 from strata.sources import watermark
 from strata.sources.files import read_csv_incremental
 from strata.sources.schemas import CUSTOMER_SCHEMA, LOAN_SCHEMA, RISK_DRIVER_SCHEMA
@@ -39,16 +41,10 @@ CUSTOMERS = "bank_customers"
 DRIVERS = "risk_drivers"
 LOANS = "loan_txns"
 SOURCES = (CUSTOMERS, DRIVERS, LOANS)
-# Ledger row of the feature table: the newest silver batch it includes.
-FEATURES = "feature_loan_trx"
 
 # Silver defaults for missing risk-driver values (NULL and NaN alike).
 DRIVER_DEFAULTS = {"monthly_salary": 1500, "health_score": 100, "current_debt": 0.0,
                    "category": "OTHERS"}
-# Append-only tables are partitioned by batch time: a silver run then lists and reads
-# only the batches it has not processed, and the newest batch is a partition value.
-BATCH_PARTITION = ["process_ts"]
-
 # A filled health score below this marks a risky customer.
 RISK_HEALTH_SCORE = 100
 
@@ -176,24 +172,10 @@ def _batch_ts(ts: dt.datetime) -> Column:
     return F.lit(ts).cast("timestamp")
 
 
-def newest_batch(spark: SparkSession, path: str, fmt: str) -> dt.datetime | None:
-    """The greatest ``process_ts`` stored at ``path`` (None if the table is missing or empty)."""
-    if not sinks.table_exists(spark, path, fmt):
-        return None
-    return sinks.read_table(spark, path, fmt).agg(F.max("process_ts")).first()[0]
-
-
-def _later(a: dt.datetime | None, b: dt.datetime | None) -> dt.datetime | None:
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(_aware(a), _aware(b))
-
-
-def _aware(t: dt.datetime) -> dt.datetime:
-    # Spark returns naive datetimes in the Python process's local zone.
-    return t if t.tzinfo is not None else t.astimezone()
+def newest_batch(spark: SparkSession, path: str) -> int | None:
+    """Time of the newest batch stored at ``path``, in microseconds (None without a table)."""
+    last = commits.newest(spark, path)
+    return last.marks[0] if last else None
 
 
 def start_point(spark: SparkSession, tables: LoanTables, source: str, target: str) -> dt.datetime:
@@ -205,9 +187,11 @@ def start_point(spark: SparkSession, tables: LoanTables, source: str, target: st
     files of that batch are not read again whatever this run finds.
     """
     mark = watermark.lookup(spark, tables.ledger, source, tables.fmt)
-    start = _later(mark, newest_batch(spark, target, tables.fmt))
-    if start is not None and (mark is None or _aware(start) > _aware(mark)):
-        watermark.advance(spark, tables.ledger, source, start, tables.fmt)
+    stored = newest_batch(spark, target)
+    if stored is None or (mark is not None and watermark.to_micros(mark) >= stored):
+        return mark
+    start = watermark.from_micros(stored)
+    watermark.advance(spark, tables.ledger, source, start, tables.fmt)
     return start
 
 
@@ -238,63 +222,72 @@ def loans_batch(batch: DataFrame, batch_ts: dt.datetime) -> DataFrame:
             .withColumn("process_ts", _batch_ts(batch_ts)))
 
 
+def _load(spark: SparkSession, tables: LoanTables, delivery: Delivery, target: str,
+          batch_ts: dt.datetime, store: Callable[[DataFrame, dt.datetime], None]) -> bool:
+    """Store the new files of one source; True if rows were found.
+
+    A batch whose write was stopped is stored first, under the batch time it had.
+    """
+    start = start_point(spark, tables, delivery.name, target)
+    stopped = {watermark.from_micros(c.marks[0])
+               for c in commits.history(spark, target) if not c.complete}
+    found = False
+    for time in [*sorted(t for t in stopped if (start is None or t > start) and t < batch_ts),
+                 batch_ts]:
+        batch = delivery.read(spark, start, time)
+        if not batch.isEmpty():
+            store(batch, time)
+            watermark.advance(spark, tables.ledger, delivery.name, time, tables.fmt)
+            start, found = time, True
+    return found
+
+
 def load_customers_bronze(spark: SparkSession, tables: LoanTables, delivery: Delivery,
                           batch_ts: dt.datetime) -> bool:
     """Upsert new customer files into bronze on ``customerId``; True if rows were found."""
-    start = start_point(spark, tables, delivery.name, tables.customers)
-    batch = delivery.read(spark, start, batch_ts)
-    if batch.isEmpty():
-        return False
-    rows = customers_batch(batch, batch_ts)
-    if sinks.table_exists(spark, tables.customers, tables.fmt):
-        target = sinks.read_table(spark, tables.customers, tables.fmt)
-        sinks.replace(upsert(target, rows, ["customerId"], target_keys_unique=True),
-                      tables.customers, tables.fmt)
-    else:
-        sinks.overwrite(rows, tables.customers, tables.fmt)
-    watermark.advance(spark, tables.ledger, delivery.name, batch_ts, tables.fmt)
-    return True
+    def store(batch: DataFrame, time: dt.datetime) -> None:
+        _upsert(spark, customers_batch(batch, time), tables.customers, "customerId",
+                watermark.to_micros(time), tables.fmt)
+    return _load(spark, tables, delivery, tables.customers, batch_ts, store)
 
 
-def append_batch(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Append shaped batch rows to an append-only bronze or silver table."""
-    sinks.append(df, target, fmt, partition_by=BATCH_PARTITION)
-
-
-def _append_batch(spark: SparkSession, tables: LoanTables, delivery: Delivery, target: str,
-                  batch_ts: dt.datetime, shape) -> bool:
-    start = start_point(spark, tables, delivery.name, target)
-    batch = delivery.read(spark, start, batch_ts)
-    if batch.isEmpty():
-        return False
-    append_batch(shape(batch, batch_ts), target, tables.fmt)
-    watermark.advance(spark, tables.ledger, delivery.name, batch_ts, tables.fmt)
-    return True
+def append_batch(df: DataFrame, target: str, batch_ts: dt.datetime, fmt: str = "parquet") -> None:
+    """Add the shaped rows of one batch to a bronze table."""
+    commits.add(df, target, [watermark.to_micros(batch_ts)], fmt)
 
 
 def load_drivers_bronze(spark: SparkSession, tables: LoanTables, delivery: Delivery,
                         batch_ts: dt.datetime) -> bool:
-    """Append new risk-driver files to bronze; True if rows were found."""
-    return _append_batch(spark, tables, delivery, tables.drivers, batch_ts, drivers_batch)
+    """Add new risk-driver files to bronze; True if rows were found."""
+    return _load(spark, tables, delivery, tables.drivers, batch_ts, lambda batch, time:
+                 append_batch(drivers_batch(batch, time), tables.drivers, time, tables.fmt))
 
 
 def load_loans_bronze(spark: SparkSession, tables: LoanTables, delivery: Delivery,
                       batch_ts: dt.datetime) -> bool:
-    """Append new loan files to bronze; True if rows were found."""
-    return _append_batch(spark, tables, delivery, tables.loans, batch_ts, loans_batch)
+    """Add new loan files to bronze; True if rows were found."""
+    return _load(spark, tables, delivery, tables.loans, batch_ts, lambda batch, time:
+                 append_batch(loans_batch(batch, time), tables.loans, time, tables.fmt))
+
+
+BRONZE_LOADS = {CUSTOMERS: load_customers_bronze, DRIVERS: load_drivers_bronze,
+                LOANS: load_loans_bronze}
 
 
 # --------------------------------------------------------------------------- silver
 
 
-def pending(spark: SparkSession, bronze_path: str, silver_path: str, fmt: str) -> DataFrame | None:
-    """Bronze rows of batches newer than silver's newest batch (None if there are none)."""
-    if not sinks.table_exists(spark, bronze_path, fmt):
+def pending(spark: SparkSession, bronze_path: str, silver_path: str,
+            fmt: str) -> tuple[DataFrame, int] | None:
+    """Bronze rows of batches newer than silver's newest one, and the time of the last of
+    them (None if there are none)."""
+    newest, done = newest_batch(spark, bronze_path), newest_batch(spark, silver_path)
+    if newest is None or newest == done:
         return None
-    bronze = sinks.read_table(spark, bronze_path, fmt)
-    done = newest_batch(spark, silver_path, fmt)
-    rows = bronze if done is None else bronze.where(F.col("process_ts") > F.lit(done))
-    return None if rows.isEmpty() else rows
+    rows = commits.read(spark, bronze_path, fmt, after=done)
+    if done is not None:
+        rows = rows.where(F.col("process_ts") > F.timestamp_micros(F.lit(done).cast("long")))
+    return rows, newest
 
 
 def customers_silver(bronze: DataFrame) -> DataFrame:
@@ -316,85 +309,43 @@ def loans_silver(bronze: DataFrame) -> DataFrame:
     return bronze.withColumnsRenamed(LOAN_RENAMES)
 
 
-def _upsert_latest(spark: SparkSession, rows: DataFrame, path: str, fmt: str) -> None:
-    latest = latest_per_key(rows, ["customer_id"], ["process_ts", "inputFile"])
-    if sinks.table_exists(spark, path, fmt):
-        target = sinks.read_table(spark, path, fmt)
-        sinks.replace(upsert(target, latest, ["customer_id"], target_keys_unique=True), path, fmt)
-    else:
-        sinks.overwrite(latest, path, fmt)
+def _upsert(spark: SparkSession, rows: DataFrame, path: str, key: str, mark: int,
+            fmt: str) -> None:
+    """Upsert rows with unique keys into a table that this function alone writes."""
+    if commits.exists(spark, path):
+        rows = upsert(commits.read(spark, path, fmt), rows, [key], target_keys_unique=True)
+    commits.replace(rows, path, [mark], fmt)
 
 
-def latest_batch(spark: SparkSession, tables: LoanTables, bronze_path: str,
-                 source: str) -> DataFrame:
-    """Bronze rows of the source's most recent batch (``process_ts`` = its watermark)."""
-    mark = watermark.lookup(spark, tables.ledger, source, tables.fmt)
-    return sinks.read_table(spark, bronze_path, tables.fmt).where(
-        F.col("process_ts") == F.lit(mark).cast("timestamp"))
-
-
-def merge_into(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
-               fmt: str) -> None:
-    """MERGE ``rows`` into the table at ``path`` on ``keys`` (create it when missing).
-
-    Like SQL MERGE, fails when several rows share a key that the table already holds.
-    """
-    if not sinks.table_exists(spark, path, fmt):
-        sinks.overwrite(rows, path, fmt)
-        return
-    target = sinks.read_table(spark, path, fmt)
-    assert_single_match(target, rows, keys)
-    sinks.replace(upsert(target, rows, keys), path, fmt)
-
-
-def run_customers_silver(spark: SparkSession, tables: LoanTables, replay: bool = False) -> bool:
-    """Upsert every pending bronze customer batch into silver on ``customer_id``.
-
-    ``replay`` reproduces the original job: only the latest bronze batch is merged.
-    """
-    if replay:
-        merge_into(spark, customers_silver(latest_batch(spark, tables, tables.customers, CUSTOMERS)),
-                   tables.customers_silver, ["customer_id"], tables.fmt)
-        return True
-    rows = pending(spark, tables.customers, tables.customers_silver, tables.fmt)
-    if rows is None:
+def _upsert_pending(spark: SparkSession, tables: LoanTables, bronze_path: str, silver_path: str,
+                    shape: Callable[[DataFrame], DataFrame]) -> bool:
+    found = pending(spark, bronze_path, silver_path, tables.fmt)
+    if found is None:
         return False
-    _upsert_latest(spark, customers_silver(rows), tables.customers_silver, tables.fmt)
+    rows, newest = found
+    latest = latest_per_key(shape(rows), ["customer_id"], ["process_ts", "inputFile"])
+    _upsert(spark, latest, silver_path, "customer_id", newest, tables.fmt)
     return True
 
 
-def run_drivers_silver(spark: SparkSession, tables: LoanTables, replay: bool = False) -> bool:
-    """Fill, flag and upsert every pending bronze driver batch (latest row per customer).
+def run_customers_silver(spark: SparkSession, tables: LoanTables) -> bool:
+    """Upsert every pending bronze customer batch into silver on ``customer_id``."""
+    return _upsert_pending(spark, tables, tables.customers, tables.customers_silver,
+                           customers_silver)
 
-    ``replay`` merges only the latest bronze batch, failing like MERGE when a known
-    customer has two rows in it.
-    """
-    if replay:
-        merge_into(spark, drivers_silver(latest_batch(spark, tables, tables.drivers, DRIVERS)),
-                   tables.drivers_silver, ["customer_id"], tables.fmt)
-        return True
-    rows = pending(spark, tables.drivers, tables.drivers_silver, tables.fmt)
-    if rows is None:
-        return False
-    _upsert_latest(spark, drivers_silver(rows), tables.drivers_silver, tables.fmt)
-    return True
 
+def run_drivers_silver(spark: SparkSession, tables: LoanTables) -> bool:
+    """Fill, flag and upsert every pending bronze driver batch (latest row per customer)."""
+    return _upsert_pending(spark, tables, tables.drivers, tables.drivers_silver, drivers_silver)
 
-def run_loans_silver(spark: SparkSession, tables: LoanTables, replay: bool = False) -> bool:
-    """Append every pending bronze loan batch to silver once; loans never replace loans.
 
-    ``replay`` reproduces the original job, which merges the latest batch on the
-    customer id: one new loan overwrites all of a known customer's loans, and two new
-    loans for a known customer make the merge fail.
-    """
-    if replay:
-        merge_into(spark, loans_silver(latest_batch(spark, tables, tables.loans, LOANS)),
-                   tables.loans_silver, ["customer_id"], tables.fmt)
-        return True
-    rows = pending(spark, tables.loans, tables.loans_silver, tables.fmt)
-    if rows is None:
+def run_loans_silver(spark: SparkSession, tables: LoanTables) -> bool:
+    """Add every pending bronze loan batch to silver once; loans never replace loans."""
+    found = pending(spark, tables.loans, tables.loans_silver, tables.fmt)
+    if found is None:
         return False
-    append_batch(loans_silver(rows), tables.loans_silver, tables.fmt)
+    rows, newest = found
+    commits.add(loans_silver(rows), tables.loans_silver, [newest], tables.fmt)
     return True
 
 
@@ -433,66 +384,63 @@ def merge_summary_additively(stored: DataFrame, new: DataFrame) -> DataFrame:
     return additive_merge(stored, new, SUMMARY_KEYS, SUMMARY_MEASURES)
 
 
-def refresh_features(spark: SparkSession, tables: LoanTables, loans: DataFrame,
-                     drivers: DataFrame) -> None:
-    """Bring the feature table up to date with the silver loan and driver tables.
+def _no_drivers(spark: SparkSession) -> DataFrame:
+    """An empty silver driver table, for loans that arrive before any driver."""
+    return drivers_silver(empty_frame(spark, RISK_DRIVER_SCHEMA)
+                          .withColumn("process_ts", F.lit(None).cast("timestamp")))
+
 
-    The feature table's progress is a ledger row (``FEATURES``): the newest silver batch
-    it includes. On a refresh only the customers whose driver row changed since then
-    get all their loans joined again, and new loans of other customers are joined and
-    added; the rest of the table is kept as it is. The big join of all loans therefore
-    runs only on the first build.
+def run_features(spark: SparkSession, tables: LoanTables) -> bool:
+    """Bring the feature table up to date with silver; False if nothing had changed.
+
+    The table's marks are the newest loan batch and the newest driver batch it includes.
+    On a refresh only the customers whose driver row changed since then get all their loans
+    joined again, and new loans of other customers are joined and added; the rest of the
+    table is kept as it is. The big join of all loans therefore runs only on the first build.
     """
-    mark = None
-    if sinks.table_exists(spark, tables.features, tables.fmt):
-        row = (watermark.read_ledger(spark, tables.ledger, tables.fmt)
-               .where(F.col("process") == F.lit(FEATURES)).first())
-        mark = row["process_timestamp"] if row else None
-    newest = _later(newest_batch(spark, tables.loans_silver, tables.fmt),
-                    newest_batch(spark, tables.drivers_silver, tables.fmt))
-    if mark is None:
-        sinks.overwrite(loan_features(loans, drivers), tables.features, tables.fmt)
+    loan_mark = newest_batch(spark, tables.loans_silver)
+    if loan_mark is None:
+        return False
+    driver_mark = newest_batch(spark, tables.drivers_silver)
+    marks = (loan_mark, driver_mark or 0)
+    stored = commits.newest(spark, tables.features)
+    if stored and stored.marks == marks:
+        return False
+    loans = commits.read(spark, tables.loans_silver, tables.fmt)
+    drivers = (_no_drivers(spark) if driver_mark is None
+               else commits.read(spark, tables.drivers_silver, tables.fmt))
+    if stored is None:
+        features = loan_features(loans, drivers)
     else:
-        after = F.col("process_ts") > F.lit(mark).cast("timestamp")
-        changed = (drivers.where(after & F.col("customer_id").isNotNull())
+        new_loan, new_driver = (F.col("process_ts") > F.timestamp_micros(F.lit(m).cast("long"))
+                                for m in stored.marks)
+        changed = (drivers.where(new_driver & F.col("customer_id").isNotNull())
                    .select("customer_id").distinct())
-        kept = (sinks.read_table(spark, tables.features, tables.fmt)
+        kept = (commits.read(spark, tables.features, tables.fmt)
                 .join(changed, "customer_id", "left_anti").select(*FEATURE_COLUMNS))
         redone = loan_features(loans.join(changed, "customer_id", "left_semi"), drivers)
-        added = loan_features(loans.where(after).join(changed, "customer_id", "left_anti"),
+        added = loan_features(loans.where(new_loan).join(changed, "customer_id", "left_anti"),
                               drivers)
-        sinks.replace(kept.unionByName(redone).unionByName(added), tables.features, tables.fmt)
-    if newest is not None:
-        watermark.put(spark, tables.ledger, FEATURES, newest, tables.fmt)
+        features = kept.unionByName(redone).unionByName(added)
+    commits.replace(features, tables.features, marks, tables.fmt)
+    return True
 
 
-def run_features(spark: SparkSession, tables: LoanTables, replay: bool = False) -> None:
-    """Rewrite the feature table from the silver loan and driver tables.
+def run_summary(spark: SparkSession, tables: LoanTables, additive: bool = False) -> bool:
+    """Rewrite the summary from the feature table, or add it into the stored one.
 
-    ``replay`` reproduces the original job: the latest silver loan batch joined to the
-    latest silver driver batch, merged into the feature table on the customer id.
+    The summary's mark is the version of the feature table that it holds, so no version is
+    added twice. Returns False if the summary was up to date.
     """
-    loans = sinks.read_table(spark, tables.loans_silver, tables.fmt)
-    drivers = sinks.read_table(spark, tables.drivers_silver, tables.fmt)
-    if not replay:
-        refresh_features(spark, tables, loans, drivers)
-        return
-    loan_mark = watermark.lookup(spark, tables.ledger, LOANS, tables.fmt)
-    driver_mark = watermark.lookup(spark, tables.ledger, DRIVERS, tables.fmt)
-    features = loan_features(
-        loans.where(F.col("process_ts") == F.lit(loan_mark).cast("timestamp")),
-        drivers.where(F.col("process_ts") == F.lit(driver_mark).cast("timestamp")))
-    merge_into(spark, features, tables.features, ["customer_id"], tables.fmt)
-
-
-def run_summary(spark: SparkSession, tables: LoanTables, additive: bool = False) -> None:
-    """Rewrite the summary from the feature table, or add it into the stored one."""
-    new = loan_summary(sinks.read_table(spark, tables.features, tables.fmt))
-    if additive and sinks.table_exists(spark, tables.summary, tables.fmt):
-        stored = sinks.read_table(spark, tables.summary, tables.fmt)
-        sinks.replace(merge_summary_additively(stored, new), tables.summary, tables.fmt)
-    else:
-        sinks.overwrite(new, tables.summary, tables.fmt)
+    features = commits.newest(spark, tables.features)
+    stored = commits.newest(spark, tables.summary)
+    if features is None or (stored and stored.marks == (features.number,)):
+        return False
+    summary = loan_summary(commits.read(spark, tables.features, tables.fmt))
+    if additive and stored:
+        summary = merge_summary_additively(commits.read(spark, tables.summary, tables.fmt), summary)
+    commits.replace(summary, tables.summary, [features.number], tables.fmt)
+    return True
 
 
 # --------------------------------------------------------------------------- batch runs
@@ -505,48 +453,43 @@ def register_sources(spark: SparkSession, tables: LoanTables,
 
 def run_bronze(spark: SparkSession, tables: LoanTables, deliveries: dict[str, Delivery],
                batch_ts: dt.datetime) -> dict[str, bool]:
-    """The three incremental bronze loads for one batch time (independent, concurrent)."""
+    """The incremental bronze loads of the given sources (independent, concurrent)."""
     return run_concurrently({
-        CUSTOMERS: lambda: load_customers_bronze(spark, tables, deliveries[CUSTOMERS], batch_ts),
-        DRIVERS: lambda: load_drivers_bronze(spark, tables, deliveries[DRIVERS], batch_ts),
-        LOANS: lambda: load_loans_bronze(spark, tables, deliveries[LOANS], batch_ts),
-    })
+        name: lambda name=name: BRONZE_LOADS[name](spark, tables, deliveries[name], batch_ts)
+        for name in deliveries})
 
 
-def run_silver(spark: SparkSession, tables: LoanTables, replay: bool = False) -> None:
+def run_silver(spark: SparkSession, tables: LoanTables) -> None:
     """The three silver stages (independent, concurrent)."""
     run_concurrently({
-        CUSTOMERS: lambda: run_customers_silver(spark, tables, replay),
-        DRIVERS: lambda: run_drivers_silver(spark, tables, replay),
-        LOANS: lambda: run_loans_silver(spark, tables, replay),
+        CUSTOMERS: lambda: run_customers_silver(spark, tables),
+        DRIVERS: lambda: run_drivers_silver(spark, tables),
+        LOANS: lambda: run_loans_silver(spark, tables),
     })
 
 
 def run_batch(spark: SparkSession, tables: LoanTables, deliveries: dict[str, Delivery],
               batch_ts: dt.datetime, additive_summary: bool = False,
-              replay: bool = False) -> dict[str, bool]:
-    """One scheduled run: bronze loads, silver stages, features and summary.
+              gold: bool = True) -> dict[str, bool]:
+    """One scheduled run: bronze loads, silver stages and, with ``gold``, features and summary.
 
-    ``replay`` reproduces the original job's semantics end to end (latest batches
-    only, merges on the customer id, summaries added into the stored one); it exists
-    to reconcile tables that job produced and loses or fails on data as that job did.
+    Only the sources in ``deliveries`` are loaded.
     """
     found = run_bronze(spark, tables, deliveries, batch_ts)
-    run_silver(spark, tables, replay)
-    if sinks.table_exists(spark, tables.loans_silver, tables.fmt) and \
-            sinks.table_exists(spark, tables.drivers_silver, tables.fmt):
-        run_features(spark, tables, replay)
-        run_summary(spark, tables, additive_summary or replay)
+    run_silver(spark, tables)
+    if gold:
+        run_features(spark, tables)
+        run_summary(spark, tables, additive_summary)
     return found
 
 
 def run_schedule(spark: SparkSession, tables: LoanTables, deliveries: dict[str, Delivery],
                  batch_times: Sequence[dt.datetime], seed: dt.datetime = watermark.EPOCH,
-                 additive_summary: bool = False, replay: bool = False) -> None:
+                 additive_summary: bool = False, gold: bool = True) -> None:
     """Register the sources (seeded at ``seed``) and run each batch time in order."""
     register_sources(spark, tables, seed)
     for ts in batch_times:
-        run_batch(spark, tables, deliveries, ts, additive_summary, replay)
+        run_batch(spark, tables, deliveries, ts, additive_summary, gold)
 
 
 def run_bronze_schedule(spark: SparkSession, tables: LoanTables, delivery: Delivery,
@@ -554,7 +497,5 @@ def run_bronze_schedule(spark: SparkSession, tables: LoanTables, delivery: Deliv
                         seed: dt.datetime = watermark.EPOCH) -> None:
     """Register one source and run only its bronze load for each batch time."""
     watermark.register(spark, tables.ledger, [delivery.name], seed, tables.fmt)
-    load = {CUSTOMERS: load_customers_bronze, DRIVERS: load_drivers_bronze,
-            LOANS: load_loans_bronze}[delivery.name]
     for ts in batch_times:
-        load(spark, tables, delivery, ts)
+        BRONZE_LOADS[delivery.name](spark, tables, delivery, ts)

@@ -298,6 +298,22 @@ def normalized_tag_counts(tags: DataFrame) -> DataFrame:
                  F.countDistinct("movie_id").alias("movies")))
 
 
+def movie_tag_relevance(tags: DataFrame) -> DataFrame:
+    """How characteristic each normalized tag is for each movie that carries it.
+
+    The users who gave the movie the tag count more the fewer movies have that tag:
+    ``relevance = users * ln(tagged movies / movies with this tag)``.
+    """
+    users = (tags.select("movie_id", normalized_tag("tag").alias("tag"), "user_id")
+             .where(F.col("tag").isNotNull())
+             .groupBy("movie_id", "tag").agg(F.countDistinct("user_id").alias("users")))
+    tagged_movies = users.agg(F.countDistinct("movie_id")).scalar()
+    spread = users.groupBy("tag").agg(F.count(F.lit(1)).alias("movies"))
+    return users.join(spread, "tag").select(
+        F.col("movie_id").alias("movieId"), "tag", "users",
+        (F.col("users") * F.ln(tagged_movies / F.col("movies"))).alias("relevance"))
+
+
 def movie_rating_median(ratings: DataFrame) -> DataFrame:
     """Exact median, count and mean of non-NULL ratings per movie.
 

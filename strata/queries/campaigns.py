@@ -55,6 +55,11 @@ def campaign_daily_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.campaign_daily_reach(silver_events(spark, base_dir))
 
 
+def campaign_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return plan.campaign_audience_overlap(silver_events(spark, base_dir))
+
+
 def campaign_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return plan.campaign_reach_approx(silver_events(spark, base_dir))

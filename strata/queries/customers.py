@@ -27,3 +27,14 @@ def customer_attribute_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     versions = plan.customer_versions(landing_table(spark, base_dir, "bank_customers"))
     return plan.attribute_changes(versions)
+
+
+def customer_golden_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the master record per person and the map of customer ids to persons."""
+    configure(spark)
+    customers = landing_table(spark, base_dir, "bank_customers")
+    out = scratch_path(spark, "customer-master")
+    sinks.overwrite(plan.identity_clusters(customers), f"{out}/persons")
+    persons = sinks.read_table(spark, f"{out}/persons")
+    sinks.overwrite(plan.golden_records(customers, persons), f"{out}/records")
+    return sinks.read_table(spark, f"{out}/records")

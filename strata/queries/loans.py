@@ -10,12 +10,14 @@ session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import sinks
+from strata.operators import commits, sinks
 from strata.plans import loan_audits as audits
+from strata.plans import loan_replay
 from strata.plans import loans as plan
 from strata.session import configure, scratch_path
 from strata.sources.tables import landing_table
@@ -49,58 +51,71 @@ def later_batch(spark: SparkSession, base_dir: str, last: dt.datetime) -> list[d
     return [time] if time > last else []
 
 
-def run_scheduled(spark: SparkSession, base_dir: str, root: str | None = None,
-                  batch_times=BATCH_TIMES, seed: dt.datetime = EPOCH,
-                  additive_summary: bool = False) -> plan.LoanTables:
-    """Replay the batch schedule over the landing tables into a new table root."""
+def run_scheduled(spark: SparkSession, base_dir: str, sources: Sequence[str] = plan.SOURCES,
+                  batch_times: Sequence[dt.datetime] = BATCH_TIMES, additive_summary: bool = False,
+                  gold: bool = False) -> plan.LoanTables:
+    """Run the batch schedule over the landing tables of ``sources`` into new tables."""
     configure(spark)
-    tables = plan.LoanTables(root or scratch_path(spark, "loans"))
-    plan.run_schedule(spark, tables, deliveries(spark, base_dir),
-                      [*batch_times, *later_batch(spark, base_dir, batch_times[-1])], seed,
-                      additive_summary)
+    tables = plan.LoanTables(scratch_path(spark, "loans"))
+    delivered = deliveries(spark, base_dir)
+    plan.run_schedule(spark, tables, {name: delivered[name] for name in sources},
+                      [*batch_times, *later_batch(spark, base_dir, batch_times[-1])],
+                      additive_summary=additive_summary, gold=gold)
     return tables
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return sinks.read_table(spark, path)
-
-
 def loan_customers_silver(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _read(spark, run_scheduled(spark, base_dir).customers_silver)
+    return commits.read(spark, run_scheduled(spark, base_dir, [plan.CUSTOMERS]).customers_silver)
 
 
 def loan_drivers_silver(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _read(spark, run_scheduled(spark, base_dir).drivers_silver)
+    return commits.read(spark, run_scheduled(spark, base_dir, [plan.DRIVERS]).drivers_silver)
 
 
 def loan_transactions_silver(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _read(spark, run_scheduled(spark, base_dir).loans_silver)
+    return commits.read(spark, run_scheduled(spark, base_dir, [plan.LOANS]).loans_silver)
 
 
 def loan_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _read(spark, run_scheduled(spark, base_dir).features)
+    tables = run_scheduled(spark, base_dir, [plan.DRIVERS, plan.LOANS], gold=True)
+    return commits.read(spark, tables.features)
 
 
 def loan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _read(spark, run_scheduled(spark, base_dir).summary)
+    tables = run_scheduled(spark, base_dir, [plan.DRIVERS, plan.LOANS], gold=True)
+    return commits.read(spark, tables.summary)
 
 
 def loan_summary_additive_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary after two runs whose summaries are merged additively into the stored one."""
-    tables = run_scheduled(spark, base_dir, batch_times=(BATCH_TIMES[0], BATCH_TIMES[-1]), additive_summary=True)
-    return _read(spark, tables.summary)
+    first, last = BATCH_TIMES[0], BATCH_TIMES[-1]
+    times = [first, *(later_batch(spark, base_dir, last) or [last])]
+    tables = run_scheduled(spark, base_dir, [plan.DRIVERS, plan.LOANS], times,
+                           additive_summary=True, gold=True)
+    return commits.read(spark, tables.summary)
+
+
+def loan_compat_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What merging loans by customer loses: each customer's loans in a job that does so,
+    beside those in the complete feature table."""
+    times = [*BATCH_TIMES, *later_batch(spark, base_dir, BATCH_TIMES[-1])]
+    full = run_scheduled(spark, base_dir, [plan.DRIVERS, plan.LOANS], gold=True)
+    replayed = plan.LoanTables(scratch_path(spark, "loans-replay"))
+    loan_replay.run_schedule(spark, replayed, deliveries(spark, base_dir), times)
+    return loan_replay.reconcile(commits.read(spark, full.features),
+                                 commits.read(spark, replayed.features))
 
 
 def load_counts_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    tables = run_scheduled(spark, base_dir)
-    return audits.load_counts_audit(_read(spark, tables.loans))
+    tables = run_scheduled(spark, base_dir, [plan.LOANS])
+    return audits.load_counts_audit(commits.read(spark, tables.loans))
 
 
 def customer_loan_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = run_scheduled(spark, base_dir)
-    return audits.customer_loan_profile(_read(spark, tables.loans_silver),
-                                        _read(spark, tables.customers_silver),
-                                        _read(spark, tables.drivers_silver))
+    return audits.customer_loan_profile(commits.read(spark, tables.loans_silver),
+                                        commits.read(spark, tables.customers_silver),
+                                        commits.read(spark, tables.drivers_silver))
 
 
 def customer_key_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,11 +147,11 @@ def loan_rows_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     tables = plan.LoanTables(scratch_path(spark, "loans-quarantine"))
     accepted, rejected = audits.split_quarantine(landing_table(spark, base_dir, plan.LOANS))
-    bronze = plan.loans_batch(accepted.withColumnRenamed("source_file", "inputFile"),
-                              dt.datetime.now(UTC))
-    plan.append_batch(bronze, tables.loans)
+    now = dt.datetime.now(UTC)
+    bronze = plan.loans_batch(accepted.withColumnRenamed("source_file", "inputFile"), now)
+    plan.append_batch(bronze, tables.loans, now)
     sinks.overwrite(rejected, tables.quarantine)
-    return _read(spark, tables.quarantine)
+    return sinks.read_table(spark, tables.quarantine)
 
 
 def loan_monthly_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,3 +162,22 @@ def loan_monthly_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
 def loan_amount_percentiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return audits.loan_amount_percentiles_approx(landing_table(spark, base_dir, plan.LOANS))
+
+
+def loan_repayment_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return audits.loan_repayment_calendar(landing_table(spark, base_dir, plan.LOANS))
+
+
+def loan_risk_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return audits.loan_risk_migration(landing_table(spark, base_dir, plan.LOANS),
+                                      landing_table(spark, base_dir, plan.DRIVERS))
+
+
+def customer_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Erase the most delivered customer (a stand-in for a request) from the loan job's tables."""
+    tables = run_scheduled(spark, base_dir, gold=True)
+    customers = landing_table(spark, base_dir, plan.CUSTOMERS)
+    request = spark.range(1).select(audits.most_delivered_customer(customers)).first()[0]
+    return audits.erase_customers(spark, tables, [request])

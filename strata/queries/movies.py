@@ -118,6 +118,11 @@ def normalized_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.normalized_tag_counts(silver_tags(spark, base_dir))
 
 
+def movie_tag_relevance(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return plan.movie_tag_relevance(silver_tags(spark, base_dir))
+
+
 def movie_rating_median(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return plan.movie_rating_median(silver_ratings(spark, base_dir))

@@ -1,7 +1,7 @@
 """The watermark ledger: one row per source with the time of its last loaded batch.
 
-The ledger is a small control table (``process``, ``process_timestamp``) stored like
-any other table. It is unrelated to Structured Streaming's event-time watermark: it
+The ledger is a small control table (``process``, ``process_timestamp``). An update that is
+stopped leaves the ledger as it was. It is unrelated to Structured Streaming's event-time watermark: it
 bookmarks which delivery files an incremental batch load has already read. Only the
 scalar watermark of one source is ever collected to the Spark driver.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from strata.operators import sinks
+from strata.operators import commits, sinks
 
 LEDGER_SCHEMA = StructType([
     StructField("process", StringType(), True),
@@ -33,14 +33,21 @@ _LEDGER_LOCK = threading.RLock()
 
 def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The ledger, or an empty one when it has not been created yet."""
-    return sinks.read_table_or_empty(spark, path, LEDGER_SCHEMA, fmt)
+    if commits.exists(spark, path):
+        return commits.read(spark, path, fmt)
+    return sinks.empty_frame(spark, LEDGER_SCHEMA)
 
 
-def _micros(t: dt.datetime) -> int:
+def to_micros(t: dt.datetime) -> int:
     """Microseconds since the epoch; unlike local times, these have no repeated hour."""
     return (t.astimezone(dt.timezone.utc) - EPOCH) // dt.timedelta(microseconds=1)
 
 
+def from_micros(micros: int) -> dt.datetime:
+    """The UTC time that lies ``micros`` microseconds after the epoch."""
+    return EPOCH + dt.timedelta(microseconds=micros)
+
+
 def _frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """The ledger rows as literals (JVM side; a ledger holds a handful of rows)."""
     frames = [spark.range(1).select(
@@ -56,7 +63,7 @@ def _frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def _write(spark: SparkSession, path: str, rows: list[tuple], fmt: str) -> None:
-    sinks.overwrite(_frame(spark, rows).coalesce(1), path, fmt)
+    commits.replace(_frame(spark, rows).coalesce(1), path, fmt=fmt)
 
 
 def _rows(spark: SparkSession, path: str, fmt: str) -> list[tuple]:
@@ -73,10 +80,10 @@ def register(spark: SparkSession, path: str, names: Sequence[str], seed: dt.date
     again changes nothing. Returns the stored ledger.
     """
     with _LEDGER_LOCK:
-        exists = sinks.table_exists(spark, path, fmt)
+        exists = commits.exists(spark, path)
         rows = _rows(spark, path, fmt) if exists else []
         known = {r[0] for r in rows}
-        new_rows = [(n, _micros(seed)) for n in dict.fromkeys(names) if n not in known]
+        new_rows = [(n, to_micros(seed)) for n in dict.fromkeys(names) if n not in known]
         if new_rows or not exists:
             _write(spark, path, rows + new_rows, fmt)
     return read_ledger(spark, path, fmt)
@@ -90,13 +97,13 @@ def lookup_row(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return rows
 
 
-def lookup(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> dt.datetime:
+def lookup(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> dt.datetime | None:
     """The stored watermark time of ``name``; fails if the name has no row."""
     with _LEDGER_LOCK:
-        row = read_ledger(spark, path, fmt).where(F.col("process") == F.lit(name)).first()
-    if row is None:
+        times = [t for p, t in _rows(spark, path, fmt) if p == name]
+    if not times:
         raise KeyError(f"no watermark registered for {name!r}")
-    return row["process_timestamp"]
+    return None if times[0] is None else from_micros(times[0])
 
 
 def advance(spark: SparkSession, path: str, name: str, ts: dt.datetime,
@@ -104,18 +111,7 @@ def advance(spark: SparkSession, path: str, name: str, ts: dt.datetime,
     """Set every row of ``name`` to ``ts``; an unknown name changes nothing."""
     with _LEDGER_LOCK:
         rows = _rows(spark, path, fmt)
-        _write(spark, path, [(p, _micros(ts) if p == name else t) for p, t in rows], fmt)
-
-
-def put(spark: SparkSession, path: str, name: str, ts: dt.datetime,
-        fmt: str = "parquet") -> None:
-    """Set the watermark of ``name`` to ``ts``, adding its row (and the ledger) if missing."""
-    with _LEDGER_LOCK:
-        rows = _rows(spark, path, fmt) if sinks.table_exists(spark, path, fmt) else []
-        updated = [(p, _micros(ts) if p == name else t) for p, t in rows]
-        if all(p != name for p, _ in rows):
-            updated.append((name, _micros(ts)))
-        _write(spark, path, updated, fmt)
+        _write(spark, path, [(p, to_micros(ts) if p == name else t) for p, t in rows], fmt)
 
 
 def reset(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
@@ -125,4 +121,4 @@ def reset(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
     the reloaded files are appended a second time.
     """
     with _LEDGER_LOCK:
-        sinks.overwrite(sinks.empty_frame(spark, LEDGER_SCHEMA), path, fmt)
+        commits.replace(sinks.empty_frame(spark, LEDGER_SCHEMA), path, fmt=fmt)

@@ -6,7 +6,7 @@ from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["customer_history_scd2", "customer_identity_clusters",
-                                  "customer_attribute_changes"])
+                                  "customer_attribute_changes", "customer_golden_record"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_customer_query_matches_reference_sql(spark, data_root, folder, name):
     base = f"{data_root}/{folder}"

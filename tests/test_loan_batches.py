@@ -6,8 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import sinks
+from strata.operators import commits
+from strata.plans import loan_replay
 from strata.plans import loans as plan
+from strata.plans.loan_audits import erase_customers
 from strata.sources import watermark
 from strata.sources.schemas import LOAN_SCHEMA
 
@@ -45,7 +47,7 @@ def _deliveries(spark, customers, drivers, loans):
                                  spark.createDataFrame(loans, LOAN_COLS))
 
 
-@pytest.fixture()
+@pytest.fixture(scope="module")
 def two_batches(spark):
     customers = [_customer("CUS1", "111", "c1.csv", EARLY), _customer("CUS2", "222", "c1.csv", EARLY),
                  _customer("CUS1", "999", "c2.csv", MID)]
@@ -64,14 +66,14 @@ def _tables(scratch):
 def test_corrected_schedule_keeps_every_loan(spark, scratch, two_batches):
     tables = _tables(scratch)
     plan.run_schedule(spark, tables, two_batches, [T1, T2])
-    assert sinks.read_table(spark, tables.loans_silver).count() == 5
-    features = sinks.read_table(spark, tables.features)
+    assert commits.read(spark, tables.loans_silver).count() == 5
+    features = commits.read(spark, tables.features)
     assert features.count() == 5
     # A driver delivered only in the first batch still reaches loans of the second.
     assert features.where("customer_id = 'CUS2' AND is_risk_customer IS NULL").count() == 0
-    customers = sinks.read_table(spark, tables.customers_silver)
+    customers = commits.read(spark, tables.customers_silver)
     assert customers.where("customer_id = 'CUS1'").select("phone_number").first()[0] == "999"
-    risk = {r[0]: r[1] for r in sinks.read_table(spark, tables.drivers_silver)
+    risk = {r[0]: r[1] for r in commits.read(spark, tables.drivers_silver)
             .select("customer_id", "is_risk_customer").collect()}
     assert risk == {"CUS1": "True", "CUS2": "False", "CUS3": "False"}
 
@@ -79,10 +81,10 @@ def test_corrected_schedule_keeps_every_loan(spark, scratch, two_batches):
 def test_rerun_without_new_files_changes_nothing(spark, scratch, two_batches):
     tables = _tables(scratch)
     plan.run_schedule(spark, tables, two_batches, [T1, T2])
-    before = sinks.read_table(spark, tables.loans).count()
+    before = [commits.history(spark, getattr(tables, t)) for t in TABLES]
     found = plan.run_batch(spark, tables, two_batches, T2)
     assert found == {plan.CUSTOMERS: False, plan.DRIVERS: False, plan.LOANS: False}
-    assert sinks.read_table(spark, tables.loans).count() == before
+    assert [commits.history(spark, getattr(tables, t)) for t in TABLES] == before
     assert watermark.lookup(spark, tables.ledger, plan.LOANS).astimezone(UTC) == T2
 
 
@@ -92,35 +94,105 @@ def test_silver_takes_every_pending_batch(spark, scratch, two_batches):
     plan.load_loans_bronze(spark, tables, two_batches[plan.LOANS], T1)
     plan.load_loans_bronze(spark, tables, two_batches[plan.LOANS], T2)
     plan.run_loans_silver(spark, tables)
-    assert sinks.read_table(spark, tables.loans_silver).count() == 5
+    assert commits.read(spark, tables.loans_silver).count() == 5
     plan.run_loans_silver(spark, tables)
-    assert sinks.read_table(spark, tables.loans_silver).count() == 5
+    assert commits.read(spark, tables.loans_silver).count() == 5
 
 
-def test_replay_reads_only_the_latest_batch(spark, scratch, two_batches):
+def test_replay_loses_loans_that_share_a_customer(spark, scratch, two_batches):
     tables = _tables(scratch)
-    plan.register_sources(spark, tables)
-    plan.load_customers_bronze(spark, tables, two_batches[plan.CUSTOMERS], T1)
-    plan.load_customers_bronze(spark, tables, two_batches[plan.CUSTOMERS], T2)
-    plan.run_customers_silver(spark, tables, replay=True)
-    assert sinks.read_table(spark, tables.customers_silver).count() == 1
+    loan_replay.run_schedule(spark, tables, two_batches, [T1])
+    # Both customers have one stored loan. CUS1 now gets two, so nothing can be merged.
+    loan_replay.run_schedule(spark, tables, two_batches, [T2])
+    full = plan.LoanTables(os.path.join(scratch, "full"))
+    plan.run_schedule(spark, full, two_batches, [T1, T2])
+    rows = loan_replay.reconcile(commits.read(spark, full.features),
+                                 commits.read(spark, tables.features)).collect()
+    assert sorted(map(tuple, rows)) == [("CUS1", 3, 1, 200.0, 100.0), ("CUS2", 2, 1, 70.0, 50.0)]
+
+
+class Stopped(Exception):
+    """Stands for the end of the process."""
+
+
+TABLES = ("customers", "drivers", "loans", "customers_silver", "drivers_silver", "loans_silver",
+          "features", "summary")
+
+
+def _contents(spark, tables):
+    return {t: sorted(map(str, commits.read(spark, getattr(tables, t)).collect())) for t in TABLES}
+
+
+@pytest.fixture(scope="module")
+def undisturbed(spark, two_batches, tmp_path_factory):
+    tables = _tables(str(tmp_path_factory.mktemp("undisturbed")))
+    plan.run_schedule(spark, tables, two_batches, [T1, T2])
+    return _contents(spark, tables)
+
+
+@pytest.mark.parametrize("table", ["customers", "loans", "loans_silver", "features", "summary"])
+def test_stopped_writes_are_made_good_by_the_next_run(spark, scratch, two_batches, undisturbed,
+                                                      monkeypatch, table):
+    tables = _tables(scratch)
+    write = commits._write
+    for time, finished in ((T1, False), (T2, True)):
+        def stopping(df, path, kind, marks, fmt, finished=finished):
+            write(df, path, kind, marks, fmt)
+            if path == getattr(tables, table):
+                if not finished:
+                    os.remove(os.path.join(commits.newest(spark, path).path, "_SUCCESS"))
+                raise Stopped
+
+        with monkeypatch.context() as patched, pytest.raises(Stopped):
+            patched.setattr(commits, "_write", stopping)
+            plan.run_schedule(spark, tables, two_batches, [time])
+    plan.run_schedule(spark, tables, two_batches, [T2])
+    assert _contents(spark, tables) == undisturbed
+
+
+def test_erased_customers_stay_away(spark, scratch, two_batches):
+    tables = _tables(scratch)
+    plan.run_schedule(spark, tables, two_batches, [T1, T2])
+    lost = {r.table_name: r.rows_removed
+            for r in erase_customers(spark, tables, [" cus1 "]).collect()}
+    assert lost == {"tbl_customer": 1, "tbl_customer_driver": 1, "tbl_loan_transaction": 3,
+                    "tbl_customer_silver": 1, "tbl_customer_driver_silver": 1,
+                    "tbl_loan_transaction_silver": 3, "tbl_feature_loan_trx": 3}
+    after = _contents(spark, tables)
+    assert "CUS1" not in str(after) and "CUS2" in str(after)
+    plan.run_batch(spark, tables, two_batches, T2)
+    assert _contents(spark, tables) == after
+
+
+def test_drivers_that_reach_silver_late_still_update_features(spark, scratch):
+    deliveries = _deliveries(spark, [_customer("CUS1", "1", "c.csv", EARLY)],
+                             [_driver("CUS1", 90, "d1.csv", EARLY), _driver("CUS1", 95, "d2.csv", MID)],
+                             [_loan("CUS1", 1.0, "l1.csv", EARLY), _loan("CUS1", 2.0, "l2.csv", MID)])
+    tables = _tables(scratch)
+    plan.run_schedule(spark, tables, deliveries, [T1])
+    plan.run_bronze(spark, tables, deliveries, T2)
+    plan.run_loans_silver(spark, tables)
+    plan.run_features(spark, tables)
+    plan.run_drivers_silver(spark, tables)
+    plan.run_features(spark, tables)
+    assert [r.health_score for r in commits.read(spark, tables.features).collect()] == [95, 95]
 
 
-def test_replay_fails_on_two_new_loans_of_a_known_customer(spark, scratch, two_batches):
+def test_loans_without_any_driver_delivery_are_summarised(spark, scratch, two_batches):
     tables = _tables(scratch)
-    plan.run_schedule(spark, tables, two_batches, [T1], replay=True)
-    plan.run_bronze(spark, tables, two_batches, T2)
-    with pytest.raises(ValueError):
-        plan.run_loans_silver(spark, tables, replay=True)
+    plan.run_schedule(spark, tables, {plan.LOANS: two_batches[plan.LOANS]}, [T1, T2])
+    features = commits.read(spark, tables.features)
+    assert features.count() == 5 and features.where("health_score IS NOT NULL").isEmpty()
+    assert commits.read(spark, tables.summary).agg(F.sum("total_loan_amount")).first()[0] == 270.0
 
 
 def test_restart_after_append_loads_no_file_twice(spark, scratch, two_batches):
     tables = _tables(scratch)
     delivery = two_batches[plan.LOANS]
     watermark.register(spark, tables.ledger, [plan.LOANS])
-    plan.append_batch(plan.loans_batch(delivery.read(spark, None, T1), T1), tables.loans)
+    plan.append_batch(plan.loans_batch(delivery.read(spark, None, T1), T1), tables.loans, T1)
     assert plan.load_loans_bronze(spark, tables, delivery, T2)
-    loans = sinks.read_table(spark, tables.loans)
+    loans = commits.read(spark, tables.loans)
     assert loans.count() == 5
     assert loans.where(F.col("process_ts") == F.lit(T1)).count() == 2
 
@@ -141,7 +213,7 @@ def test_file_times_bound_each_batch(spark, scratch):
     delivery = plan.Delivery(plan.LOANS, LOAN_SCHEMA, folder=folder)
     watermark.register(spark, tables.ledger, [plan.LOANS], T1)
     assert plan.load_loans_bronze(spark, tables, delivery, T2)
-    rows = sinks.read_table(spark, tables.loans).collect()
+    rows = commits.read(spark, tables.loans).collect()
     assert [r["inputFile"] for r in rows] == ["at_batch.csv"]
     assert rows[0]["currencyType"] == "" and rows[0]["date"] == dt.date(2024, 1, 5)
 
@@ -156,9 +228,9 @@ def test_refreshed_features_equal_a_full_rebuild(spark, scratch):
     deliveries = _deliveries(spark, customers, drivers, loans)
     tables = _tables(scratch)
     plan.run_schedule(spark, tables, deliveries, [T1, T2])
-    stored = sinks.read_table(spark, tables.features)
-    rebuilt = plan.loan_features(sinks.read_table(spark, tables.loans_silver),
-                                 sinks.read_table(spark, tables.drivers_silver))
+    stored = commits.read(spark, tables.features)
+    rebuilt = plan.loan_features(commits.read(spark, tables.loans_silver),
+                                 commits.read(spark, tables.drivers_silver))
     assert stored.count() == 6
     assert stored.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(stored).count() == 0
     assert stored.where("customer_id = 'CUS1'").first()["health_score"] == 150

@@ -7,6 +7,7 @@ from tests.compare import assert_same_rows
 AUDITS = [
     "customer_key_lookup", "driver_missing_values_audit", "customer_duplicate_keys_audit",
     "loans_without_customer", "loan_rows_quarantine", "loan_monthly_portfolio",
+    "loan_repayment_calendar", "loan_risk_migration",
 ]
 SCHEDULED = [
     "loan_customers_silver", "loan_drivers_silver", "loan_transactions_silver", "loan_features",

@@ -11,7 +11,7 @@ MOVIE_QUERIES = [
     "genre_predominant_tag", "genre_predominant_rating", "genre_year_rating_trend",
     "latest_rating_per_user_movie", "normalized_tag_counts", "movie_rating_median",
     "user_activity_summary", "top_tags_approx", "item_similarity",
-    "rating_monthly_drift", "user_retention_cohorts",
+    "rating_monthly_drift", "user_retention_cohorts", "movie_tag_relevance",
 ]
 
 
@@ -23,7 +23,7 @@ def test_movie_query_matches_reference_sql(spark, sf_dir, name):
 
 @pytest.mark.parametrize("name", ["top_rated_movies", "genre_predominant_tag", "user_activity_summary",
                                   "latest_rating_per_user_movie", "normalized_tag_counts",
-                                  "user_retention_cohorts"])
+                                  "user_retention_cohorts", "movie_tag_relevance"])
 def test_movie_query_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     df = getattr(movies, name)(spark, odd)

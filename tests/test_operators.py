@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import day_first_date, iso_instant, whole_number
 from strata.functions.text import normalized_tag
-from strata.operators.merge import additive_merge, assert_single_match, latest_per_key, upsert
+from strata.operators.merge import additive_merge, has_multiple_matches, latest_per_key, upsert
 
 
 def _rows(df):
@@ -26,9 +26,8 @@ def test_upsert_has_merge_semantics(spark):
 def test_merge_fails_on_two_source_rows_for_one_target_row(spark):
     target = spark.createDataFrame([(1, "a")], "k int, v string")
     source = spark.createDataFrame([(1, "x"), (1, "y"), (2, "p"), (2, "q")], "k int, v string")
-    with pytest.raises(ValueError):
-        assert_single_match(target, source, ["k"])
-    assert_single_match(target, source.where("k = 2"), ["k"])
+    assert has_multiple_matches(target, source, ["k"])
+    assert not has_multiple_matches(target, source.where("k = 2"), ["k"])
 
 
 def test_additive_merge_doubles_matched_groups_and_repeats_null_keys(spark):
@@ -89,15 +88,15 @@ def test_upsert_fast_path_matches_general_form_for_unique_targets(spark):
         _rows(upsert(target, source, ["k"]))
 
 
-def test_ledger_put_adds_or_updates_one_row(spark, scratch):
+def test_ledger_advances_one_row(spark, scratch):
     from strata.sources import watermark
 
     path = f"{scratch}/ledger"
     t1 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     t2 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
-    watermark.register(spark, path, ["a", "b"])
-    watermark.put(spark, path, "c", t1)
-    watermark.put(spark, path, "c", t2)
+    watermark.register(spark, path, ["a", "b", "c"])
+    watermark.advance(spark, path, "c", t1)
+    watermark.advance(spark, path, "c", t2)
     watermark.advance(spark, path, "zz", t2)
     rows = {r.process: r.process_timestamp for r in watermark.read_ledger(spark, path).collect()}
     assert set(rows) == {"a", "b", "c"}
