@@ -26,11 +26,13 @@ def _only(docs: DataFrame, chosen: DataFrame, text_key: F.Column) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, that is, those without a letter."""
-    found = language.identify(docs, language.learn(docs))
-    rejected = (found.where(F.col("lang_pred") == language.UNKNOWN)
-                .select(F.col("doc_id").alias("rejected_id")).distinct())
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    """Drop documents in no language, that is, those without a letter.
+
+    Without labelled documents no language can be told, which is no reason to drop a text.
+    """
+    found = language.identify(docs, language.learn(docs), docs.columns)
+    in_a_language = F.col("lang_pred") != language.UNKNOWN
+    return found.where(in_a_language | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ say how readily the language changes from one word to the next.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from strata.llm.batches import small_batches
 from strata.llm.shingles import WordHasher, text_chunks
@@ -223,11 +224,11 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     return train([row.text for row in rows], [row.lang for row in rows])
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
+def identify(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The language of every document by its whole text.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored. Returns a row per input row:
-    ``doc_id``, ``lang_pred`` and ``score``, the language's mean probability over all words.
+    Takes ``text`` and the columns to ``keep``; others are ignored. Returns a row per input row:
+    those columns, ``lang_pred`` and ``score``, the language's mean probability over all words.
     Null texts and texts without a letter get ``und`` and score 0, as all do if the model
     was given no labelled text. Repeated rows get equal results.
     """
@@ -264,8 +265,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 if not plain and not any(map(str.isalpha, batch["text"][k].as_py() or "")):
                     languages[k], top[k] = UNKNOWN, 0.0
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(languages, pa.string()), pa.array(top, pa.float64())],
-                ["doc_id", "lang_pred", "score"])
+                [*(batch[name] for name in keep), pa.array(languages, pa.string()),
+                 pa.array(top, pa.float64())], [*keep, "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        label, "doc_id long, lang_pred string, score double")
+    kept = docs.select(*keep)
+    schema = StructType([*kept.schema, StructField("lang_pred", StringType()),
+                         StructField("score", DoubleType())])
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(label, schema)
