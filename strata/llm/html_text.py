@@ -29,10 +29,16 @@ BLOCKS = set("""address blockquote body caption center dd details dialog div dl
     option p pre section select summary table tbody td tfoot th thead title tr ul aside
     article main""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements, and words in a class or id, whose text never belongs to an article.
+#: Elements, and names in a class or id, whose text never belongs to an article.
 ASIDE = set("aside button dialog footer form iframe menu nav noscript select template".split())
-ASIDE_NAMES = re.compile(r"""(?:class|id)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|"""
-                         r"comments?|cookies?|menu|newsletter|notice|promo|sidebar)\b", re.I)
+_ASIDE_NAME = (r"(?:ads?|advert[a-z]*|banner|comments?|cookies?|menu|newsletter|notice|promo"
+               r"|sidebar)")
+#: A whole name, alone or with words for a box: "ad-slot", but not "no-sidebar" or "sidebar-left".
+ASIDE_NAMES = re.compile(
+    rf"{_ASIDE_NAME}(?:[-_](?:{_ASIDE_NAME}|area|bar|block|body|box|consent|form|item|list|popup"
+    r"|section|signup|slot|text|unit|widget|\d+))*", re.I)
+_NAMES = re.compile(
+    r"""(?<![^\s"'/])(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 _PARTS = re.compile(r"""
     <!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -43,32 +49,66 @@ _PARTS = re.compile(r"""
 Part = tuple[str, str, bool]  # its kind, its text if it has any, and whether a block ends here
 
 
-def read_parts(source: str) -> Iterator[tuple[Part, bool]]:
-    """The tags and runs of text of a page, and whether each stands in a marked article."""
-    open_tags: list[tuple[str, str, bool, bool]] = []  # tag, kind of its text, aside, marked
+def _named_aside(attributes: str) -> bool:
+    return any(ASIDE_NAMES.fullmatch(name) for names in _NAMES.findall(attributes)
+               for name in "".join(names).split())
+
+
+def read_parts(source: str) -> list[tuple[Part, bool]]:
+    """The tags and runs of text of a page, and whether each stands in a marked article.
+
+    The page's first <article> and <main> are no asides, whatever stands around them; later ones
+    may be comments or teasers. A form that holds most of the page's words is no aside either, but
+    a frame around the page.
+    """
+    parts: list[tuple[Part, bool]] = []
+    open_tags: list[tuple[str, str, bool, bool, int]] = []  # tag, kind of text, aside, marked, form
+    in_forms: dict[int, list[tuple[int, str]]] = {}  # per form, its runs of text and their kinds
+    words, form_words, seen = 0, Counter(), set()
     for part in _PARTS.finditer(source):
-        _, kind, aside, marked = open_tags[-1] if open_tags else ("", "", False, False)
+        _, kind, aside, marked, form = open_tags[-1] if open_tags else ("", "", False, False, 0)
         tag = (part["tag"] or "").lower()
         if part["text"]:
-            yield (f"text in {'an aside' if aside else kind}", part["text"], False), marked
+            if not aside:
+                words += (count := len(part["text"].split()))
+                if form:
+                    form_words[form] += count
+                    in_forms.setdefault(form, []).append((len(parts), f"text in {kind}"))
+            place = "an aside" if aside or form else kind
+            parts.append(((f"text in {place}", part["text"], False), marked))
         elif tag and part["close"]:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == tag:
                     del open_tags[k:]
                     break
-            yield (f"</{tag}>", "", tag in BLOCKS), marked
+            parts.append(((f"</{tag}>", "", tag in BLOCKS), marked))
         elif tag:
             if tag == "p" and open_tags and any(name == "p" for name, *_ in open_tags):
                 k = max(k for k, item in enumerate(open_tags) if item[0] == "p")
                 if not any(item[0] in BLOCKS for item in open_tags[k + 1:]):
                     del open_tags[k:]
-                    _, kind, aside, marked = open_tags[-1] if open_tags else ("", "", False, False)
+                    _, kind, aside, marked, form = (open_tags[-1] if open_tags
+                                                    else ("", "", False, False, 0))
             if tag not in VOID:
-                aside = (aside or tag in ASIDE or (tag == "header" and not marked)
-                         or bool(part["attributes"] and ASIDE_NAMES.search(part["attributes"])))
+                if tag in MARKERS:
+                    form = 0
+                if tag in MARKERS - seen:
+                    aside = False
+                    seen.add(tag)
+                elif tag == "form" and all(name != "article" for name, *_ in open_tags):
+                    form = form or part.end()
+                else:
+                    aside = (aside or tag in ASIDE or (tag == "header" and not marked)
+                             or tag not in ("html", "body") and bool(part["attributes"])
+                             and _named_aside(part["attributes"]))
                 open_tags.append((tag, tag if tag in BLOCKS - MARKERS else kind, aside,
-                                  marked or tag in MARKERS))
-            yield ("<br>" if tag == "br" else f"<{tag}>", "", tag in BLOCKS), marked
+                                  marked or tag in MARKERS, form))
+            parts.append((("<br>" if tag == "br" else f"<{tag}>", "", tag in BLOCKS), marked))
+    for form, texts in in_forms.items():
+        if 2 * form_words[form] > words:
+            for k, kind in texts:
+                parts[k] = (kind, *parts[k][0][1:]), parts[k][1]
+    return parts
 
 
 def learn_weights(sources: list[str]) -> dict[str, float]:

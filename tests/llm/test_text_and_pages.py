@@ -29,6 +29,26 @@ def test_main_text(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("frame", [
+    '<form action="/">{}</form>', '<div class="content has-sidebar">{}</div>',
+    '<div class="banner">{}</div>', "<nav>{}"])
+def test_main_text_inside_a_frame(frame):
+    weights = html_text.learn_weights([PAGE])
+    body = PAGE[PAGE.index("<nav>"):PAGE.index("</body>")]
+    assert html_text.main_text(PAGE.replace(body, frame.format(body)), weights) == TEXT
+    if "form" in frame or "has-" in frame:
+        bare = body.replace("<article>", "").replace("</article>", "")
+        assert html_text.main_text(PAGE.replace(body, frame.format(bare)), weights) == TEXT
+
+
+def test_names_of_asides():
+    page = ('<body class="no-sidebar menu"><p>Some text here</p>'
+            '<div class="{}">and some more of it</div></body>')
+    for name, text in {"x ad-slot": "Some text here", "comments": "Some text here",
+                       "with-sidebar": "Some text here\nand some more of it"}.items():
+        assert html_text.main_text(page.format(name), {}) == text
+
+
 def test_archives_store_equal_pages_once(spark):
     long, other = "é" * 700, "b" * 1000
     sources = {1: long, 2: other, 3: long, 4: "short", 5: "short", 6: None, 7: long, 8: ""}
