@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ BLOCKS = set("""address blockquote body caption center dd details dialog div dl
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements, and names in a class or id, whose text never belongs to an article.
 ASIDE = set("aside button dialog footer form iframe menu nav noscript select template".split())
+#: Those that stand between the parts of a page.
+DIVIDERS = {"footer", "header", "menu", "nav"}
 _ASIDE_NAME = (r"(?:ads?|advert[a-z]*|banner|comments?|cookies?|menu|newsletter|notice|promo"
                r"|sidebar)")
 #: A whole name, alone or with words for a box: "ad-slot", but not "no-sidebar" or "sidebar-left".
@@ -46,7 +49,15 @@ _PARTS = re.compile(r"""
   | <(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>
   | (?P<text>[^<]+|<)""", re.I | re.S | re.X)
 
-Part = tuple[str, str, bool]  # its kind, its text if it has any, and whether a block ends here
+
+class Part(NamedTuple):
+    """A tag or a run of text."""
+
+    kind: str
+    text: str     # empty for a tag
+    ends: bool    # whether a block ends here
+    aside: str    # the outermost element that makes it an aside, if any
+    marked: bool  # whether it stands in a marked article
 
 
 def _named_aside(attributes: str) -> bool:
@@ -54,69 +65,76 @@ def _named_aside(attributes: str) -> bool:
                for name in "".join(names).split())
 
 
-def read_parts(source: str) -> list[tuple[Part, bool]]:
-    """The tags and runs of text of a page, and whether each stands in a marked article.
+def read_parts(source: str) -> list[Part]:
+    """The tags and runs of text of a page.
 
     The page's first <article> and <main> are no asides, whatever stands around them; later ones
     may be comments or teasers. A form that holds most of the page's words is no aside either, but
     a frame around the page.
     """
-    parts: list[tuple[Part, bool]] = []
-    open_tags: list[tuple[str, str, bool, bool, int]] = []  # tag, kind of text, aside, marked, form
-    in_forms: dict[int, list[tuple[int, str]]] = {}  # per form, its runs of text and their kinds
+    parts: list[Part] = []
+    open_tags: list[tuple[str, str, str, bool, int]] = []  # tag, kind of text, aside, marked, form
+    in_forms: dict[int, list[int]] = {}  # per form, its parts that stand in no other aside
     words, form_words, seen = 0, Counter(), set()
     for part in _PARTS.finditer(source):
-        _, kind, aside, marked, form = open_tags[-1] if open_tags else ("", "", False, False, 0)
+        _, kind, aside, marked, form = open_tags[-1] if open_tags else ("", "", "", False, 0)
         tag = (part["tag"] or "").lower()
         if part["text"]:
             if not aside:
                 words += (count := len(part["text"].split()))
-                if form:
-                    form_words[form] += count
-                    in_forms.setdefault(form, []).append((len(parts), f"text in {kind}"))
-            place = "an aside" if aside or form else kind
-            parts.append(((f"text in {place}", part["text"], False), marked))
+                form_words[form] += count
+            read = f"text in {kind}", part["text"], False
         elif tag and part["close"]:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == tag:
                     del open_tags[k:]
                     break
-            parts.append(((f"</{tag}>", "", tag in BLOCKS), marked))
+            read = f"</{tag}>", "", tag in BLOCKS
         elif tag:
             if tag == "p" and open_tags and any(name == "p" for name, *_ in open_tags):
                 k = max(k for k, item in enumerate(open_tags) if item[0] == "p")
                 if not any(item[0] in BLOCKS for item in open_tags[k + 1:]):
                     del open_tags[k:]
                     _, kind, aside, marked, form = (open_tags[-1] if open_tags
-                                                    else ("", "", False, False, 0))
+                                                    else ("", "", "", False, 0))
             if tag not in VOID:
                 if tag in MARKERS:
                     form = 0
                 if tag in MARKERS - seen:
-                    aside = False
+                    aside = ""
                     seen.add(tag)
                 elif tag == "form" and all(name != "article" for name, *_ in open_tags):
                     form = form or part.end()
-                else:
-                    aside = (aside or tag in ASIDE or (tag == "header" and not marked)
-                             or tag not in ("html", "body") and bool(part["attributes"])
-                             and _named_aside(part["attributes"]))
+                elif not aside and (tag in ASIDE or (tag == "header" and not marked)
+                                    or tag not in ("html", "body") and part["attributes"]
+                                    and _named_aside(part["attributes"])):
+                    aside = tag
                 open_tags.append((tag, tag if tag in BLOCKS - MARKERS else kind, aside,
                                   marked or tag in MARKERS, form))
-            parts.append((("<br>" if tag == "br" else f"<{tag}>", "", tag in BLOCKS), marked))
-    for form, texts in in_forms.items():
+            read = "<br>" if tag == "br" else f"<{tag}>", "", tag in BLOCKS
+        else:
+            continue
+        if form and not aside:
+            in_forms.setdefault(form, []).append(len(parts))
+        parts.append(Part(*read, aside or ("form" if form else ""), marked))
+    for form, places in in_forms.items():
         if 2 * form_words[form] > words:
-            for k, kind in texts:
-                parts[k] = (kind, *parts[k][0][1:]), parts[k][1]
+            for k in places:
+                parts[k] = parts[k]._replace(aside="")
     return parts
 
 
+def _kind(part: Part) -> str:
+    return "text in an aside" if part.text and part.aside else part.kind
+
+
 def learn_weights(sources: list[str]) -> dict[str, float]:
     """Log odds that a word or tag stands in a marked article; tags stay below zero."""
     inside, outside = Counter(), Counter()
     for source in sources:
-        for (kind, text, _), marked in read_parts(source):
-            (inside if marked else outside)[kind] += len(text.split()) if text else 1
+        for part in read_parts(source):
+            (inside if part.marked else outside)[_kind(part)] += (
+                len(part.text.split()) if part.text else 1)
     weights = {kind: math.log((inside[kind] + 0.1) / (outside[kind] + 0.1))
                for kind in inside.keys() | outside.keys()}
     for kind, weight in weights.items():
@@ -126,23 +144,32 @@ def learn_weights(sources: list[str]) -> dict[str, float]:
 
 
 def main_text(source: str, weights: dict[str, float]) -> str:
-    """The text blocks of the best stretch of a page, one to a line."""
-    parts = [part for part, _ in read_parts(source)]
+    """The text blocks of the best stretch of a page, one to a line.
+
+    An aside within an article is left out of the text, so it doesn't count against the stretch
+    either. On pages without a marked article this holds for all asides but those that divide a
+    page, such as its navigation.
+    """
+    parts = read_parts(source)
+    unmarked = not any(part.marked for part in parts)
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    for k, (kind, text, _) in enumerate(parts):
+    for k, part in enumerate(parts):
+        if part.aside and (part.marked or unmarked and part.aside not in DIVIDERS):
+            continue
         if total <= 0:
             total, start = 0.0, k
-        if text:
-            total += weights.get(kind, 1.0) * len(text.split())
+        if part.text:
+            total += weights.get(_kind(part), 1.0) * len(part.text.split())
         else:
-            total += weights.get(kind, -1.0)
+            total += weights.get(part.kind, -1.0)
         if total > best:
             best, region = total, (start, k + 1)
     blocks, block = [], []
-    for kind, text, ends in [*parts[slice(*region)], ("", "", True)]:
-        if kind != "text in an aside":
-            block.append(html.unescape(text) if text else " " if kind == "<br>" else "")
-        if ends:
+    for part in [*parts[slice(*region)], Part("", "", True, "", False)]:
+        if not (part.text and part.aside):
+            block.append(html.unescape(part.text) if part.text else
+                         " " if part.kind == "<br>" else "")
+        if part.ends:
             blocks.append(" ".join("".join(block).split()))
             block = []
     return "\n".join(filter(None, blocks))

@@ -41,6 +41,18 @@ def test_main_text_inside_a_frame(frame):
         assert html_text.main_text(PAGE.replace(body, frame.format(bare)), weights) == TEXT
 
 
+@pytest.mark.parametrize("box", [
+    '<div class="notice">{}</div>', "<aside><ul><li>{}</li><li><a>x</a></li></ul></aside>",
+    "<form><p>{}</p></form>"])
+def test_main_text_around_a_long_box(box):
+    weights = html_text.learn_weights([PAGE] * 20)
+    article = "<h1>Head</h1><p>" + "word " * 80 + "</p>" + box.format("buy " * 60) + "<p>The end.</p>"
+    before, after = PAGE.split("<article>")[0], PAGE.split("</article>")[1]
+    wanted = "Head\n" + " ".join(["word"] * 80) + "\nThe end."
+    assert html_text.main_text(f"{before}<article>{article}</article>{after}", weights) == wanted
+    assert html_text.main_text(before + article + after, weights) == wanted
+
+
 def test_names_of_asides():
     page = ('<body class="no-sidebar menu"><p>Some text here</p>'
             '<div class="{}">and some more of it</div></body>')
