@@ -186,7 +186,7 @@ def extract_main_text(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     words count 1 and tags -1.
     """
     labelled = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    share = min(1.0, sample / max(1, pages.count()))
+    share = min(1.0, sample / max(1, labelled.select(F.xxhash64("html")).distinct().count()))
     chosen = F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < math.ceil(share * (1 << 20))
     weights = learn_weights(sorted(row.html for row in
                                    labelled.where(chosen).distinct().limit(2 * sample).collect()))

@@ -53,6 +53,16 @@ def test_main_text_around_a_long_box(box):
     assert html_text.main_text(before + article + after, weights) == wanted
 
 
+def test_weights_come_from_enough_of_few_labelled_pages(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(html_text, "learn_weights", lambda sources: learned.extend(sources) or {})
+    sources = [f"<p>{k}" for k in range(3000)] + [f"<main>{k % 60}" for k in range(600)]
+    pages = spark.createDataFrame([(k, "u", s) for k, s in enumerate(sources)],
+                                  "page_id long, url string, html string")
+    html_text.extract_main_text(pages, 40)
+    assert 25 <= len(learned) <= 55 and all(source.startswith("<main>") for source in learned)
+
+
 def test_names_of_asides():
     page = ('<body class="no-sidebar menu"><p>Some text here</p>'
             '<div class="{}">and some more of it</div></body>')
