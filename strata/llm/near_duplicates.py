@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS,
     id that links lead to, its own included), ``kept`` (whether that is its own id) and
     ``text_hash`` (of the text, to tell rows that repeat an id apart). Null texts and texts
     without words are linked with nothing. Rows that repeat an id and a text get equal
-    results. An empty table gives an empty result.
+    results. A null id is never the smallest. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
@@ -198,14 +198,15 @@ def near_duplicates(docs: DataFrame, width: int = WORDS,
         _signed(width), "doc_id long, text_hash long, n_shingles long, set_id binary,"
                         " buckets array<long>"), "signatures")
     first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "buckets")).alias("first")
-    nodes, _ = stage(signed.where("n_shingles > 0").groupBy("set_id").agg(first)
-                     .select("set_id", F.monotonically_increasing_id().alias("node"), "first.*"),
-                     "distinct-sets")
+    smallest_id = F.min("doc_id").alias("smallest_id")  # unlike that of a struct, it skips nulls
+    nodes, _ = stage(signed.where("n_shingles > 0").groupBy("set_id").agg(first, smallest_id)
+                     .select("set_id", F.monotonically_increasing_id().alias("node"),
+                             "smallest_id", "first.*"), "distinct-sets")
     labels = _groups(nodes, texts, width, similarity)
-    labelled, _ = stage(nodes.select("set_id", "node", "doc_id").join(labels, "node", "left")
-                        .select("set_id", "doc_id", F.coalesce("label", "node").alias("label")),
+    labelled, _ = stage(nodes.select("set_id", "node", "smallest_id").join(labels, "node", "left")
+                        .select("set_id", "smallest_id", F.coalesce("label", "node").alias("label")),
                         "groups")
-    smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    smallest = labelled.groupBy("label").agg(F.min("smallest_id").alias("component_id"))
     components = labelled.join(smallest, "label").select("set_id", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return signed.drop("buckets").join(components, "set_id", "left").select(

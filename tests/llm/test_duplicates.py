@@ -66,6 +66,17 @@ def test_near_duplicates_match_all_pairs(spark, width, similarity):
             == _components_directly(rows, width, similarity))
 
 
+def test_near_duplicates_of_a_document_without_id(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    rows = [(None, text), (7, text), (5, text), (6, text), (9, text + " more"), (8, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs).select("doc_id", "component_id", "kept").collect()
+    assert {tuple(row) for row in found} == {
+        (None, 5, False), (5, 5, True), (6, 5, False), (7, 5, False), (9, 5, False), (8, 8, True)}
+    copies = near_duplicates(docs.where("text not like '% more'")).where("kept")
+    assert sorted(row.doc_id for row in copies.collect()) == [5, 8]
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
