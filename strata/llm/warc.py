@@ -255,21 +255,22 @@ def archive_pages(pages: DataFrame, path: str) -> None:
     revisits of it. Rows that repeat that id are all stored.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    keys, _ = stage(pages.select("page_id", F.unhex(F.sha1(payload)).alias("digest"),
-                                 F.length(payload).alias("size"))
+    digest = F.unhex(F.sha1(payload)).alias("digest")
+    keys, _ = stage(pages.select("page_id", digest, F.length(payload).alias("size"))
                     .where(F.col("size") >= LEAST_REVISIT_BYTES), "page-digests")
     stored = keys.groupBy("digest").agg(F.max("page_id").alias("stored_id"),
                                         F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = (keys.join(stored, "digest").where("page_id < stored_id")
-                .select("page_id", "stored_id").distinct())
+                .select("page_id", "digest", "stored_id").distinct())
     urn = lambda column: F.concat(F.lit("urn:page:"), column.cast("string"))
-    revisited = F.col("stored_id").isNotNull() & (F.length(payload) >= LEAST_REVISIT_BYTES)
-    write_archives(pages.join(revisits, "page_id", "left").select(
+    revisited = F.col("stored_id").isNotNull()
+    sources = pages.select("page_id", "url", "html", digest)
+    write_archives(sources.join(revisits, ["page_id", "digest"], "left").select(
         urn(F.col("page_id")).alias("record_id"),
         F.when(revisited, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
         F.when(revisited, urn(F.col("stored_id"))).alias("refers_to"),
-        F.sha1(payload).alias("payload_digest"),
+        F.lower(F.hex("digest")).alias("payload_digest"),
         F.length(payload).cast("long").alias("payload_bytes"),
         F.when(~revisited, payload).alias("payload")), path)
 

@@ -92,6 +92,22 @@ def test_archives_store_equal_pages_once(spark):
         source or "" for source in sources.values()}
 
 
+def test_archives_keep_every_version_of_a_page(spark):
+    a, b, c = "a" * 1000, "b" * 1000, "c" * 1000
+    rows = [(1, a), (1, b), (2, a), (3, b), (4, c), (1, c + "d")]
+    pages = spark.createDataFrame([(k, "http://x/", s) for k, s in rows],
+                                  "page_id long, url string, html string")
+    path = scratch_path(spark, "archives")
+    warc.archive_pages(pages, path)
+    digest = {s: hashlib.sha1(s.encode()).hexdigest() for _, s in rows}
+    found = warc.archived_pages(spark, path).select("page_id", "payload_digest", "refers_to")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(k, digest[s], {a: 2, b: 3}[s] if k == 1 and s in (a, b) else None) for k, s in rows],
+        key=str)
+    stored = warc.read_archives(spark, path).where("record_type = 'response'").collect()
+    assert sorted(bytes(row.payload).decode() for row in stored) == [a, b, c, c + "d"]
+
+
 def test_shards_fit_and_split_only_when_oversized(spark):
     sizes = [(k % 7 if k % 3 else None, (k * 37) % 90 if k % 11 else None) for k in range(2000)]
     rows = spark.createDataFrame([*sizes, (1, 5000)], "key long, size long")
