@@ -1,9 +1,9 @@
 """Licence wording in texts, found with templates.
 
 A template is a licence's wording with marked regions: optional ones may be missing, and
-replaceable ones stand for any words, up to a number. It is compiled into an automaton over
-words, which accepts a passage only if all mandatory words match exactly. Beside that, the
-plain names of common licences are counted.
+replaceable ones stand for any words, up to a number, or for one of several words. It is compiled
+into an automaton over words, which accepts a passage only if all mandatory words match exactly.
+Beside that, the plain names of common licences are counted.
 """
 
 from __future__ import annotations
@@ -18,30 +18,99 @@ from pyspark.sql import DataFrame
 #: Names of licences and the labels they give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Licence wordings. [[ ]] encloses an optional region; {n} stands for up to n words.
+_BSD_CONDITIONS = """redistribution and use in source and binary forms with or without modification
+    are permitted provided that the following conditions are met {1} redistributions of source code
+    must retain the above copyright notice this list of conditions and the following disclaimer {1}
+    redistributions in binary form must reproduce the above copyright notice this list of conditions
+    and the following disclaimer in the documentation and or other materials provided with the
+    distribution"""
+_BSD_DISCLAIMER = """this software is provided [[by {20}]] as is and any express|expressed or
+    implied warranties including but not limited to the implied warranties of merchantability and
+    fitness for a particular purpose are disclaimed in no event shall {20} be liable for any direct
+    indirect incidental special exemplary or consequential damages including but not limited to
+    procurement of substitute goods or services loss of use data or profits or business
+    interruption however caused and on any theory of liability whether in contract strict liability
+    or tort including negligence or otherwise arising in any way out of the use of this software
+    even if advised of the possibility of such damage"""
+_ISC_GRANT = """permission to use copy modify and [[or]] distribute this software for any purpose
+    with or without fee is hereby granted"""
+_ISC_DISCLAIMER = """the software is provided as is and {12} disclaims|disclaim all warranties with
+    regard to this software including all implied warranties of merchantability and fitness in no
+    event shall {12} be liable for any special direct indirect or consequential damages or any
+    damages whatsoever resulting from loss of use data or profits whether in an action of contract
+    negligence or other tortious action arising out of or in connection with the use or performance
+    of this software"""
+_CREATIVE_COMMONS = {
+    "nc": "nc|noncommercial|non [[commercial]]", "sa": "sa|sharealike|share [[alike]]",
+    "nd": "nd|noderivatives|noderivs|no [[derivatives]] [[derivative works]]"}
+
+#: Licence wordings. [[ ]] encloses an optional region; {n} stands for up to n words, and a|b for
+#: one of these words.
 TEMPLATES = {
     "mit-notice": "[[released]] [[licensed]] [[distributed]] under the [[terms of the]] mit license",
-    "mit-text": """permission is hereby granted free of charge to any person obtaining a copy of
-        this software and associated documentation files the software to deal in the software
-        without restriction including without limitation the rights to use copy modify merge
-        publish distribute sublicense and or sell copies of the software and to permit persons
+    "mit-text": """permission is hereby granted free of charge to any person obtaining a
+        copy of this software and associated documentation files the software to deal in the
+        software without restriction including without limitation the rights to use copy modify
+        merge publish distribute sublicense and or sell copies of the software and to permit persons
         to whom the software is furnished to do so subject to the following conditions the above
         copyright notice and this permission notice [[including the next paragraph]] shall be
-        included in all copies or substantial portions of the software""",
+        included in all copies or substantial portions of the software the software is provided as
+        is without warranty of any kind express or implied including but not limited to the
+        warranties of merchantability fitness for a particular purpose and noninfringement in no
+        event shall {20} be liable for any claim damages or other liability whether in an action of
+        contract tort or otherwise arising from out of or in connection with the software or the
+        use or other dealings in the software""",
     "apache-2.0": """licensed under the apache license version 2 0 [[the license you may not use
         this {3} except in compliance with the license you may obtain a copy of the license
         at]]""",
+    "apache-1.1": f"""{_BSD_CONDITIONS} {{1}} the end user documentation included with the
+        redistribution if any must include the following
+        acknowledgment|acknowledgement|acknowlegement this product includes software developed by
+        {{20}} alternately this acknowledgment|acknowledgement|acknowlegement may appear in the
+        software itself if and wherever such third party
+        acknowledgments|acknowledgements|acknowlegements normally appear {{1}} the names|name
+        {{20}} must not be used to endorse or promote products derived from this software without
+        prior written permission for written permission please contact {{8}} products derived from
+        this software may not be called {{8}} nor may {{8}} appear in their name|names without
+        prior written permission of {{8}} {_BSD_DISCLAIMER}""",
+    "openssl": f"""{_BSD_CONDITIONS} {{1}} all advertising materials mentioning features or use of
+        this software must display the following acknowledgment this product includes software
+        developed by the openssl project for use in the openssl toolkit {{4}} {{1}} the names
+        openssl toolkit and openssl project must not be used to endorse or promote products derived
+        from this software without prior written permission for written permission please contact
+        {{8}} products derived from this software may not be called openssl nor may openssl appear
+        in their names without prior written permission of the openssl project {{1}}
+        redistributions of any form whatsoever must retain the following acknowledgment this
+        product includes software developed by the openssl project for use in the openssl toolkit
+        {{4}} {_BSD_DISCLAIMER}""",
     "gpl-notice": """licensed under the [[terms of the]] gnu general public license [[as published
         by the free software foundation]] [[either]] version {1}""",
     "gpl-text": """this program is free software you can redistribute it and or modify it under
         the terms of the gnu general public license as published by the free software foundation
         either version {1} of the license or at your option any later version""",
-    "cc-by-nc": "licensed under [[a]] [[the]] [[creative commons]] cc by nc 4 0 [[international]]",
-    "bsd": """redistribution and use in source and binary forms with or without modification are
-        permitted provided that the following conditions are met""",
-    "isc": """permission to use copy modify and or distribute this software for any purpose with
-        or without fee is hereby granted""",
-}
+    "lgpl-notice": """under the [[terms of the]] gnu lesser|library general public license [[as
+        published by the free software foundation]] [[either]] version {1}""",
+    "agpl-notice": """under the [[terms of the]] gnu affero general public license [[as published by
+        the free software foundation]] [[either]] version {1}""",
+    "mpl-notice": """under|to the [[terms of the]] mozilla public license [[version]] [[v]] 1|2
+        0|1""",
+    "bsd-notice": """under the [[terms of the]] [[new]] [[2 clause]] [[3 clause]] bsd [[style]]
+        license""",
+    "bsd": f"""{_BSD_CONDITIONS} [[{{1}} all advertising materials mentioning features or
+        use of this software must display the following acknowledgement|acknowledgment this product
+        includes software developed by {{20}}]] [[{{1}} neither the {{20}} nor the names of {{8}}
+        may be used to endorse or promote products derived from this software without specific
+        prior written permission]] {_BSD_DISCLAIMER}""",
+    "isc": f"""{_ISC_GRANT} provided that the above copyright notice and this permission notice
+        appear in all copies {_ISC_DISCLAIMER}""",
+    "0bsd": f"{_ISC_GRANT} {_ISC_DISCLAIMER}",
+} | {
+    f"cc-{variant}": " ".join([
+        "licensed|released|distributed|published|available under [[a]] [[the]] [[terms of the]]",
+        "[[creative]] cc|commons [[cc]] by|attribution",
+        *(_CREATIVE_COMMONS[part] for part in variant.split("-")[1:]),
+        "1|2|3|4 0|5 [[international|unported|generic]]"])
+    for variant in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")}
 
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
@@ -94,9 +163,10 @@ def compile_template(template: str) -> Automaton:
             for skipped in range(state, len(automaton.words) - 1):
                 automaton.free.setdefault(skipped, set()).add(len(automaton.words) - 1)
         else:
-            automaton.words[state][token.encode()] = len(automaton.words)
+            for word in token.split("|"):
+                automaton.words[state][word.encode()] = len(automaton.words)
             automaton.words.append({})
-            if opened is None:
+            if opened is None and "|" not in token:
                 run.append(token)
                 continue
         runs.append(run)

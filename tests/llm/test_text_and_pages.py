@@ -160,6 +160,29 @@ def test_licenses(text, base, labels, n_base):
     assert (found["base_labels"], found["labels"], found["n_base"]) == (base, labels, n_base)
 
 
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted"""
+ISC_END = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER
+RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
+TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+
+@pytest.mark.parametrize(("text", "labels"), [
+    (f"{ISC_GRANT}. {ISC_END}", "0bsd"), (ISC_GRANT, ""),
+    (f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all "
+     f"copies. {ISC_END}", "isc"),
+    ("""Redistribution and use in source and binary forms, with or without modification, are permitted
+     provided that the following conditions are met: all names must be kept""", ""),
+    ("Licensed under CC BY 3.0", "cc-by"), ("released under a CC-BY-SA 4.0 license", "cc-by-sa"),
+    ("licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International",
+     "cc-by-nc-nd"), ("available under Creative Commons Attribution-Share Alike 2.5", "cc-by-sa")])
+def test_whole_license_wordings(text, labels):
+    automata = {name: licenses.compile_template(t) for name, t in licenses.TEMPLATES.items()}
+    assert licenses.scan(text, automata)["labels"] == labels
+
+
 def test_license_rows(spark):
     docs = spark.createDataFrame([(1, None, 2.0), (2, "x mit license", 3.0)],
                                  "doc_id long, text string, score double")
