@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from strata.llm.batches import small_batches
 from strata.llm.shingles import WordHasher, text_chunks
 
-#: Labelled documents that training takes of each language, chosen by a hash of their text.
+#: Different texts that training takes of each language, chosen by a hash of their text.
 SAMPLE = 400
 UNKNOWN = "und"
 
@@ -207,20 +207,21 @@ def _expected_moves(scores: np.ndarray, given: np.ndarray, transitions: np.ndarr
 
 
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Train on about ``sample`` documents of each language out of ``text`` and ``lang``.
+    """Train on about ``sample`` different texts of each language out of ``text`` and ``lang``.
 
-    Rows without a language or text don't count. The sample is taken by a hash of the text
-    and is the only data that reaches the driver.
+    Rows without a language or text don't count, and copies count once. The sample is taken by
+    a hash of the text and is the only data that reaches the driver.
     """
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
+    counts = {row.lang: row["count"] for row in different.groupBy("lang").count().collect()}
     if not counts:
         return train([], [])
     share = functools.reduce(
         lambda rest, item: F.when(F.col("lang") == item[0], min(1.0, sample / item[1]))
         .otherwise(rest), counts.items(), F.lit(0.0))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
-    rows = sorted(labelled.where(chosen).limit(2 * sample * len(counts)).collect())
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40)
+    rows = sorted(labelled.where(chosen).distinct().collect())
     return train([row.text for row in rows], [row.lang for row in rows])
 
 

@@ -204,6 +204,16 @@ def test_language_accuracy_on_held_out_documents(spark, sf_dir):
     assert answers[4].lang_pred == "en" and 0 < answers[4].score <= 1
 
 
+def test_language_sample_counts_copies_once(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda texts, labels: list(zip(texts, labels)))
+    rows = [(f"un {k % 80}", "fr") for k in range(8000)] + [(f"one {k}", "en") for k in range(500)]
+    rows += [("eins", "de")] * 3000
+    found = language.learn(spark.createDataFrame(rows, "text string, lang string"), 40)
+    sizes = {lang: sum(own == lang for _, own in found) for lang in ("fr", "en", "de")}
+    assert len(set(found)) == len(found) and sizes["de"] == 1
+    assert 20 <= sizes["fr"] <= 60 and 20 <= sizes["en"] <= 60
+
+
 def test_language_without_labels(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert language.identify(docs, language.learn(docs)).first().lang_pred == "und"
