@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe, language, warc
 from strata.llm.exact_duplicates import exact_duplicates
+from strata.llm.filter_audit import audit_filters
 from strata.llm.html_text import extract_main_text
 from strata.llm.licenses import find_licenses
 from strata.llm.near_duplicates import near_duplicates
@@ -16,7 +17,6 @@ from strata.llm.vector_search import nearest, whole_components
 from strata.sources.tables import landing_table
 
 
-
 def document_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The document that stays of each group of equal texts."""
     return exact_duplicates(landing_table(spark, base_dir, "documents"))
@@ -72,3 +72,9 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language.learn(docs.where(~held_out))
     return (language.identify(docs, model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def document_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each quality filter removes from each language, in every order of applying them."""
+    return audit_filters(landing_table(spark, base_dir, "documents"),
+                         landing_table(spark, base_dir, "labels"))
