@@ -13,6 +13,7 @@ from strata.llm.licenses import find_licenses
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.packing import pack_documents
 from strata.llm.sharding import assign_shards
+from strata.llm.similarity_join import similar_documents
 from strata.llm.vector_search import nearest, whole_components
 from strata.sources.tables import landing_table
 
@@ -78,3 +79,8 @@ def document_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each quality filter removes from each language, in every order of applying them."""
     return audit_filters(landing_table(spark, base_dir, "documents"),
                          landing_table(spark, base_dir, "labels"))
+
+
+def document_similarity_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents joined where their sets of three-word shingles are at least 90 % alike."""
+    return similar_documents(landing_table(spark, base_dir, "documents"), width=3, similarity=90)
