@@ -4,11 +4,8 @@ A signature needs many permutations of the shingle universe. Here two give them
 first scatters a shingle over a ring of positions, and coordinate k reads the second one k
 places further on. Its coordinates for a shingle are thus one contiguous slice of a table.
 
-Documents that agree in a band of coordinates share a bucket. Within a bucket, all
-documents are first compared with its most typical one, which links nearly all that belong
-together. What may still link two separate groups is then compared directly. Counts of
-shingles that a document shares with no other rule out most such pairs beforehand, so a
-large group of near copies doesn't turn into all of its pairs.
+Documents that agree in a band of coordinates share a bucket, and only those are compared
+(see ``links``).
 """
 
 from __future__ import annotations
@@ -22,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import small_batches
-from strata.llm.components import connected_components
+from strata.llm.links import components_of_sets
 from strata.llm.shingles import WordHasher, mix64, shingle_sets
 from strata.operators.sinks import stage
 
@@ -53,7 +50,7 @@ def signature(shingles: np.ndarray, ring: np.ndarray) -> np.ndarray:
 def _signed(width: int):
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()),
                         ("n_shingles", pa.int64()), ("set_id", pa.binary()),
-                        ("buckets", pa.list_(pa.int64()))])
+                        ("tiles", pa.list_(pa.int64()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, ring = WordHasher(), _ring()
@@ -78,105 +75,6 @@ def _signed(width: int):
     return sign
 
 
-def _sets(width: int):
-    schema = pa.schema([("node", pa.int64()), ("shingles", pa.list_(pa.int64()))])
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in small_batches(batches):
-            found = [s.view(np.int64) for s in shingle_sets(batch["text"], width, hasher)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array(found, pa.list_(pa.int64()))], schema=schema)
-
-    return sets
-
-
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` with the sizes of their full sets and the number of ``common`` shingles."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.size("left").alias("a_n"), F.size("right").alias("b_n"),
-        F.size(F.array_intersect("left", "right")).alias("common")).distinct()
-
-
-def _similar(similarity: int) -> F.Column:
-    return 100 * F.col("common") >= similarity * (F.col("a_n") + F.col("b_n") - F.col("common"))
-
-
-def _size_class(size: F.Column) -> F.Column:
-    return F.floor(F.log(size) / 0.02).cast("int")
-
-
-def _cross_pairs(members: DataFrame, similarity: int) -> DataFrame:
-    """Pairs that share a hub, belong to separate groups and could be similar enough.
-
-    ``members`` has ``hub``, its group ``main``, ``node`` and its group ``label``, ``n`` (its
-    set's size), ``shared`` (how many of these any other candidate has) and ``common`` (how
-    many the hub has). Two sets share at most what both share with the hub, and what both
-    share with anything but the hub. Sizes are matched by classes about 2 % wide.
-    """
-    others = members.select(
-        "hub", F.col("node").alias("b"), F.col("label").alias("b_label"), F.col("n").alias("b_n"),
-        F.col("common").alias("b_common"), (F.col("shared") - F.col("common")).alias("b_rest"),
-        _size_class(F.col("n")).alias("size_class"))
-    smallest = F.col("n") * similarity / 100
-    largest = F.least(F.col("n") * 100 / similarity,
-                      F.col("shared") * (100 + similarity) / similarity - F.col("n")) + 1e-6
-    outside = (members.where((F.col("label") != F.col("main")) & (largest >= smallest))
-               .select("hub", F.col("node").alias("a"), F.col("label").alias("a_label"),
-                       F.col("n").alias("a_n"), F.col("common").alias("a_common"),
-                       (F.col("shared") - F.col("common")).alias("a_rest"),
-                       F.explode(F.sequence(_size_class(smallest) - 1, _size_class(largest)))
-                       .alias("size_class")))
-    most = F.least("a_common", "b_common") + F.least("a_rest", "b_rest")
-    fits = (100 + similarity) * most >= similarity * (F.col("a_n") + F.col("b_n"))
-    return (outside.join(others, ["hub", "size_class"])
-            .where((F.col("a_label") != F.col("b_label")) & fits)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def _groups(nodes: DataFrame, texts: DataFrame, width: int, similarity: int) -> DataFrame:
-    """``node`` and ``label`` of all nodes that are linked with another."""
-    members = nodes.select("node", F.col("n_shingles").alias("n"),
-                           F.explode("buckets").alias("bucket"))
-    shared_buckets = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members, _ = stage(members.join(shared_buckets, "bucket"), "buckets")
-
-    wanted = nodes.join(members.select("node").distinct(), "node").select(
-        "node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-    same = texts["doc_id"].eqNullSafe(F.col("id")) & (texts["text_hash"] == F.col("hash"))
-    sets, _ = stage(texts.join(wanted, same).select("node", "text")
-                    .mapInArrow(_sets(width), "node long, shingles array<long>"), "shingles")
-
-    own = (sets.select("node", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
-           .where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("own")))
-    members, _ = stage(members.join(own, "node", "left").select(
-        "bucket", "node", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"), "n"),
-        "buckets")
-    hubs = members.groupBy("bucket").agg(
-        F.min(F.struct((-F.col("shared") / F.col("n")).alias("rank"), "node")).alias("hub"))
-    spokes = (members.join(hubs, "bucket").where(F.col("node") != F.col("hub.node"))
-              .select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct())
-    shared = members.select(F.col("node").alias("b"), "shared").distinct()
-    spokes, _ = stage(_compared(spokes, sets).join(shared, "b"), "spokes")
-    labels = connected_components(spokes.where(_similar(similarity)).select("a", "b"))
-
-    label_of, _ = stage(members.select("node").distinct().join(labels, "node", "left").select(
-        "node", F.coalesce("label", "node").alias("label")), "labels")
-    around = (spokes.join(label_of.toDF("a", "main"), "a").join(label_of.toDF("b", "label"), "b")
-              .select(F.col("a").alias("hub"), "main", F.col("b").alias("node"), "label",
-                      F.col("b_n").alias("n"), "shared", "common"))
-    bridges = _compared(_cross_pairs(around, similarity), sets).where(_similar(similarity))
-    ends = (bridges.join(label_of.toDF("a", "a_label"), "a")
-            .join(label_of.toDF("b", "b_label"), "b")
-            .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
-    merged = connected_components(ends).toDF("label", "merged")
-    return (label_of.join(merged, "label", "left")
-            .select("node", F.coalesce("merged", "label").alias("label")))
-
-
 def near_duplicates(docs: DataFrame, width: int = WORDS,
                     similarity: int = SIMILARITY) -> DataFrame:
     """The group of near-duplicates that every document belongs to.
@@ -196,19 +94,9 @@ def near_duplicates(docs: DataFrame, width: int = WORDS,
         "text_hash", F.xxhash64("text"))
     signed, _ = stage(texts.mapInArrow(
         _signed(width), "doc_id long, text_hash long, n_shingles long, set_id binary,"
-                        " buckets array<long>"), "signatures")
-    first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "buckets")).alias("first")
-    smallest_id = F.min("doc_id").alias("smallest_id")  # unlike that of a struct, it skips nulls
-    nodes, _ = stage(signed.where("n_shingles > 0").groupBy("set_id").agg(first, smallest_id)
-                     .select("set_id", F.monotonically_increasing_id().alias("node"),
-                             "smallest_id", "first.*"), "distinct-sets")
-    labels = _groups(nodes, texts, width, similarity)
-    labelled, _ = stage(nodes.select("set_id", "node", "smallest_id").join(labels, "node", "left")
-                        .select("set_id", "smallest_id", F.coalesce("label", "node").alias("label")),
-                        "groups")
-    smallest = labelled.groupBy("label").agg(F.min("smallest_id").alias("component_id"))
-    components = labelled.join(smallest, "label").select("set_id", "component_id")
+                        " tiles array<long>"), "signatures")
+    components = components_of_sets(signed, texts, width, similarity)
     component = F.coalesce("component_id", "doc_id")
-    return signed.drop("buckets").join(components, "set_id", "left").select(
+    return signed.drop("tiles").join(components, "set_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")

@@ -11,8 +11,9 @@ import pytest
 
 from strata.llm.components import connected_components
 from strata.llm.exact_duplicates import EXACT_DUPLICATES_SQL, exact_duplicates
+from strata.llm.links import bitmap
 from strata.llm.near_duplicates import near_duplicates
-from strata.llm.similarity_join import bitmap, part_keys, similar_documents
+from strata.llm.similarity_join import part_keys, similar_documents
 
 SCHEMA = "doc_id long, text string, best string, node string"
 
@@ -96,7 +97,7 @@ def test_components_follow_long_chains(spark):
 
 @pytest.mark.parametrize(("width", "similarity", "tile_rows"), [(3, 90, 1000), (5, 80, 7)])
 def test_similarity_join_matches_all_pairs(spark, monkeypatch, width, similarity, tile_rows):
-    monkeypatch.setattr("strata.llm.similarity_join.TILE_ROWS", tile_rows)
+    monkeypatch.setattr("strata.llm.links.TILE_ROWS", tile_rows)
     rng = random.Random(9)
     words = " ".join(f"v{k}" for k in range(40)).split()
     rows = _copies_and_others()
