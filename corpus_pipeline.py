@@ -19,36 +19,50 @@ from strata.sources.tables import landing_table
 
 def _only(docs: DataFrame, chosen: DataFrame, text_key: F.Column) -> DataFrame:
     """The rows of ``docs`` whose id and text key are in ``chosen``; of equal rows, one."""
-    chosen = chosen.toDF("id", "key").select(F.concat_ws(":", "id", "key").alias("row_key"))
-    keyed = docs.withColumn("row_key", F.concat_ws(":", "doc_id", text_key))
-    return (keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"])
-            .drop("row_key"))
+    chosen = chosen.toDF("id", "text_key").select(F.concat_ws(":", "id", "text_key").alias("key"))
+    keyed = docs.select(F.struct("*").alias("row"), F.concat_ws(":", "doc_id", text_key).alias("key"))
+    return keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, that is, those without a letter.
+    """Tell the language where ``lang`` is null, and drop documents in none (without a letter).
 
-    Without labelled documents no language can be told, which is no reason to drop a text.
+    The model learns from the documents that have a language; these keep theirs. Without any,
+    no language can be told, which is no reason to drop a text or to fill ``lang``. Null and
+    empty texts go. Each row is judged by its own text, so repeated ids and rows don't matter.
     """
-    found = language.identify(docs, language.learn(docs), docs.columns)
-    in_a_language = F.col("lang_pred") != language.UNKNOWN
-    return found.where(in_a_language | F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    model = language.learn(docs)
+    found = docs.select(F.struct("*").alias("row"),
+                        language.language_of(F.col("text"), model)["lang_pred"].alias("lang_pred"))
+    told = F.nullif("lang_pred", F.lit(language.UNKNOWN))
+    return (found.where(told.isNotNull() | F.col("row.text").rlike(r"\p{L}"))
+            .withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", told)))
+            .select("row.*"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents with equal texts."""
+    """Keep one of each group of documents whose texts differ in white space at most.
+
+    The longest stays, then the smallest id. Null texts are empty texts, of which one stays.
+    """
     chosen = exact_duplicates(docs).where("kept").select("doc_id", "text_sha256")
     return _only(docs, chosen, text_digest(F.col("text")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near-duplicates."""
+    """Keep the smallest id of each group of near-duplicates.
+
+    Texts without words are alike to nothing, so they stay. Of equal rows, one stays.
+    """
     chosen = near_duplicates(docs).where("kept").select("doc_id", "text_hash")
     return _only(docs, chosen, F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences that hold all remaining documents, with their token ids."""
+    """Training sequences that hold all documents, with their token ids.
+
+    Null and empty texts hold an end mark alone. Repeated rows are packed as often as they occur.
+    """
     return pack_documents(docs, with_ids=True)
 
 

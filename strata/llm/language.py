@@ -8,19 +8,16 @@ say how readily the language changes from one word to the next.
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from strata.llm.batches import small_batches
-from strata.llm.shingles import WordHasher, text_chunks
+from strata.llm.shingles import CHUNK_BYTES, WordHasher, text_chunks
 
 #: Different texts that training takes of each language, chosen by a hash of their text.
 SAMPLE = 400
@@ -29,8 +26,10 @@ UNKNOWN = "und"
 NGRAMS = (2, 3, 4)
 TABLE_BITS = 16
 LEXICON = 20_000
-#: Words whose posteriors are computed together; a longer document has its own turn.
-GROUP_WORDS = 500_000
+#: Words whose posteriors are computed together.
+GROUP_WORDS = 200_000
+#: A longer text is labelled in windows of so many words, each by itself.
+WINDOW_WORDS = 2000
 
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalpha())
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -214,62 +213,81 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
     different = labelled.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
-    counts = {row.lang: row["count"] for row in different.groupBy("lang").count().collect()}
-    if not counts:
-        return train([], [])
-    share = functools.reduce(
-        lambda rest, item: F.when(F.col("lang") == item[0], min(1.0, sample / item[1]))
-        .otherwise(rest), counts.items(), F.lit(0.0))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40)
-    rows = sorted(labelled.where(chosen).distinct().collect())
+    shares = different.groupBy("lang").agg((sample / F.count(F.lit(1))).alias("share"))
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * (1 << 40)
+    rows = sorted(labelled.join(shares, "lang").where(chosen).select("text", "lang").distinct().collect())
     return train([row.text for row in rows], [row.lang for row in rows])
 
 
-def identify(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The language of every document by its whole text.
-
-    Takes ``text`` and the columns to ``keep``; others are ignored. Returns a row per input row:
-    those columns, ``lang_pred`` and ``score``, the language's mean probability over all words.
-    Null texts and texts without a letter get ``und`` and score 0, as all do if the model
-    was given no labelled text. Repeated rows get equal results.
+def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bytes, offsets and text numbers of consecutive texts; a long text comes in several pieces."""
+    at = 0
+    for data, offsets in text_chunks(texts):
+        owners = np.arange(at, at + len(offsets) - 1)
+        at += len(owners)
+        while len(data) > CHUNK_BYTES:  # then it is one text
+            after = _LETTERS[data[CHUNK_BYTES:]] == 0
+            cut = CHUNK_BYTES + int(np.argmax(after)) if after.any() else len(data)
+            yield data[:cut], np.array([0, cut]), owners
+            data = data[cut:]
+            offsets = np.array([0, len(data)])
+        yield data, offsets, owners
+
+
+def _shares(texts: pa.Array, model: Model, hasher: WordHasher) -> np.ndarray:
+    """Text x language: the mean probability of each language over the words of each text."""
+    sums = np.zeros((len(texts), len(model.languages)))
+    scores, begins, owners, waiting = [], [], [], 0
+    for data, offsets, numbers in _pieces(texts):
+        words = read_words(data, offsets, hasher)
+        scores.append(model.scores(words))
+        for owner, begin, end in zip(numbers, words.begins[:-1], words.begins[1:], strict=True):
+            windows = range(waiting + begin, waiting + end, WINDOW_WORDS)
+            begins += windows
+            owners += [owner] * len(windows)
+        waiting += len(scores[-1])
+        if waiting >= GROUP_WORDS or numbers[-1] == len(texts) - 1:
+            if waiting:
+                given = posteriors(np.concatenate(scores), np.append(begins, waiting), model.transitions)
+                np.add.at(sums, owners, np.add.reduceat(given, begins, axis=0, dtype=np.float64))
+            scores, begins, owners, waiting = [], [], [], 0
+    return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
+
+
+def language_of(text: Column, model: Model) -> Column:
+    """The language of each whole text: a struct of ``lang_pred`` and ``score``.
+
+    The score is the language's mean probability over all words. Null texts and texts without a
+    letter get ``und`` and score 0, as all do if the model was given no labelled text. Only
+    the texts go through Python, in batches whose results need little memory.
     """
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(_SEPARATORS)
-        for batch in small_batches(batches, 2000):
-            shares, scores, begins = [], [], [np.zeros(1, dtype=np.int64)]
-
-            def finish() -> None:
-                starts = np.concatenate(begins)
-                given = posteriors(np.concatenate(scores), starts, model.transitions)
-                sums = np.vstack((np.zeros((1, given.shape[1])), np.cumsum(given, axis=0,
-                                                                           dtype=np.float64)))
-                lengths = np.maximum(np.diff(starts), 1)[:, None]
-                shares.append((sums[starts[1:]] - sums[starts[:-1]]) / lengths)
-                scores.clear()
-                begins[:] = [np.zeros(1, dtype=np.int64)]
-
-            for data, offsets in text_chunks(batch["text"]) if model.languages else ():
-                words = read_words(data, offsets, hasher)
-                scores.append(model.scores(words))
-                begins.append(words.begins[1:] + begins[-1][-1])
-                if begins[-1][-1] >= GROUP_WORDS:
-                    finish()
-            if scores:
-                finish()
-            share = np.concatenate(shares) if shares else np.zeros((len(batch), 1))
-            best = share.argmax(axis=1)
-            top = np.minimum(share[np.arange(len(share)), best], 1.0)
-            languages = [model.languages[k] if model.languages else UNKNOWN for k in best]
-            ascii_letters = pc.match_substring_regex(batch["text"], "[A-Za-z]")
+        for texts in columns:
+            languages, top = [], []
+            for start in range(0, len(texts), 2000) if model.languages else ():
+                shares = _shares(texts[start:start + 2000], model, hasher)
+                languages += [model.languages[k] for k in shares.argmax(axis=1)]
+                top += np.minimum(shares.max(axis=1), 1.0).tolist()
+            languages, top = languages or [UNKNOWN] * len(texts), top or [0.0] * len(texts)
+            ascii_letters = pc.match_substring_regex(texts, "[A-Za-z]")
             for k, plain in enumerate(ascii_letters.to_pylist()):
-                if not plain and not any(map(str.isalpha, batch["text"][k].as_py() or "")):
+                if not plain and not any(map(str.isalpha, texts[k].as_py() or "")):
                     languages[k], top[k] = UNKNOWN, 0.0
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[name] for name in keep), pa.array(languages, pa.string()),
-                 pa.array(top, pa.float64())], [*keep, "lang_pred", "score"])
-
-    kept = docs.select(*keep)
-    schema = StructType([*kept.schema, StructField("lang_pred", StringType()),
-                         StructField("score", DoubleType())])
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(label, schema)
+            yield pa.StructArray.from_arrays(
+                [pa.array(languages, pa.string()), pa.array(top, pa.float64())], ["lang_pred", "score"])
+
+    # Not deterministic for the optimizer, so that a filter on the result doesn't label twice.
+    return F.arrow_udf(label, "lang_pred string, score double").asNondeterministic()(text)
+
+
+def identify(docs: DataFrame, model: Model) -> DataFrame:
+    """The language of every document by its whole text (see ``language_of``).
+
+    Takes ``doc_id`` and ``text``; other columns are ignored. Returns a row per input row:
+    ``doc_id``, ``lang_pred`` and ``score``. Repeated rows get equal results. An empty table
+    gives an empty result.
+    """
+    return docs.select("doc_id", language_of(F.col("text"), model).alias("found")).select(
+        "doc_id", "found.*")

@@ -71,8 +71,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = landing_table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language.learn(docs.where(~held_out))
-    return (language.identify(docs, model)
-            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+    return language.identify(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def document_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
