@@ -27,13 +27,15 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
-#: Words encoded by one query.
-BLOCK = 50_000
+#: Words and bytes encoded by one query at most; a longer word has its own.
+BLOCK, BLOCK_BYTES = 50_000, 1 << 20
 #: Distinct words a Python worker remembers before it starts afresh.
 REMEMBERED = 600_000
-#: A longer word (in bytes) takes a round for each merge, and each round rewrites all of
-#: it, so such rare words are left to the tiktoken library.
-LONGEST = 400
+#: Longer words (in bytes) are first cut wherever no merge can lead across. A word takes a round
+#: for each merge, and each round rewrites all of it.
+LONG = 100
+#: Pieces that are still longer would take minutes, so these are left to the tiktoken library.
+LONGEST = 20_000
 
 ENCODE = """
 with recursive rounds(word, tokens, pair) as (
@@ -70,6 +72,9 @@ class Codec:
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in map(bytes.split, vocabulary.splitlines())}
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        self._neighbours = np.zeros((256, 256), dtype=bool)
+        for token in self.ranks:
+            self._neighbours[list(token[:-1]), list(token[1:])] = True
         merges = [(self.ranks[token[:k]], self.ranks[token[k:]], rank)
                   for token, rank in self.ranks.items() for k in range(1, len(token))
                   if token[:k] in self.ranks and token[k:] in self.ranks]
@@ -94,22 +99,35 @@ class Codec:
 
     def encode(self, words: list[str]) -> list[str]:
         """The comma-joined ids of each word."""
-        raw = [word.encode() for word in words]
-        ids = [str(self.ranks[word]) if word in self.ranks else None for word in raw]
-        for k, word in enumerate(raw):
-            if len(word) > LONGEST and ids[k] is None:
-                ids[k] = ",".join(map(str, self._whole._encode_single_piece(word)))
-        left = [k for k, known in enumerate(ids) if known is None]
-        for start in range(0, len(left), BLOCK):
-            block = left[start:start + BLOCK]
-            sizes = np.array([len(raw[k]) for k in block])
-            word = np.repeat(np.arange(len(block)), sizes)
-            position = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            data = np.frombuffer(b"".join(raw[k] for k in block), dtype=np.uint8)
+        pieces = [self._cut(word.encode()) for word in words]
+        ids = {piece: str(self.ranks[piece]) if piece in self.ranks else None
+               for cut in pieces for piece in cut}
+        left = sorted((piece for piece, known in ids.items() if known is None), key=len)
+        while left and len(left[-1]) > LONGEST:
+            piece = left.pop()
+            ids[piece] = ",".join(map(str, self._whole._encode_single_piece(piece)))
+        sizes = np.array([len(piece) for piece in left], dtype=np.int64)
+        start, ends = 0, np.cumsum(sizes)
+        while start < len(left):
+            most = BLOCK_BYTES + (ends[start - 1] if start else 0)
+            stop = max(start + 1, min(start + BLOCK, int(np.searchsorted(ends, most, side="right"))))
+            block, lengths = left[start:stop], sizes[start:stop]
+            word = np.repeat(np.arange(len(block)), lengths)
+            position = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            data = np.frombuffer(b"".join(block), dtype=np.uint8)
             table = pa.table({"word": word, "position": position, "token": self._bytes[data]})
-            for k, found in zip(block, self._query(ENCODE, "bytes", table), strict=True):
-                ids[k] = found
-        return ids
+            ids.update(zip(block, self._query(ENCODE, "bytes", table), strict=True))
+            start = stop
+        return [ids[cut[0]] if len(cut) == 1 else ",".join([ids[piece] for piece in cut])
+                for cut in pieces]
+
+    def _cut(self, word: bytes) -> list[bytes]:
+        """A long word in pieces, cut between bytes that no token has next to each other."""
+        if len(word) <= LONG or word in self.ranks:
+            return [word]
+        data = np.frombuffer(word, dtype=np.uint8)
+        cuts = (np.flatnonzero(~self._neighbours[data[:-1], data[1:]]) + 1).tolist()
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
 
     def decode(self, runs: list[str]) -> list[bytes]:
         """The bytes of each non-empty run of comma-joined ids."""

@@ -44,9 +44,9 @@ _NAMES = re.compile(
     r"""(?<![^\s"'/])(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 _PARTS = re.compile(r"""
-    <!--.*?(?:-->|\Z) | <[!?][^>]*>?
+    <!--.*?(?:-->|\Z) | <[!?][^>]*>? | </?\Z
   | <(?P<raw>script|style)\b.*?(?:</(?P=raw)\s*>|\Z)
-  | <(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>
+  | <(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?>[^>"']|"[^"]*"|'[^']*'|["'])*?)(?:>|\Z)
   | (?P<text>[^<]+|<)""", re.I | re.S | re.X)
 
 
@@ -70,7 +70,7 @@ def read_parts(source: str) -> list[Part]:
 
     The page's first <article> and <main> are no asides, whatever stands around them; later ones
     may be comments or teasers. A form that holds most of the page's words is no aside either, but
-    a frame around the page.
+    a frame around the page. A tag that the end of the page cuts off is still a tag.
     """
     parts: list[Part] = []
     open_tags: list[tuple[str, str, str, bool, int]] = []  # tag, kind of text, aside, marked, form
@@ -143,29 +143,36 @@ def learn_weights(sources: list[str]) -> dict[str, float]:
     return weights | {f"{slash}{tag}>": 0.0 for slash in ("<", "</") for tag in MARKERS}
 
 
-def main_text(source: str, weights: dict[str, float]) -> str:
-    """The text blocks of the best stretch of a page, one to a line.
+def scores(parts: list[Part], weights: dict[str, float]) -> list[float]:
+    """What each part adds to a stretch.
 
-    An aside within an article is left out of the text, so it doesn't count against the stretch
-    either. On pages without a marked article this holds for all asides but those that divide a
-    page, such as its navigation.
+    An aside within an article is left out of the text, so it adds nothing. On pages without a
+    marked article this holds for all asides but those that divide a page, such as its navigation.
     """
-    parts = read_parts(source)
     unmarked = not any(part.marked for part in parts)
-    best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    for k, part in enumerate(parts):
-        if part.aside and (part.marked or unmarked and part.aside not in DIVIDERS):
-            continue
+    return [0.0 if part.aside and (part.marked or unmarked and part.aside not in DIVIDERS)
+            else weights.get(_kind(part), 1.0) * len(part.text.split()) if part.text
+            else weights.get(part.kind, -1.0) for part in parts]
+
+
+def best_stretch(given: list[float]) -> slice:
+    """The consecutive scores with the greatest sum above 0, if any."""
+    best, total, start, region = 0.0, 0.0, 0, slice(0, 0)
+    for k, score in enumerate(given):
         if total <= 0:
             total, start = 0.0, k
-        if part.text:
-            total += weights.get(_kind(part), 1.0) * len(part.text.split())
-        else:
-            total += weights.get(part.kind, -1.0)
+        total += score
         if total > best:
-            best, region = total, (start, k + 1)
+            best, region = total, slice(start, k + 1)
+    return region
+
+
+def main_text(source: str, weights: dict[str, float]) -> str:
+    """The text blocks of the best stretch of a page, one to a line."""
+    parts = read_parts(source)
+    region = best_stretch(scores(parts, weights))
     blocks, block = [], []
-    for part in [*parts[slice(*region)], Part("", "", True, "", False)]:
+    for part in [*parts[region], Part("", "", True, "", False)]:
         if not (part.text and part.aside):
             block.append(html.unescape(part.text) if part.text else
                          " " if part.kind == "<br>" else "")

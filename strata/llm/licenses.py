@@ -186,11 +186,12 @@ def scan(text: str, automata: dict[str, Automaton]) -> dict:
     joined = b" " + b" ".join(words) + b" "
     places, base = [], set()
     for phrase, label in PHRASES.items():
-        at = joined.find(wanted := f" {phrase} ".encode())
+        start, before, at = 0, 0, joined.find(wanted := f" {phrase} ".encode())
         while at >= 0:
-            places.append(joined.count(b" ", 0, at))
+            start += joined.count(b" ", before, at)
+            places.append(start)
             base.add(label)
-            at = joined.find(wanted, at + 1)
+            before, at = at, joined.find(wanted, at + 1)
     accepted, spans = set(), []
     for name, automaton in automata.items():
         if b" " + automaton.anchor + b" " in joined:

@@ -54,7 +54,8 @@ def assign_shards(rows: DataFrame, key: str, size: F.Column,
     ``size`` is a row's size in bytes; null counts as 0. Returns a row per input row: the
     ``key``, ``bytes``, ``shard`` (the hash prefix in binary digits, empty for the only
     shard), ``depth`` (its number of bits) and ``shard_bytes``. A row above the limit fits
-    no shard and has one of its own. Rows of one key, null included, share a shard unless
+    no shard and has one of its own, as have rows that all hash bits leave in a cell above
+    it; where their bits are equal, a number follows them (``-2``). Rows of one key, null included, share a shard unless
     together they exceed one. Repeated rows are all kept. An empty table gives an empty result.
     """
     own_bits = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 33)
@@ -64,9 +65,7 @@ def assign_shards(rows: DataFrame, key: str, size: F.Column,
         F.coalesce(size, F.lit(0)).cast("long").alias("bytes"),
         F.shiftleft(key_bits, 31).bitwiseOR(own_bits).alias("hash"),
     ), "shard-rows")
-    alone = rows.where(F.col("bytes") > limit).select(
-        "key", "bytes", F.col("hash").alias("prefix"), F.lit(HASH_BITS).alias("depth"),
-        F.col("bytes").alias("shard_bytes"))
+    alone = rows.where(F.col("bytes") > limit)
     rest = rows.where(F.col("bytes") <= limit)
     total = rest.agg(F.sum("bytes")).first()[0] or 0
     if total <= limit:
@@ -83,10 +82,17 @@ def assign_shards(rows: DataFrame, key: str, size: F.Column,
             rest = (rest.withColumn("cell", _prefix(bits))
                     .join(directory.select("cell"), "cell", "left_anti").drop("cell"))
             if bits == HASH_BITS or rest.isEmpty():
+                alone = alone.unionByName(rest)  # no bit is left to tell these rows apart
                 break
             rest, _ = stage(rest, "shard-rows")
             known, bits = bits, min(HASH_BITS, bits + 2 * SPARE_BITS)
+    equal = Window.partitionBy("hash").orderBy("bytes")
+    alone = alone.select(
+        "key", "bytes", _prefix(HASH_BITS).alias("prefix"), F.lit(HASH_BITS).alias("depth"),
+        F.col("bytes").alias("shard_bytes"), F.row_number().over(equal).alias("number"))
     digits = F.when(F.col("depth") == 0, "").otherwise(
         F.expr("lpad(conv(prefix, 10, 2), depth, '0')"))
-    return placed.unionByName(alone).select(
-        F.col("key").alias(key), "bytes", digits.alias("shard"), "depth", "shard_bytes")
+    number = F.when(F.col("number") > 1, F.concat(F.lit("-"), F.col("number")))
+    shard = F.concat(digits, F.coalesce(number, F.lit("")))
+    return placed.unionByName(alone, allowMissingColumns=True).select(
+        F.col("key").alias(key), "bytes", shard.alias("shard"), "depth", "shard_bytes")

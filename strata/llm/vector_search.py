@@ -98,13 +98,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` vectors with the greatest inner product for every query.
 
     Both tables have ``vec_id`` and ``vector`` (array<long>); other columns are ignored. A
-    vector is no neighbour of a query with its id. Null vectors take no part, and shorter
+    vector is no neighbour of a query with its id. Null vectors and rows without an id take no part, and shorter
     vectors count as ending in zeros. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id. A query gets fewer rows where there are fewer
     others. Repeated rows each count. Empty tables give an empty result.
     """
-    vectors = vectors.where("vector is not null").select("vec_id", "vector")
-    queries = queries.where("vector is not null").select(F.col("vec_id").alias("query_id"),
+    complete = "vector is not null and vec_id is not null"
+    vectors = vectors.where(complete).select("vec_id", "vector")
+    queries = queries.where(complete).select(F.col("vec_id").alias("query_id"),
                                                          "vector")
     rows, size = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     size = max(1, size or 0, queries.agg(F.max(F.size("vector"))).first()[0] or 0)

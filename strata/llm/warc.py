@@ -130,6 +130,11 @@ def _read_records(source: BinaryIO, wanted: list[tuple[str, frozenset]],
         position = skip
 
 
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a folder; Hadoop's names for S3 paths are accepted."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
 class _File(InputPartition):
     def __init__(self, path: str) -> None:
         self.path = path
@@ -157,7 +162,7 @@ class WarcReader(DataSourceReader):
                 yield given
 
     def partitions(self) -> Sequence[InputPartition]:
-        files, root = fs.FileSystem.from_uri(self.path)
+        files, root = _file_system(self.path)
         found = files.get_file_info(fs.FileSelector(root))
         return [_File(info.path) for info in sorted(found, key=lambda info: info.path)
                 if info.is_file and info.path.endswith(".warc.gz")]
@@ -168,7 +173,7 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(name, kinds.get(name, pa.string())) for name in names])
         if not isinstance(partition, _File):  # there are no files
             return
-        files, _ = fs.FileSystem.from_uri(self.path)
+        files, _ = _file_system(self.path)
         rows, size = [], 0
         with files.open_input_file(partition.path) as source:
             for record in _read_records(source, self.wanted, "payload" in names):
@@ -187,7 +192,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path, self.date = path, date
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
-        files, root = fs.FileSystem.from_uri(self.path)
+        files, root = _file_system(self.path)
         files.create_dir(root)
         paths, out = [], None
         for batch in iterator:
@@ -203,7 +208,7 @@ class WarcWriter(DataSourceArrowWriter):
         return _Written(paths)
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        files, _ = fs.FileSystem.from_uri(self.path)
+        files, _ = _file_system(self.path)
         for path in (path for message in messages if message for path in message.paths):
             files.move(path, path.removesuffix(".pending") + ".warc.gz")
 
@@ -252,7 +257,7 @@ def archive_pages(pages: DataFrame, path: str) -> None:
     Takes ``page_id``, ``url`` and ``html``; other columns are ignored. The payload is the
     source in UTF-8; null gives an empty one. Of pages with equal payloads of at least
     LEAST_REVISIT_BYTES, the one with the largest ``page_id`` is stored and the others are
-    revisits of it. Rows that repeat that id are all stored.
+    revisits of it. Rows that repeat that id are all stored, as are rows without an id.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digest = F.unhex(F.sha1(payload)).alias("digest")
@@ -262,7 +267,7 @@ def archive_pages(pages: DataFrame, path: str) -> None:
                                         F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = (keys.join(stored, "digest").where("page_id < stored_id")
                 .select("page_id", "digest", "stored_id").distinct())
-    urn = lambda column: F.concat(F.lit("urn:page:"), column.cast("string"))
+    urn = lambda column: F.concat(F.lit("urn:page:"), F.coalesce(column.cast("string"), F.lit("")))
     revisited = F.col("stored_id").isNotNull()
     sources = pages.select("page_id", "url", "html", digest)
     write_archives(sources.join(revisits, ["page_id", "digest"], "left").select(
@@ -277,7 +282,7 @@ def archive_pages(pages: DataFrame, path: str) -> None:
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """What ``archive_pages`` stored: a row per record, read from the headers alone."""
-    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    page = lambda column: F.substring_index(column, ":", -1).try_cast("long")
     columns = ["record_id", "record_type", "refers_to", "payload_digest", "payload_bytes"]
     return read_archives(spark, path, columns).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

@@ -1,6 +1,7 @@
 """Operators on pages and single texts. All pages and texts here are made up for the tests."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -71,6 +72,39 @@ def test_names_of_asides():
         assert html_text.main_text(page.format(name), {}) == text
 
 
+def test_cut_off_pages_leave_no_markup():
+    page = "<main><p>Some text with a few words</p><p>and more of it"
+    for end in ("<", "</", "</p", "<div", '<div class="x y" data-a="b" title="cut off he', "<!-- note", "<!doc",
+                "<script>let a = 1", "<a " + 'title="x" ' * 10_000, "<a " + "title='\"' " * 10_000 + '"'):
+        started = time.monotonic()
+        assert html_text.main_text(page + end, {}) == "Some text with a few words\nand more of it"
+        assert time.monotonic() - started < 1
+
+
+def test_best_stretch_matches_every_stretch():
+    rng = np.random.default_rng(8)
+    for size in [0, 1, 2, *range(3, 60)]:
+        given = rng.integers(-5, 5, size).astype(float).tolist()
+        every = [sum(given[a:b]) for a in range(size) for b in range(a, size + 1)]
+        assert sum(given[html_text.best_stretch(given)]) == max(every, default=0)
+
+
+def test_archives_hold_pages_without_an_id(spark):
+    text = "x" * 1000
+    pages = spark.createDataFrame([(None, "u", text), (3, "u", text), (1, "u", text), (None, None, None)],
+                                  "page_id long, url string, html string")
+    found = warc.round_trip(pages).select("page_id", "record_type", "refers_to", "payload_bytes").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (None, "response", None, 1000), (3, "response", None, 1000), (1, "revisit", 3, 1000),
+        (None, "response", None, 0)], key=str)
+
+
+def test_archive_folders_may_have_hadoop_names():
+    for path in ("s3a://bucket/pages", "s3n://bucket/pages", "s3://bucket/pages"):
+        files, root = warc._file_system(path + "?region=eu-west-1")
+        assert (files.type_name, root) == ("s3", "bucket/pages")
+
+
 def test_archives_store_equal_pages_once(spark):
     long, other = "é" * 700, "b" * 1000
     sources = {1: long, 2: other, 3: long, 4: "short", 5: "short", 6: None, 7: long, 8: ""}
@@ -124,6 +158,33 @@ def test_shards_fit_and_split_only_when_oversized(spark):
     assert sharding.assign_shards(rows.limit(0), "key", F.col("size")).count() == 0
 
 
+def test_shards_of_rows_with_equal_hashes(spark, monkeypatch):
+    monkeypatch.setattr(sharding.F, "monotonically_increasing_id", lambda: F.lit(1))
+    rows = spark.createDataFrame([(1, 700), (1, 600), (1, 50), (2, 10), (3, 2000), (3, 3000)], "key long, size long")
+    found = sharding.assign_shards(rows, "key", F.col("size"), 1000).toPandas()
+    assert sorted(found.bytes) == [10, 50, 600, 700, 2000, 3000]
+    shards = found.groupby("shard").agg(bytes=("bytes", "sum"), said=("shard_bytes", "max"))
+    assert (shards.bytes == shards.said).all()
+    assert sorted(shards.bytes[shards.bytes > 1000]) == [2000, 3000]
+
+
+def test_nearest_skips_blocks_that_bounds_rule_out():
+    rng = np.random.default_rng(2)
+    blocks = [(np.arange(10 * k, 10 * k + 10), rng.integers(100 * k, 100 * k + 50, (10, 4))) for k in range(6)]
+    query = np.ones(4, dtype=np.int64)
+    bounds = np.array([(vectors.max(axis=0) @ query) for _, vectors in blocks])
+    wanted = sorted((-int(v @ query), i) for ids, vectors in blocks for i, v in zip(ids.tolist(), vectors))[:5]
+    blocks[:5] = [(ids, None) for ids, _ in blocks[:5]]  # reading one of these would fail
+    found = vector_search.best_of_blocks(-1, query, bounds, blocks, 5)
+    assert found == [(-score, i) for score, i in wanted]
+
+
+def test_nearest_without_ids(spark):
+    vectors = spark.createDataFrame([(None, [9]), (50, [1]), (2, [3])], "vec_id long, vector array<long>")
+    found = vector_search.nearest(vectors, vectors.where("vec_id = 50 or vec_id is null"), 5)
+    assert [tuple(row) for row in found.collect()] == [(50, 1, 2, 3)]
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = [(k, rng.integers(-3, 4, 8).tolist()) for k in range(1500)] + [(9000, None), (9001, [])]
@@ -183,6 +244,13 @@ def test_whole_license_wordings(text, labels):
     assert licenses.scan(text, automata)["labels"] == labels
 
 
+def test_repeated_license_names_take_linear_time():
+    started = time.monotonic()
+    found = licenses.scan("mit license " * 90_000, {})
+    assert (found["n_base"], found["last_word"]) == (90_000, 179_998)
+    assert time.monotonic() - started < 1
+
+
 def test_license_rows(spark):
     docs = spark.createDataFrame([(1, None, 2.0), (2, "x mit license", 3.0)],
                                  "doc_id long, text string, score double")

@@ -1,6 +1,8 @@
 """Tokenizing operators against the libraries whose vocabularies they use."""
 
+import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -33,6 +35,19 @@ def test_bpe_matches_tiktoken_and_decodes(docs):
     assert decoded == {k: (text or "").encode() for k, text in enumerate(TEXTS)}
 
 
+def test_round_trip_with_long_words(spark):
+    rng = random.Random(4)
+    texts = [*TEXTS, "".join(rng.choice("etaoinshr") for _ in range(5000)), "日本" * 2000, "=" * 700 + "x" * 300]
+    found = byte_bpe.round_trip(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    ranks = byte_bpe.Codec(byte_bpe._vocabulary(None)).ranks
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    ids = [library.encode_ordinary(text or "") for text in texts]
+    assert sorted(map(tuple, found.collect())) == [
+        (k, len(ids[k]), digest(",".join(map(str, ids[k])).encode()), digest((text or "").encode()))
+        for k, text in enumerate(texts)]
+
+
 def test_packing_holds_every_token_once(docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
