@@ -16,10 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.llm.shingles import CHUNK_BYTES, WordHasher, text_chunks
 
-#: Different texts that training takes of each language, chosen by a hash of their text.
+#: Different texts that training takes of each language at most, chosen by a hash of their text.
 SAMPLE = 400
 UNKNOWN = "und"
 
@@ -206,17 +207,19 @@ def _expected_moves(scores: np.ndarray, given: np.ndarray, transitions: np.ndarr
 
 
 def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Train on about ``sample`` different texts of each language out of ``text`` and ``lang``.
+    """Train on up to ``sample`` different texts of each language out of ``text`` and ``lang``.
 
-    Rows without a language or text don't count, and copies count once. The sample is taken by
-    a hash of the text and is the only data that reaches the driver.
+    Rows without a language or text don't count, and copies count once. The sample has the
+    smallest hashes of each language, and is the only data that reaches the driver.
     """
-    labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    different = labelled.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
-    shares = different.groupBy("lang").agg((sample / F.count(F.lit(1))).alias("share"))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * (1 << 40)
-    rows = sorted(labelled.join(shares, "lang").where(chosen).select("text", "lang").distinct().collect())
-    return train([row.text for row in rows], [row.lang for row in rows])
+    labelled = (labelled.select("text", "lang", F.xxhash64("text").alias("text_hash"))
+                .where("lang is not null and text is not null"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("text_hash"))
+    chosen = (labelled.select("lang", "text_hash").distinct().withColumn("place", place)
+              .where(F.col("place") <= sample).drop("place"))
+    rows = (labelled.join(F.broadcast(chosen), ["lang", "text_hash"])
+            .select("text", "lang").distinct().collect())
+    return train([row.text for row in sorted(rows)], [row.lang for row in sorted(rows)])
 
 
 def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
