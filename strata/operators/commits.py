@@ -3,6 +3,7 @@
 A table is a folder of numbered commits, each a complete folder of files:
 
 * ``full-<number>-<marks>`` replaces everything stored before it;
+* ``part-<number>-<marks>`` replaces the buckets it holds;
 * ``more-<number>-<marks>`` adds rows to what is stored.
 
 Spark writes a commit's ``_SUCCESS`` file last, so a commit without one belongs to a write
@@ -11,27 +12,40 @@ be the input of its own replacement, because the files it is read from stay as t
 Marks are whole numbers in the folder's name that say how far the table has come, such as
 the newest batch it holds. They become visible in the same moment as the rows.
 
-Replaced versions are kept. Delete them once no running job reads them.
+Large tables that batches change are dealt out by a hash of their key, into folders
+``of_<buckets>=<bucket>`` of each commit. A batch then reads and rewrites only the buckets of
+the keys it brings. Their number grows with the table, so a bucket keeps its size.
+
+Replaced versions are kept until ``drop_replaced`` or you delete them.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.operators.merge import upsert
 from strata.operators.sinks import hadoop_path
 
-_NAME = re.compile(r"(full|more)-(\d+)-([\d_]*)")
+#: A table has so many buckets that each holds up to about this; a smaller one has none.
+BUCKET_BYTES = 256 << 20
+
+_NAME = re.compile(r"(full|part|more)-(\d+)-([\d_]*)")
+_BUCKET = re.compile(r"of_(\d+)=(\d+)")
+#: Commit folders that this process has begun to write.
+_written: set[str] = set()
 
 
 class Commit(NamedTuple):
     """One write of a table; ``complete`` is False when it was stopped."""
 
     number: int
-    full: bool
+    kind: str
     marks: tuple[int, ...]
     path: str
     complete: bool
@@ -49,16 +63,16 @@ def history(spark: SparkSession, path: str) -> list[Commit]:
         name = status.getPath().getName()
         if match := _NAME.fullmatch(name):
             kind, number, marks = match.groups()
-            found.append(Commit(int(number), kind == "full",
+            found.append(Commit(int(number), kind,
                                 tuple(int(m) for m in marks.split("_") if m),
                                 f"{path}/{name}", name in done))
     return sorted(found)
 
 
 def current(spark: SparkSession, path: str) -> list[Commit]:
-    """The commits that hold the table's rows: the newest full one and all later additions."""
+    """The commits that hold the table's rows: the newest full one and all later ones."""
     done = [c for c in history(spark, path) if c.complete]
-    start = max((i for i, c in enumerate(done) if c.full), default=0)
+    start = max((i for i, c in enumerate(done) if c.kind == "full"), default=0)
     return done[start:]
 
 
@@ -71,10 +85,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return newest(spark, path) is not None
 
 
-def read(spark: SparkSession, path: str, fmt: str = "parquet",
-         after: int | None = None) -> DataFrame:
-    """The table's rows; with ``after``, only commits whose first mark is greater."""
-    chosen = [c.path for c in current(spark, path) if after is None or c.marks[0] > after]
+class Layout(NamedTuple):
+    """Where a table's rows lie: for each bucket, or for None without buckets, its folders."""
+
+    buckets: int
+    folders: dict[int | None, list[tuple[Commit, str]]]
+
+
+def layout(spark: SparkSession, path: str) -> Layout:
+    """The folders that hold the table's rows, by bucket."""
+    found, buckets, by_commit = {}, 0, {}
+    root, fs = hadoop_path(spark, f"{path}/*/of_*=*")
+    for status in fs.globStatus(root) or ():
+        folder = status.getPath()
+        by_commit.setdefault(folder.getParent().getName(), []).append(folder.getName())
+    for commit in current(spark, path):
+        names = by_commit.get(commit.path.rsplit("/", 1)[-1])
+        if not names:
+            found.setdefault(None, []).append((commit, commit.path))
+        for name in names or ():
+            buckets, bucket = map(int, _BUCKET.fullmatch(name).groups())
+            if commit.kind != "more":
+                found[bucket] = []
+            found.setdefault(bucket, []).append((commit, f"{commit.path}/{name}"))
+    return Layout(buckets, found)
+
+
+def bucket_of(key: str | Column, buckets: int) -> Column:
+    """The bucket that a key belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def read(spark: SparkSession, path: str, fmt: str = "parquet", after: int | None = None,
+         buckets: Iterable[int] | None = None) -> DataFrame:
+    """The table's rows; with ``after``, only from commits whose first mark is greater, and with
+    ``buckets``, only those of a table that has them."""
+    folders = layout(spark, path).folders
+    chosen = [folder for bucket in (folders if buckets is None else buckets)
+              for commit, folder in folders.get(bucket, ())
+              if after is None or commit.marks[0] > after]
     if not chosen:
         raise FileNotFoundError(f"no complete table at {path}")
     return spark.read.format(fmt).load(chosen)
@@ -82,8 +131,12 @@ def read(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def _write(df: DataFrame, path: str, kind: str, marks: Sequence[int], fmt: str) -> None:
     number = max((c.number for c in history(df.sparkSession, path)), default=0) + 1
-    name = f"{kind}-{number:06d}-{'_'.join(map(str, marks))}"
-    df.write.format(fmt).mode("errorifexists").save(f"{path}/{name}")
+    target = f"{path}/{kind}-{number:06d}-{'_'.join(map(str, marks))}"
+    _written.add(target)
+    dealt = [name for name in df.columns if re.fullmatch(r"of_\d+", name)]
+    if dealt:  # files of one bucket each; large buckets get several
+        df = df.hint("rebalance", *dealt)
+    df.write.format(fmt).mode("errorifexists").partitionBy(*dealt).save(target)
 
 
 def replace(df: DataFrame, path: str, marks: Sequence[int] = (), fmt: str = "parquet") -> None:
@@ -91,6 +144,71 @@ def replace(df: DataFrame, path: str, marks: Sequence[int] = (), fmt: str = "par
     _write(df, path, "full", marks, fmt)
 
 
+def replace_buckets(df: DataFrame, path: str, marks: Sequence[int] = (), fmt: str = "parquet") -> None:
+    """Replace the buckets in ``df``, which has a column ``of_<buckets>``; the others stay."""
+    _write(df, path, "part", marks, fmt)
+
+
 def add(df: DataFrame, path: str, marks: Sequence[int] = (), fmt: str = "parquet") -> None:
     """Add the rows of ``df``; creates the table on first use."""
     _write(df, path, "more", marks, fmt)
+
+
+def _dealt(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumn(f"of_{buckets}", bucket_of(key, buckets))
+
+
+def rewrite(path: str, key: str, changed: DataFrame,
+            update: Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame],
+            marks: Sequence[int] = (), fmt: str = "parquet") -> None:
+    """Update the buckets of a table that the keys in ``changed`` belong to.
+
+    ``update`` gets the stored rows of these buckets, and a function that reduces any table with
+    the column ``key`` to them. It returns the buckets' new rows: no bucket may lose all of its.
+    """
+    spark = changed.sparkSession
+    buckets, folders = layout(spark, path)
+    needed = sum(_bytes(spark, folder) for rows in folders.values() for _, folder in rows) / BUCKET_BYTES
+    if needed > max(1, buckets) or not buckets:
+        rows = update(read(spark, path, fmt), lambda table: table)
+        if needed > 1:
+            rows = _dealt(rows, key, 1 << math.ceil(math.log2(2 * needed)))
+        return replace(rows, path, marks, fmt)
+    touched = sorted(row[0] for row in changed.select(bucket_of(key, buckets)).distinct().collect())
+    stored = (read(spark, path, fmt, buckets=touched) if any(b in folders for b in touched)
+              else read(spark, path, fmt).where("false"))
+    rows = update(stored, lambda table: table.where(bucket_of(key, buckets).isin(touched)))
+    _write(_dealt(rows, key, buckets), path, "part", marks, fmt)
+
+
+def merge(df: DataFrame, path: str, key: str, marks: Sequence[int] = (),
+          fmt: str = "parquet") -> None:
+    """Let rows with unique keys take the place of stored rows with these keys, or join them.
+
+    Only the buckets of these keys are read and rewritten. NULL keys are never equal, so such
+    rows are added. The table must be written by this function alone.
+    """
+    if exists(df.sparkSession, path):
+        rewrite(path, key, df, lambda stored, _: upsert(stored, df, [key], target_keys_unique=True),
+                marks, fmt)
+    else:
+        replace(df, path, marks, fmt)
+
+
+def _bytes(spark: SparkSession, path: str) -> int:
+    folder, fs = hadoop_path(spark, path)
+    return fs.getContentSummary(folder).getLength()
+
+
+def drop_replaced(spark: SparkSession, path: str) -> list[str]:
+    """Delete all commits that hold none of the table's rows and were written by this process.
+
+    Returns the others, which were written by earlier runs and are yours to delete. No job may be
+    reading the table's older versions.
+    """
+    used = {commit.path for rows in layout(spark, path).folders.values() for commit, _ in rows}
+    unused = [c.path for c in history(spark, path) if c.path not in used]
+    for old in set(unused) & _written:
+        folder, fs = hadoop_path(spark, old)
+        fs.delete(folder, True)
+    return sorted(set(unused) - _written)

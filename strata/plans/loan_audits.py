@@ -189,12 +189,17 @@ def erase_customers(spark: SparkSession, tables: LoanTables, customers: Sequence
 
     Ids are compared without surrounding white space and case. Each table keeps its mark of
     the newest batch, and the watermarks stay, so later runs do not bring the rows back.
+
+    Replaced versions of the tables still hold the customers. Those that this process wrote are
+    deleted. Versions of earlier runs are only named, in an error that takes the place of the
+    result: delete them, then call this again.
     """
     wanted = (spark.createDataFrame([(c,) for c in customers], "customer_id string")
               .select(F.upper(unicode_trim("customer_id")).alias("customer_id")).distinct())
     removed = []
-    for path in (tables.customers, tables.drivers, tables.loans, tables.customers_silver,
-                 tables.drivers_silver, tables.loans_silver, tables.features):
+    erased = (tables.customers, tables.drivers, tables.loans, tables.customers_silver,
+              tables.drivers_silver, tables.loans_silver, tables.features)
+    for path in erased:
         rows = commits.read(spark, path, tables.fmt)
         column = next(c for c in ("customerId", "customer_id") if c in rows.columns)
         owner = F.upper(unicode_trim(rows[column]))
@@ -207,4 +212,7 @@ def erase_customers(spark: SparkSession, tables: LoanTables, customers: Sequence
         kept = rows.join(wanted, owner == wanted["customer_id"], "left_anti")
         commits.replace(kept, path, commits.newest(spark, path).marks, tables.fmt)
     run_summary(spark, tables)
+    left = [folder for path in (*erased, tables.summary, tables.summary_parts) for folder in commits.drop_replaced(spark, path)]
+    if left:
+        raise RuntimeError("replaced versions may hold erased customers; delete " + ", ".join(left))
     return reduce(DataFrame.unionByName, removed)

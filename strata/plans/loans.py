@@ -6,7 +6,8 @@ Layout (all tables below one root, any file format Spark writes):
   ``tbl_loan_transaction`` (appended batches), each row stamped with ``process_ts``;
 * silver  ``tbl_customer_silver``, ``tbl_customer_driver_silver`` (latest row per customer),
   ``tbl_loan_transaction_silver`` (every loan once);
-* gold    ``tbl_feature_loan_trx`` and ``tbl_agg_loan_trx``;
+* gold    ``tbl_feature_loan_trx`` and ``tbl_agg_loan_trx`` (for large feature tables, with the
+  partial summaries ``tbl_agg_loan_trx_parts``);
 * control ``tbl_watermark``, the ledger of the last loaded batch per source.
 
 A batch run at time ``T`` reads the delivery files modified in ``(watermark, T]``,
@@ -31,7 +32,7 @@ from pyspark.sql.types import StructType
 from strata.functions.parsing import day_first_date
 from strata.operators import commits
 from strata.operators.concurrency import run_concurrently
-from strata.operators.merge import additive_merge, latest_per_key, upsert
+from strata.operators.merge import additive_merge, latest_per_key
 from strata.operators.sinks import empty_frame
 from strata.sources import watermark
 from strata.sources.files import read_csv_incremental
@@ -56,9 +57,10 @@ LOAN_RENAMES = {"customerId": "customer_id", "paymentPeriod": "payment_period",
                 "loanAmount": "loan_amount", "currencyType": "currency_type",
                 "evaluationChannel": "evaluation_channel"}
 
-FEATURE_COLUMNS = ("date", "customer_id", "payment_period", "loan_amount", "currency_type",
-                   "evaluation_channel", "interest_rate", "monthly_salary", "health_score",
-                   "current_debt", "category", "is_risk_customer")
+LOAN_COLUMNS = ("date", "customer_id", "payment_period", "loan_amount", "currency_type",
+                "evaluation_channel", "interest_rate")
+FEATURE_COLUMNS = (*LOAN_COLUMNS, "monthly_salary", "health_score", "current_debt", "category",
+                   "is_risk_customer")
 SUMMARY_KEYS = ("date", "payment_period", "currency_type", "evaluation_channel", "category")
 SUMMARY_MEASURES = ("total_loan_amount", "avg_loan_amount", "sum_current_debt",
                     "avg_interest_rate", "max_interest_rate", "min_interest_rate",
@@ -111,6 +113,10 @@ class LoanTables:
     def summary(self) -> str:
         return self.path("tbl_agg_loan_trx")
 
+    @property
+    def summary_parts(self) -> str:
+        return self.path("tbl_agg_loan_trx_parts")
+
     @property
     def quarantine(self) -> str:
         return self.path("tbl_loan_quarantine")
@@ -246,8 +252,8 @@ def load_customers_bronze(spark: SparkSession, tables: LoanTables, delivery: Del
                           batch_ts: dt.datetime) -> bool:
     """Upsert new customer files into bronze on ``customerId``; True if rows were found."""
     def store(batch: DataFrame, time: dt.datetime) -> None:
-        _upsert(spark, customers_batch(batch, time), tables.customers, "customerId",
-                watermark.to_micros(time), tables.fmt)
+        commits.merge(customers_batch(batch, time), tables.customers, "customerId",
+                      [watermark.to_micros(time)], tables.fmt)
     return _load(spark, tables, delivery, tables.customers, batch_ts, store)
 
 
@@ -309,14 +315,6 @@ def loans_silver(bronze: DataFrame) -> DataFrame:
     return bronze.withColumnsRenamed(LOAN_RENAMES)
 
 
-def _upsert(spark: SparkSession, rows: DataFrame, path: str, key: str, mark: int,
-            fmt: str) -> None:
-    """Upsert rows with unique keys into a table that this function alone writes."""
-    if commits.exists(spark, path):
-        rows = upsert(commits.read(spark, path, fmt), rows, [key], target_keys_unique=True)
-    commits.replace(rows, path, [mark], fmt)
-
-
 def _upsert_pending(spark: SparkSession, tables: LoanTables, bronze_path: str, silver_path: str,
                     shape: Callable[[DataFrame], DataFrame]) -> bool:
     found = pending(spark, bronze_path, silver_path, tables.fmt)
@@ -324,7 +322,7 @@ def _upsert_pending(spark: SparkSession, tables: LoanTables, bronze_path: str, s
         return False
     rows, newest = found
     latest = latest_per_key(shape(rows), ["customer_id"], ["process_ts", "inputFile"])
-    _upsert(spark, latest, silver_path, "customer_id", newest, tables.fmt)
+    commits.merge(latest, silver_path, "customer_id", [newest], tables.fmt)
     return True
 
 
@@ -379,6 +377,27 @@ def loan_summary(features: DataFrame) -> DataFrame:
     )
 
 
+def partial_summary(features: DataFrame, *keys: str) -> DataFrame:
+    """Sums, counts and extremes of each group, from which ``merged_summary`` makes the summary."""
+    means = ("loan_amount", "interest_rate", "health_score", "monthly_salary")
+    return features.groupBy(*keys, *SUMMARY_KEYS).agg(
+        *[F.sum(c).alias(f"sum_{c}") for c in (*means, "current_debt")],
+        *[F.count(c).alias(f"n_{c}") for c in means],
+        F.max("interest_rate").alias("max_interest_rate"),
+        F.min("interest_rate").alias("min_interest_rate"))
+
+
+def merged_summary(parts: DataFrame) -> DataFrame:
+    """``loan_summary`` of all features whose partial summaries are given."""
+    mean = lambda c: F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(f"avg_{c}")
+    return parts.groupBy(*SUMMARY_KEYS).agg(
+        F.sum("sum_loan_amount").alias("total_loan_amount"), mean("loan_amount"),
+        F.sum("sum_current_debt").alias("sum_current_debt"), mean("interest_rate"),
+        F.max("max_interest_rate").alias("max_interest_rate"),
+        F.min("min_interest_rate").alias("min_interest_rate"),
+        mean("health_score"), mean("monthly_salary"))
+
+
 def merge_summary_additively(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Add a new summary into a stored one: matched groups add every measure."""
     return additive_merge(stored, new, SUMMARY_KEYS, SUMMARY_MEASURES)
@@ -390,13 +409,20 @@ def _no_drivers(spark: SparkSession) -> DataFrame:
                           .withColumn("process_ts", F.lit(None).cast("timestamp")))
 
 
+def _newer(spark: SparkSession, path: str, mark: int, table: DataFrame, fmt: str) -> DataFrame:
+    """Rows of the silver ``table`` stored at ``path`` from batches after the time ``mark``."""
+    if (newest_batch(spark, path) or 0) <= mark:
+        return table.where("false")
+    rows = commits.read(spark, path, fmt, after=mark)
+    return rows.where(F.col("process_ts") > F.timestamp_micros(F.lit(mark).cast("long")))
+
+
 def run_features(spark: SparkSession, tables: LoanTables) -> bool:
     """Bring the feature table up to date with silver; False if nothing had changed.
 
-    The table's marks are the newest loan batch and the newest driver batch it includes.
-    On a refresh only the customers whose driver row changed since then get all their loans
-    joined again, and new loans of other customers are joined and added; the rest of the
-    table is kept as it is. The big join of all loans therefore runs only on the first build.
+    The table's marks are the newest loan batch and the newest driver batch it includes. On a
+    refresh, only buckets with new loans or changed drivers since then are read and rewritten.
+    Their stored rows hold the loans already, so only new loans are read from silver.
     """
     loan_mark = newest_batch(spark, tables.loans_silver)
     if loan_mark is None:
@@ -406,26 +432,46 @@ def run_features(spark: SparkSession, tables: LoanTables) -> bool:
     stored = commits.newest(spark, tables.features)
     if stored and stored.marks == marks:
         return False
-    loans = commits.read(spark, tables.loans_silver, tables.fmt)
     drivers = (_no_drivers(spark) if driver_mark is None
                else commits.read(spark, tables.drivers_silver, tables.fmt))
+    loans = commits.read(spark, tables.loans_silver, tables.fmt)
     if stored is None:
-        features = loan_features(loans, drivers)
-    else:
-        new_loan, new_driver = (F.col("process_ts") > F.timestamp_micros(F.lit(m).cast("long"))
-                                for m in stored.marks)
-        changed = (drivers.where(new_driver & F.col("customer_id").isNotNull())
-                   .select("customer_id").distinct())
-        kept = (commits.read(spark, tables.features, tables.fmt)
-                .join(changed, "customer_id", "left_anti").select(*FEATURE_COLUMNS))
-        redone = loan_features(loans.join(changed, "customer_id", "left_semi"), drivers)
-        added = loan_features(loans.where(new_loan).join(changed, "customer_id", "left_anti"),
-                              drivers)
-        features = kept.unionByName(redone).unionByName(added)
-    commits.replace(features, tables.features, marks, tables.fmt)
+        commits.replace(loan_features(loans, drivers), tables.features, marks, tables.fmt)
+        return True
+    added = _newer(spark, tables.loans_silver, stored.marks[0], loans, tables.fmt)
+    changed = _newer(spark, tables.drivers_silver, stored.marks[1], drivers, tables.fmt)
+    commits.rewrite(
+        tables.features, "customer_id",
+        added.select("customer_id").union(changed.where("customer_id is not null").select("customer_id")),
+        lambda known, in_buckets: loan_features(
+            known.select(*LOAN_COLUMNS).union(added.select(*LOAN_COLUMNS)), in_buckets(drivers)),
+        marks, tables.fmt)
     return True
 
 
+def _current_summary(spark: SparkSession, tables: LoanTables, features: commits.Commit) -> DataFrame:
+    """The summary of the stored features.
+
+    With features in buckets, each bucket's partial summary is stored, and only buckets rewritten
+    since then are read again. The summary is merged from these much smaller tables, so minima,
+    maxima and means are right without reading the features of unchanged buckets.
+    """
+    buckets, folders = commits.layout(spark, tables.features)
+    if not buckets:
+        return loan_summary(commits.read(spark, tables.features, tables.fmt))
+    known = commits.newest(spark, tables.summary_parts)
+    same = known is not None and known.marks[1] == buckets
+    changed = [bucket for bucket, rows in folders.items()
+               if not same or any(commit.number > known.marks[0] for commit, _ in rows)]
+    if changed:
+        rows = commits.read(spark, tables.features, tables.fmt, buckets=changed)
+        name = f"of_{buckets}"
+        parts = partial_summary(rows.withColumn(name, commits.bucket_of("customer_id", buckets)), name)
+        store = commits.replace_buckets if same else commits.replace
+        store(parts, tables.summary_parts, [features.number, buckets], tables.fmt)
+    return merged_summary(commits.read(spark, tables.summary_parts, tables.fmt))
+
+
 def run_summary(spark: SparkSession, tables: LoanTables, additive: bool = False) -> bool:
     """Rewrite the summary from the feature table, or add it into the stored one.
 
@@ -436,7 +482,7 @@ def run_summary(spark: SparkSession, tables: LoanTables, additive: bool = False)
     stored = commits.newest(spark, tables.summary)
     if features is None or (stored and stored.marks == (features.number,)):
         return False
-    summary = loan_summary(commits.read(spark, tables.features, tables.fmt))
+    summary = _current_summary(spark, tables, features)
     if additive and stored:
         summary = merge_summary_additively(commits.read(spark, tables.summary, tables.fmt), summary)
     commits.replace(summary, tables.summary, [features.number], tables.fmt)

@@ -1,6 +1,7 @@
 """Incremental loan runs on small hand-built deliveries (made up for the tests)."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -164,6 +165,66 @@ def test_erased_customers_stay_away(spark, scratch, two_batches):
     assert _contents(spark, tables) == after
 
 
+def _stored_files(tables):
+    return glob.glob(f"{tables.root}/tbl_*/**/*.parquet", recursive=True)
+
+
+def test_no_stored_file_holds_an_erased_customer(spark, scratch, two_batches):
+    tables = _tables(scratch)
+    plan.run_schedule(spark, tables, two_batches, [T1, T2])
+    holding = lambda: [f for f in _stored_files(tables) if "CUS1" in str(spark.read.parquet(f).collect())]
+    assert len(holding()) > 7  # replaced versions among them
+    erase_customers(spark, tables, ["CUS1"])
+    assert holding() == []
+
+
+def test_erasure_names_versions_of_earlier_runs(spark, scratch, two_batches, monkeypatch):
+    tables = _tables(scratch)
+    plan.run_schedule(spark, tables, two_batches, [T1, T2])
+    monkeypatch.setattr(commits, "_written", set())
+    with pytest.raises(RuntimeError, match="tbl_loan_transaction/more-000001"):
+        erase_customers(spark, tables, ["CUS1"])
+    assert "CUS1" not in str(_contents(spark, tables))
+
+
+def test_buckets_do_not_change_results(spark, scratch, two_batches, undisturbed, monkeypatch):
+    monkeypatch.setattr(commits, "BUCKET_BYTES", 1000)
+    tables = _tables(scratch)
+    plan.run_schedule(spark, tables, two_batches, [T1])
+    plan.run_schedule(spark, tables, two_batches, [T2])
+    assert _contents(spark, tables) == undisturbed
+
+
+def test_one_changed_customer_leaves_most_buckets_alone(spark, scratch, monkeypatch):
+    monkeypatch.setattr(commits, "BUCKET_BYTES", 4000)
+    ids, late = [f"CUS{k}" for k in range(300)], dt.datetime(2024, 3, 10, tzinfo=UTC)
+    rows = {T1: ids, T2: ids[:1], late + dt.timedelta(1): ids[5:6]}
+    times = dict(zip(rows, (EARLY, MID, late), strict=True))
+    deliveries = _deliveries(
+        spark, [_customer(c, str(t), f"c{t:%m%d}.csv", times[t]) for t in rows for c in rows[t]],
+        [_driver(c, t.month, f"d{t:%m%d}.csv", times[t]) for t in rows for c in rows[t]],
+        [_loan(c, 1.0, f"l{t:%m%d}.csv", times[t]) for t in rows for c in rows[t]])
+    tables = _tables(scratch)
+    merged = (tables.customers, tables.customers_silver, tables.drivers_silver, tables.features)
+    plan.run_schedule(spark, tables, deliveries, [T1, T2])  # the second batch deals out the rows
+    before = [commits.layout(spark, path).folders for path in merged]
+    plan.run_schedule(spark, tables, deliveries, [late + dt.timedelta(1)])
+    for path, old in zip(merged, before, strict=True):
+        new = commits.layout(spark, path).folders
+        assert len(old) >= 4 and sum(old[b] != new[b] for b in old) == 1, path
+    parts = commits.newest(spark, tables.summary_parts)
+    assert parts.kind == "part" and len(os.listdir(parts.path)) < 4  # a bucket, and marks of success
+    rebuilt, stored = (table.select(*[F.col(c).cast("decimal(20, 6)") if kind == "double" else F.col(c)
+                                      for c, kind in table.dtypes])
+                       for table in (plan.loan_summary(commits.read(spark, tables.features)),
+                                     commits.read(spark, tables.summary)))
+    assert rebuilt.exceptAll(stored).isEmpty() and stored.exceptAll(rebuilt).isEmpty()
+    features = commits.read(spark, tables.features)
+    assert features.schema["date"].dataType.typeName() == "date"
+    assert features.count() == 302
+    assert [row.health_score for row in features.where("customer_id = 'CUS5'").collect()] == [3, 3]
+
+
 def test_drivers_that_reach_silver_late_still_update_features(spark, scratch):
     deliveries = _deliveries(spark, [_customer("CUS1", "1", "c.csv", EARLY)],
                              [_driver("CUS1", 90, "d1.csv", EARLY), _driver("CUS1", 95, "d2.csv", MID)],
@@ -175,7 +236,8 @@ def test_drivers_that_reach_silver_late_still_update_features(spark, scratch):
     plan.run_features(spark, tables)
     plan.run_drivers_silver(spark, tables)
     plan.run_features(spark, tables)
-    assert [r.health_score for r in commits.read(spark, tables.features).collect()] == [95, 95]
+    features = commits.read(spark, tables.features)
+    assert [(r.health_score, r.date) for r in features.collect()] == [(95, dt.date(2024, 1, 5))] * 2
 
 
 def test_loans_without_any_driver_delivery_are_summarised(spark, scratch, two_batches):
