@@ -85,6 +85,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return newest(spark, path) is not None
 
 
+def claim(spark: SparkSession, path: str, attempt: int = 0) -> bool:
+    """Reserve the next commit of a table; False if another application has done so.
+
+    The reservation is a file that only one application can create. It ends with the commit.
+    """
+    last = newest(spark, path)
+    folder, fs = hadoop_path(spark, f"{path}/_claims")
+    fs.mkdirs(folder)
+    name = f"{last.number if last else 0:06d}-{attempt}"
+    return bool(fs.createNewFile(hadoop_path(spark, f"{path}/_claims/{name}")[0]))
+
+
 class Layout(NamedTuple):
     """Where a table's rows lie: for each bucket, or for None without buckets, its folders."""
 

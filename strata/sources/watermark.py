@@ -1,7 +1,8 @@
 """The watermark ledger: one row per source with the time of its last loaded batch.
 
 The ledger is a small control table (``process``, ``process_timestamp``). An update that is
-stopped leaves the ledger as it was. It is unrelated to Structured Streaming's event-time watermark: it
+stopped leaves the ledger as it was, and applications update it one after another, so none
+loses what another has written. It is unrelated to Structured Streaming's event-time watermark: it
 bookmarks which delivery files an incremental batch load has already read. Only the
 scalar watermark of one source is ever collected to the Spark driver.
 """
@@ -10,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,8 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 # Loads of different sources may run in parallel threads of one application; their
 # read-modify-write updates of the shared ledger are serialized.
 _LEDGER_LOCK = threading.RLock()
+# An application that holds the ledger for longer counts as stopped. An update takes a second.
+CLAIM_SECONDS = 60.0
 
 
 def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -62,6 +67,21 @@ def _frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return out
 
 
+@contextmanager
+def _exclusive(spark: SparkSession, path: str) -> Iterator[None]:
+    """Wait until no other thread or application is updating the ledger, and keep them waiting."""
+    with _LEDGER_LOCK:
+        attempt, since = 0, time.monotonic()
+        before = commits.newest(spark, path)
+        while not commits.claim(spark, path, attempt):
+            time.sleep(0.05)
+            if (last := commits.newest(spark, path)) != before:
+                attempt, since, before = 0, time.monotonic(), last
+            elif time.monotonic() - since > CLAIM_SECONDS:
+                attempt, since = attempt + 1, time.monotonic()
+        yield
+
+
 def _write(spark: SparkSession, path: str, rows: list[tuple], fmt: str) -> None:
     commits.replace(_frame(spark, rows).coalesce(1), path, fmt=fmt)
 
@@ -79,13 +99,12 @@ def register(spark: SparkSession, path: str, names: Sequence[str], seed: dt.date
     Existing rows stay unchanged; a name listed twice is added once; registering
     again changes nothing. Returns the stored ledger.
     """
-    with _LEDGER_LOCK:
-        exists = commits.exists(spark, path)
-        rows = _rows(spark, path, fmt) if exists else []
-        known = {r[0] for r in rows}
-        new_rows = [(n, to_micros(seed)) for n in dict.fromkeys(names) if n not in known]
-        if new_rows or not exists:
-            _write(spark, path, rows + new_rows, fmt)
+    missing = lambda rows: [(n, to_micros(seed)) for n in dict.fromkeys(names)
+                            if n not in {r[0] for r in rows}]
+    if not commits.exists(spark, path) or missing(_rows(spark, path, fmt)):
+        with _exclusive(spark, path):
+            rows = _rows(spark, path, fmt)
+            _write(spark, path, rows + missing(rows), fmt)
     return read_ledger(spark, path, fmt)
 
 
@@ -109,7 +128,7 @@ def lookup(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> d
 def advance(spark: SparkSession, path: str, name: str, ts: dt.datetime,
             fmt: str = "parquet") -> None:
     """Set every row of ``name`` to ``ts``; an unknown name changes nothing."""
-    with _LEDGER_LOCK:
+    with _exclusive(spark, path):
         rows = _rows(spark, path, fmt)
         _write(spark, path, [(p, to_micros(ts) if p == name else t) for p, t in rows], fmt)
 
@@ -120,5 +139,5 @@ def reset(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
     A full reload after a reset must also start from empty bronze tables, otherwise
     the reloaded files are appended a second time.
     """
-    with _LEDGER_LOCK:
+    with _exclusive(spark, path):
         commits.replace(sinks.empty_frame(spark, LEDGER_SCHEMA), path, fmt=fmt)
