@@ -25,8 +25,8 @@ TILE_ROWS = 1000
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """Bits at the hashed places of all shingles, in a power of two of at least 4 a shingle."""
-    n_bits = max(64, 1 << (4 * len(shingles) - 1).bit_length())
+    """Bits at the hashed places of all shingles, in a power of two of at least 16 a shingle."""
+    n_bits = max(64, 1 << (16 * len(shingles) - 1).bit_length())
     bits = np.zeros(n_bits, dtype=np.uint8)
     bits[shingles & np.uint64(n_bits - 1)] = 1
     return np.packbits(bits).tobytes()
@@ -82,8 +82,11 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
         _confirmed(similarity), "a long, b long")
 
 
-def _within_bound(similarity: int):
-    """Pairs in a tile that are in separate groups and may be similar enough, by their bitmaps."""
+def _within_bound(similarity: int, only_best: bool):
+    """Pairs in a tile that are in separate groups and may be similar enough, by their bitmaps.
+
+    With ``only_best``, a set gets one partner in each other group, the most similar by the bound.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         order = np.argsort(tile["n"].to_numpy(), kind="stable")
@@ -97,7 +100,11 @@ def _within_bound(similarity: int):
             total = sizes[low:high] + sizes[k]
             most = (total - np.bitwise_count(bits[low:high] ^ bits[k]).sum(axis=1, dtype=np.int64)) // 2
             fits = right[low:high] & (labels[low:high] != labels[k])
-            other = nodes[low:high][fits & (100 * most >= similarity * (total - most))]
+            chosen = np.flatnonzero(fits & (100 * most >= similarity * (total - most)))
+            if only_best:
+                chosen = chosen[np.argsort(-most[chosen] / total[chosen], kind="stable")]
+                chosen = chosen[np.unique(labels[low:high][chosen], return_index=True)[1]]
+            other = nodes[low:high][chosen]
             found.append(np.array([np.minimum(other, nodes[k]), np.maximum(other, nodes[k])]))
         pairs = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
@@ -105,7 +112,8 @@ def _within_bound(similarity: int):
     return compare
 
 
-def _cross_pairs(members: DataFrame, bitmaps: DataFrame, similarity: int) -> DataFrame:
+def _cross_pairs(members: DataFrame, bitmaps: DataFrame, similarity: int,
+                 only_best: bool) -> DataFrame:
     """Pairs in a common tile but in separate groups whose bitmaps allow a link.
 
     ``members`` has ``tile``, ``node``, its group ``label``, its set's size ``n``, and the group
@@ -129,7 +137,7 @@ def _cross_pairs(members: DataFrame, bitmaps: DataFrame, similarity: int) -> Dat
     pieces = left.union(right).groupBy(*columns, "row", "column").agg(
         (F.max("is_left") == 1).alias("is_left"), (F.max("is_right") == 1).alias("is_right"))
     return (pieces.join(bitmaps, "node").groupBy("tile", "row", "column")
-            .applyInArrow(_within_bound(similarity), "a long, b long").distinct())
+            .applyInArrow(_within_bound(similarity, only_best), "a long, b long"))
 
 
 def _one_tile_each(members: DataFrame) -> DataFrame:
@@ -163,14 +171,18 @@ def _groups(nodes: DataFrame, texts: DataFrame, width: int, similarity: int) ->
     label_of, _ = stage(wanted.select("node").join(labels, "node", "left").select(
         "node", F.coalesce("label", "node").alias("label")), "labels")
 
-    members = members.join(label_of, "node").join(label_of.toDF("hub", "main"), "hub")
-    bridges = _links(_cross_pairs(members, sets.select("node", "bitmap"), similarity), sets, similarity)
-    ends = (bridges.join(label_of.toDF("a", "a_label"), "a")
-            .join(label_of.toDF("b", "b_label"), "b")
-            .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
-    merged = connected_components(ends).toDF("label", "merged")
-    return label_of.join(merged, "label", "left").select(
-        "node", F.coalesce("merged", "label").alias("label"))
+    # One link joins two groups, so the best pairs come first. All others follow, but only where
+    # groups are still separate.
+    for only_best in (True, False):
+        grouped = members.join(label_of, "node").join(label_of.toDF("hub", "main"), "hub")
+        pairs = _cross_pairs(grouped, sets.select("node", "bitmap"), similarity, only_best).distinct()
+        ends = (_links(pairs, sets, similarity).join(label_of.toDF("a", "a_label"), "a")
+                .join(label_of.toDF("b", "b_label"), "b")
+                .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
+        merged = connected_components(ends).toDF("label", "merged")
+        label_of, _ = stage(label_of.join(merged, "label", "left").select(
+            "node", F.coalesce("merged", "label").alias("label")), "labels")
+    return label_of
 
 
 def components_of_sets(signed: DataFrame, texts: DataFrame, width: int,
