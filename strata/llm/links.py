@@ -22,11 +22,15 @@ from strata.operators.sinks import stage
 
 #: Sets in a tile that are compared in one piece; larger tiles are split.
 TILE_ROWS = 1000
+MOST_BITS = 1 << 16
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """Bits at the hashed places of all shingles, in a power of two of at least 16 a shingle."""
-    n_bits = max(64, 1 << (16 * len(shingles) - 1).bit_length())
+    """Bits at the hashed places of all shingles, in a power of two of at least 8 a shingle.
+
+    The largest sets have fewer, so that a piece of a tile stays small.
+    """
+    n_bits = min(MOST_BITS, max(64, 1 << (8 * len(shingles) - 1).bit_length()))
     bits = np.zeros(n_bits, dtype=np.uint8)
     bits[shingles & np.uint64(n_bits - 1)] = 1
     return np.packbits(bits).tobytes()
@@ -176,7 +180,10 @@ def _groups(nodes: DataFrame, texts: DataFrame, width: int, similarity: int) ->
     for only_best in (True, False):
         grouped = members.join(label_of, "node").join(label_of.toDF("hub", "main"), "hub")
         pairs = _cross_pairs(grouped, sets.select("node", "bitmap"), similarity, only_best).distinct()
-        ends = (_links(pairs, sets, similarity).join(label_of.toDF("a", "a_label"), "a")
+        pairs, _ = stage(pairs, "pairs")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        compared, _ = stage(sets.select("node", "shingles").join(ends, "node", "left_semi"), "compared")
+        ends = (_links(pairs, compared, similarity).join(label_of.toDF("a", "a_label"), "a")
                 .join(label_of.toDF("b", "b_label"), "b")
                 .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
         merged = connected_components(ends).toDF("label", "merged")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import small_batches
+from strata.llm.batches import limit_batches, small_batches
 from strata.llm.links import components_of_sets
 from strata.llm.shingles import WordHasher, mix64, shingle_sets
 from strata.operators.sinks import stage
@@ -90,6 +90,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS,
     without words are linked with nothing. Rows that repeat an id and a text get equal
     results. A null id is never the smallest. An empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
     signed, _ = stage(texts.mapInArrow(
