@@ -25,7 +25,7 @@ from strata.operators import sinks
 from strata.operators.asof import latest_at_or_before
 from strata.operators.concurrency import run_concurrently
 from strata.operators.cooccurrence import pair_statistics
-from strata.sources.files import read_json_arrays, with_lineage
+from strata.sources.files import read_json_arrays
 
 HOURLY_KEYS = ("campaign_id", "event_date", "event_hour")
 SESSION_GAP_SECONDS = 30 * 60
@@ -36,7 +36,8 @@ EVENT_TYPES = ("impression", "click", "conversion")
 
 def load_bronze(spark: SparkSession, path: str, load_time: dt.datetime, schema=None) -> DataFrame:
     """Read whole-file JSON arrays (schema inferred unless given) and stamp lineage."""
-    return with_lineage(read_json_arrays(spark, path, schema), "input_file", "load_time", load_time)
+    rows = read_json_arrays(spark, path, schema, "input_file")
+    return rows.withColumn("load_time", F.lit(load_time).cast("timestamp"))
 
 
 # --------------------------------------------------------------------------- silver

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.operators.sinks import stage
+from strata.session import scratch_path
+from strata.sources.json_arrays import json_array_records
+
 # CSV dialect of the deliveries: a header row, RFC 4180 quoting ("" inside quotes),
 # values kept exactly as written (no trimming), UTF-8 text. An unquoted empty field
 # is NULL and a quoted empty field ("") is the empty string; Spark's default would
@@ -23,6 +27,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# JSON arrays up to this size are left to one task each.
+SPLIT_JSON_ABOVE = 256 * 2**20
 
 
 def file_modified() -> Column:
@@ -72,17 +78,31 @@ def read_csv_incremental(spark: SparkSession, path: str, schema: StructType,
     return df.select(*cols)
 
 
-def read_json_arrays(spark: SparkSession, path: str,
-                     schema: StructType | None = None) -> DataFrame:
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType | None = None,
+                     file_column: str | None = None, split_above: int = SPLIT_JSON_ABOVE) -> DataFrame:
     """Read whole-file JSON documents; a top-level array gives one row per element.
 
     Without a schema the fields are inferred (an extra pass over the files); passing
-    the schema skips that pass. Unknown fields are kept when inferring.
+    the schema skips that pass. Unknown fields are kept when inferring. ``file_column``
+    names a column for each row's file name. A file is read by one task, unless one is larger than
+    ``split_above`` bytes: then all are cut at their records, and must be arrays of objects.
     """
+    sizes = spark.read.format("binaryFile").load(path).select(F.max("length")).first()
+    if (sizes[0] or 0) > split_above:
+        records = json_array_records(spark, path)
+        if schema is None:
+            records, _ = stage(records, "json-records")
+            lines = scratch_path(spark, "json-lines")
+            records.select(F.regexp_replace("record", r"[\r\n]", " ")).write.text(lines)
+            schema = spark.read.json(lines).schema
+        rows = records.select(F.from_json("record", schema).alias("row"), "file_name")
+        names = [F.col("file_name").alias(file_column)] if file_column else []
+        return rows.select("row.*", *names)
     reader = spark.read.option("multiLine", "true").option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(path)
+    rows = reader.json(path)
+    return rows.withColumn(file_column, file_name()) if file_column else rows
 
 
 def with_lineage(df: DataFrame, file_column: str, time_column: str,
