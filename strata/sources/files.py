@@ -28,7 +28,7 @@ CSV_OPTIONS = {
 }
 
 # JSON arrays up to this size are left to one task each.
-SPLIT_JSON_ABOVE = 256 * 2**20
+SPLIT_JSON_ABOVE = 512 * 2**20
 
 
 def file_modified() -> Column:
