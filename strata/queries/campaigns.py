@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import campaigns as plan
+from strata.plans import interests
 from strata.session import configure
 from strata.sources.tables import landing_table
 
@@ -89,3 +90,8 @@ def campaign_last_touch_attribution(spark: SparkSession, base_dir: str) -> DataF
 def campaign_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return plan.campaign_daily_spend(silver_events(spark, base_dir))
+
+
+def interest_association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return interests.association_rules(landing_table(spark, base_dir, "user_profiles"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import catalog, commits
 from strata.operators.concurrency import run_concurrently
+from strata.operators.profile import profile_columns
 from strata.plans import campaigns, movies
 from strata.queries.loans import run_scheduled
 from strata.session import configure, scratch_path
@@ -53,3 +54,10 @@ def catalog_full_load(spark: SparkSession, base_dir: str) -> DataFrame:
     database = f"strata_{uuid.uuid4().hex[:12]}"
     catalog.create_database(spark, database, scratch_path(spark, "catalog"))
     return catalog.row_counts(spark, database, load_catalog(spark, base_dir, database))
+
+
+def landing_data_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile every column of the delivered tables, to notice broken deliveries before a load."""
+    configure(spark)
+    names = ("bank_customers", "risk_drivers", "loan_txns", *(stage[0] for stage in STAGES))
+    return profile_columns({name: landing_table(spark, base_dir, name) for name in names})
