@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import sinks
 from strata.plans import movies as plan
+from strata.plans import quality
 from strata.session import configure, scratch_path
 from strata.sources.tables import landing_table
 
@@ -157,3 +158,8 @@ def item_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_monthly_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return plan.rating_monthly_drift(silver_ratings(spark, base_dir))
+
+
+def movie_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return quality.quality_scores(landing_table(spark, base_dir, "ratings"))

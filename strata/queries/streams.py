@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import sinks
 from strata.session import configure, scratch_path
-from strata.streaming import jobs
+from strata.streaming import jobs, loan_alerts
 
 
 def _landing(name: str) -> dict:
@@ -40,3 +40,11 @@ def ad_events_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs.start_event_dedup(spark, base_dir, f"{root}/checkpoint", f"{root}/events",
                            source_options=_landing("ad_events"))
     return sinks.read_table(spark, f"{root}/events")
+
+
+def loan_stacking_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    root = scratch_path(spark, "loan-alerts")
+    loan_alerts.start_loan_stacking_alerts(spark, base_dir, f"{root}/checkpoint", root,
+                                           source_options=_landing("loan_txns"))
+    return loan_alerts.read_alerts(spark, root)

@@ -62,3 +62,23 @@ def test_block_products_skip_one_sided_blocks():
     out = _block_products(diag)
     assert list(out["item_a"]) == [10] and list(out["item_b"]) == [11]
     assert list(out["dot"]) == [2.0] and list(out["sq_a"]) == [1.0] and list(out["sq_b"]) == [4.0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quality_scores_solve_the_equations(spark, data_root, folder):
+    """Against the exact solution of the whole system of equations."""
+    import numpy as np
+
+    got = {r.movieId: r for r in movies.movie_quality_scores(spark, f"{data_root}/{folder}").collect()}
+    ratings = spark.read.parquet(f"{data_root}/{folder}/ratings.parquet").toPandas()
+    pairs = ratings.dropna(subset=["userId", "rating"]).groupby(["userId", "movieId"]).rating.mean().reset_index()
+    users, movie_ids = np.unique(pairs.userId), np.unique(pairs.movieId)
+    design = np.zeros((len(pairs), len(users) + len(movie_ids)))
+    design[np.arange(len(pairs)), np.searchsorted(users, pairs.userId)] = 1
+    design[np.arange(len(pairs)), len(users) + np.searchsorted(movie_ids, pairs.movieId)] = 1
+    mean = pairs.rating.mean()
+    exact = np.linalg.solve(design.T @ design + 25 * np.eye(design.shape[1]),
+                            design.T @ (pairs.rating - mean).to_numpy())[len(users):] + mean
+    assert sorted(got) == list(movie_ids)
+    assert [got[m].score for m in movie_ids] == pytest.approx(list(exact), rel=1e-4)
+    assert sum(r.raters for r in got.values()) == len(pairs)
