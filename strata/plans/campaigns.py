@@ -244,12 +244,11 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         F.coalesce((F.col("ts") - F.lag("ts").over(in_bucket) > F.lit(gap)).cast("int"),
                    F.lit(0)))
     numbered = flagged.withColumn("local", F.sum("inner_start").over(running))
-    partial = (numbered.groupBy("user_id", "bucket", "local")
+    partial = (numbered.groupBy("user_id", "bucket", "local", "campaign_id")
                .agg(F.min("ts").alias("p_start"), F.max("ts").alias("p_end"),
                     F.min("event_time").alias("session_start"),
                     F.max("event_time").alias("session_end"),
-                    F.count(F.lit(1)).alias("events"),
-                    F.collect_set("campaign_id").alias("campaign_set")))
+                    F.count(F.lit(1)).alias("events")))
     buckets = (partial.groupBy("user_id", "bucket")
                .agg(F.min("p_start").alias("first_ts"), F.max("p_end").alias("last_ts"),
                     F.max("local").alias("inner_starts")))
@@ -263,14 +262,12 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         "user_id", "bucket", "first_starts",
         F.coalesce(F.sum(F.col("first_starts") + F.col("inner_starts")).over(before), F.lit(0))
         .alias("offset"))
+    whole = (F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+             F.sum("events").alias("events"))
     return (partial.join(offsets, ["user_id", "bucket"])
             .withColumn("session", F.col("offset") + F.col("first_starts") + F.col("local"))
-            .groupBy("user_id", "session")
-            .agg(F.min("session_start").alias("session_start"),
-                 F.max("session_end").alias("session_end"),
-                 F.sum("events").alias("events"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("campaign_set"))))
-                 .cast("bigint").alias("campaigns"))
+            .groupBy("user_id", "session", "campaign_id").agg(*whole)
+            .groupBy("user_id", "session").agg(*whole, F.count("campaign_id").alias("campaigns"))
             .drop("session"))
 
 

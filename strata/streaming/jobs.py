@@ -21,17 +21,10 @@ from strata.sources.files import CSV_OPTIONS
 from strata.sources.schemas import AD_EVENT_SCHEMA, LOAN_SCHEMA, RATING_SCHEMA
 
 CATCH_UP = {"availableNow": True}
-ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
-                    "RocksDBStateStoreProvider")
 AD_EVENT_FIELDS = ("campaign_id", "event_time", "os_type", "place_id", "user_id",
                    "event_type", "bid_price", "received_at")
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB (off-heap, spilled to local disk)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def _source(spark: SparkSession, fmt: str, path: str, schema: StructType,
             max_files_per_trigger: int | None, options: dict | None = None) -> DataFrame:
     reader = spark.readStream.format(fmt).schema(schema)
@@ -124,7 +117,7 @@ def start_event_dedup(spark: SparkSession, source: str, checkpoint: str, output:
 
     Deduplication keys on all eight delivered fields, NULL equal to NULL. Because rows
     may arrive in any order, no watermark evicts keys: the state keeps one entry per
-    distinct event (use RocksDB state for large streams). The file sink commits each
+    distinct event. The file sink commits each
     micro-batch exactly once, so a restart never appends an event twice.
     """
     events = _source(spark, source_format, source, AD_EVENT_SCHEMA, max_files_per_trigger,
