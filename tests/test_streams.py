@@ -11,6 +11,16 @@ def test_stream_query_matches_reference_sql(spark, small_dir, name):
     assert_same_rows(getattr(streams, name)(spark, small_dir), small_dir, reference_sql(name))
 
 
+@pytest.mark.parametrize("name,table", [
+    ("ad_events_stream_dedup", "ad_events"),
+])
+def test_stream_query_reads_a_table_stored_as_a_folder(spark, small_dir, scratch, name, table):
+    rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    got = getattr(streams, name)(spark, scratch)
+    assert_same_rows(got, small_dir, reference_sql(name))
+
+
 def _split_into_files(spark, df, folder, n):
     """Write ``df`` as ``n`` Parquet files in ``folder``; returns the file-group folders."""
     from pyspark.sql import functions as F
