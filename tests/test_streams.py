@@ -13,6 +13,7 @@ def test_stream_query_matches_reference_sql(spark, small_dir, name):
 
 @pytest.mark.parametrize("name,table", [
     ("ad_events_stream_dedup", "ad_events"), ("ad_events_stream_hourly_counts", "ad_events"),
+    ("ratings_stream_movie_stats", "ratings"), ("loan_stacking_alerts", "loan_txns"),
 ])
 def test_stream_query_reads_a_table_stored_as_a_folder(spark, small_dir, scratch, name, table):
     rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
