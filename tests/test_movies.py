@@ -49,6 +49,23 @@ def test_pair_statistics_do_not_depend_on_blocking(spark, small_dir):
     assert whole.count() > 0
 
 
+def test_rare_pairs_are_dropped_before_a_shuffle(spark):
+    """Pairs of many owners with few items in common reach no shuffle, however many blocks there are."""
+    from pyspark.sql import functions as F
+
+    from strata.operators.cooccurrence import pair_statistics
+
+    # Every owner scores items 0 and 1 and one item of their own pair.
+    scores = spark.range(20_000).select(
+        F.col("id").alias("u"), F.explode(F.array(F.lit(0), F.lit(1), F.col("id") % 5000 + 2)).alias("i"),
+        F.lit(2.0).alias("s"))
+    stats = pair_statistics(scores, "u", "i", "s", min_common=5)
+    assert [tuple(r) for r in stats.collect()] == [(0, 1, 20_000, 80_000.0, 80_000.0, 80_000.0)]
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    after_products = plan[:plan.index("FlatMapGroupsInPandas")]
+    assert "Exchange" not in after_products
+
+
 def test_block_products_skip_one_sided_blocks():
     import pandas as pd
 
